@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside import sinks
+from pitchside.functions.packing import pack_matrix
 from pitchside.operators import cells as C
 from pitchside.operators import labels as L
 from pitchside.operators import matchups as M
+from pitchside.session import run_folder
 from pitchside.sources.tables import read_table
 
 K = 8
@@ -107,3 +110,21 @@ def lookup_player_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     batters = read_table(spark, data_dir, "deliveries").select(F.col("batter").alias("player")).distinct()
     labels = L.role_labels(_labels(spark, data_dir, K), "batting", "player", "cluster_number")
     return batters.join(labels, "player")
+
+
+def build_matchup_matrix(spark: SparkSession, data_dir: str,
+                         table: str = "matchup_matrix_rows") -> DataFrame:
+    """Pool head-to-head history into the 64 cells, publish them and keep a snapshot.
+
+    Writes three things: the encounters left out (unlabelled player or short
+    counter list) with a reason, one packed row per batter cluster into
+    ``table`` (replacing only that table's rows), and the long-form matrix as
+    a snapshot the forecast jobs can read. Returns the snapshot.
+    """
+    history = read_table(spark, data_dir, "pair_history")
+    labels = _labels(spark, data_dir, K)
+    cells = sinks.snapshot(spark, M.pooled_cells(spark, history, labels, K), "matchup_matrix")
+    M.left_out_encounters(history, labels).write.mode("overwrite").parquet(
+        run_folder(spark, "matchup_matrix_left_out"))
+    sinks.replace_table_rows(spark, pack_matrix(cells), table, "row_key STRING, value STRING")
+    return cells

@@ -13,6 +13,7 @@ from pitchside.operators import deliveries as D
 from pitchside.operators import fixtures as X
 from pitchside.operators import labels as L
 from pitchside.operators import matchups as M
+from pitchside.sinks import write_table
 from pitchside.sources import lineups as S
 from pitchside.sources.tables import read_table
 
@@ -143,6 +144,11 @@ def scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
         "margin_type")
 
 
+def match_scorecards(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write the scorecards table (replacing earlier output) and read it back."""
+    return write_table(spark, scorecards(spark, data_dir), table or "match_scorecards")
+
+
 def sample_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable drawn outcome for every labelled ball of the feed (seed 42)."""
     return B.sample_outcomes(_balls(spark, data_dir, ["batter", "bowler"]),
