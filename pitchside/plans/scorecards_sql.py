@@ -65,6 +65,11 @@ SELECT match_id, innings, sum(runs)::BIGINT AS runs, sum(wicket)::BIGINT AS wick
        count(*)::BIGINT AS balls
 FROM balls GROUP BY match_id, innings"""
 
+STREAM_INNINGS_SCOREBOARD_SQL = f"""WITH {LATEST_BALLS}
+SELECT match_id, innings, count(*)::BIGINT AS balls, sum(runs)::BIGINT AS runs,
+       sum(wicket)::BIGINT AS wickets, max(recorded_at) AS last_recorded_at
+FROM balls GROUP BY match_id, innings"""
+
 BATTER_SCORES_SQL = f"""WITH {LATEST_BALLS}
 SELECT match_id, innings, batter, sum(runs)::BIGINT AS runs, count(*)::BIGINT AS balls,
        count(*) FILTER (WHERE wicket = 0)::BIGINT AS balls_survived,
