@@ -128,3 +128,8 @@ def build_matchup_matrix(spark: SparkSession, data_dir: str,
         run_folder(spark, "matchup_matrix_left_out"))
     sinks.replace_table_rows(spark, pack_matrix(cells), table, "row_key STRING, value STRING")
     return cells
+
+
+def left_out_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters the pooled matrix does not count, with the reason."""
+    return M.left_out_encounters(read_table(spark, data_dir, "pair_history"), _labels(spark, data_dir, K))
