@@ -49,12 +49,16 @@ def survival_curve(balls: DataFrame, labels: DataFrame, cells: DataFrame) -> Dat
                 .join(F.broadcast(cells.select(*CELL_KEY, s.alias("s"))), CELL_KEY)
                 .select("batter", "match_id", "innings", "seq", "s"))
     in_match = Window.partitionBy("batter", "match_id").orderBy("innings", "seq")
+    whole_match = in_match.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = (per_ball
              .withColumn("local", F.product("s").over(
                  in_match.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
              .withColumn("local_prev", F.coalesce(F.product("s").over(
-                 in_match.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0))))
-    match_totals = per_ball.groupBy("batter", "match_id").agg(F.product("s").alias("total"))
+                 in_match.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0)))
+             .withColumn("total", F.product("s").over(whole_match)))
+    # One row per batter and match; both halves come from the same windowed
+    # input, so its shuffle is computed once and reused.
+    match_totals = local.groupBy("batter", "match_id").agg(F.first("total").alias("total"))
     earlier_matches = Window.partitionBy("batter").orderBy("match_id").rowsBetween(
         Window.unboundedPreceding, -1)
     before = match_totals.select(

@@ -159,6 +159,21 @@ def top_scorer(balls: DataFrame) -> DataFrame:
             .select(*INNINGS_KEY, "batter", "runs"))
 
 
+def _result_columns(totals: DataFrame, margin_offset: int) -> list[Column]:
+    r1, r2, played2 = F.col("runs1"), F.col("runs2"), F.col("_has2") == 1
+    winner = F.when(played2 & (r2 > r1), 2).when(played2 & (r1 > r2), 1)
+    margin = (F.when(played2 & (r2 > r1), F.lit(MAX_WICKETS) - F.col("wickets2"))
+              .when(played2 & (r1 > r2), r1 - r2 + margin_offset))
+    kind = (F.when(played2 & (r2 > r1), "wickets").when(played2 & (r1 > r2), "runs")
+            .when(played2, "tie"))
+    return [winner.cast("int").alias("winner_innings"), margin.cast("int").alias("margin"),
+            kind.alias("margin_type")]
+
+
+def _innings_total(col: str, innings: int) -> Column:
+    return F.coalesce(F.sum(F.when(F.col("innings") == innings, F.col(col))), F.lit(0)).cast("bigint")
+
+
 def match_result(balls: DataFrame, margin_offset: int = 0) -> DataFrame:
     """Winner innings and margin per match from the kept balls.
 
@@ -166,20 +181,35 @@ def match_result(balls: DataFrame, margin_offset: int = 0) -> DataFrame:
     run difference (plus ``margin_offset``); equal totals are a tie; a match
     without innings-2 balls has no result.
     """
-    def total(col: str, innings: int) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("innings") == innings, F.col(col))), F.lit(0)).cast("bigint")
-
     totals = balls.groupBy("match_id").agg(
-        total("runs", 1).alias("runs1"), total("wicket", 1).alias("wickets1"),
-        total("runs", 2).alias("runs2"), total("wicket", 2).alias("wickets2"),
+        _innings_total("runs", 1).alias("runs1"), _innings_total("wicket", 1).alias("wickets1"),
+        _innings_total("runs", 2).alias("runs2"), _innings_total("wicket", 2).alias("wickets2"),
         F.max((F.col("innings") == 2).cast("int")).alias("_has2"))
-    r1, r2, played2 = F.col("runs1"), F.col("runs2"), F.col("_has2") == 1
-    winner = F.when(played2 & (r2 > r1), 2).when(played2 & (r1 > r2), 1)
-    margin = (F.when(played2 & (r2 > r1), F.lit(MAX_WICKETS) - F.col("wickets2"))
-              .when(played2 & (r1 > r2), r1 - r2 + margin_offset))
-    kind = (F.when(played2 & (r2 > r1), "wickets").when(played2 & (r1 > r2), "runs")
-            .when(played2, "tie"))
-    return totals.select(
-        "match_id", "runs1", "wickets1", "runs2", "wickets2",
-        winner.cast("int").alias("winner_innings"), margin.cast("int").alias("margin"),
-        kind.alias("margin_type"))
+    return totals.select("match_id", "runs1", "wickets1", "runs2", "wickets2",
+                         *_result_columns(totals, margin_offset))
+
+
+def match_summary(balls: DataFrame, margin_offset: int = 0) -> DataFrame:
+    """Result, totals and top scorer of both innings per match, in one pass.
+
+    Balls are summed per batter and innings, then per match; the top scorer
+    of an innings is the batter with the most runs, then the earlier last
+    ball, then the lower name (``min_by`` over that ordering). On data
+    partitioned by ``match_id`` neither aggregate needs another shuffle.
+    """
+    per_batter = balls.groupBy(*INNINGS_KEY, "batter").agg(
+        F.sum("runs").cast("bigint").alias("runs"), F.sum("wicket").cast("bigint").alias("wicket"),
+        F.max("seq").alias("last_seq"))
+    rank_key = F.struct((-F.col("runs")).alias("neg_runs"), "last_seq", "batter")
+
+    def top(innings: int) -> Column:
+        here = F.col("innings") == innings
+        return F.min_by(F.when(here, F.col("batter")), F.when(here, rank_key))
+
+    totals = per_batter.groupBy("match_id").agg(
+        _innings_total("runs", 1).alias("runs1"), _innings_total("wicket", 1).alias("wickets1"),
+        _innings_total("runs", 2).alias("runs2"), _innings_total("wicket", 2).alias("wickets2"),
+        F.max((F.col("innings") == 2).cast("int")).alias("_has2"),
+        top(1).alias("top1_batter"), top(2).alias("top2_batter"))
+    return totals.select("match_id", "runs1", "wickets1", "runs2", "wickets2", "top1_batter",
+                         "top2_batter", *_result_columns(totals, margin_offset))

@@ -88,7 +88,7 @@ def chase_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest scorer of every innings after the cutoffs."""
-    return D.top_scorer(D.chase_cutoff(_match_balls(spark, data_dir)))
+    return D.top_scorer(D.chase_cutoff(_match_balls(spark, data_dir, ["batter", "runs", "wicket"])))
 
 
 def match_result(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,15 +127,11 @@ def strike_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result row per played match with teams, totals, top scorers and winner."""
-    kept = D.chase_cutoff(_match_balls(spark, data_dir))
-    result = D.match_result(kept)
-    tops = D.top_scorer(kept)
-    top = tops.groupBy("match_id").agg(
-        F.max(F.when(F.col("innings") == 1, F.col("batter"))).alias("top1_batter"),
-        F.max(F.when(F.col("innings") == 2, F.col("batter"))).alias("top2_batter"))
+    summary = D.match_summary(
+        D.chase_cutoff(_match_balls(spark, data_dir, ["batter", "runs", "wicket"])))
     fixtures = _fixtures(spark, data_dir).select(
         "match_id", F.col("first").alias("batting_first"), F.col("second").alias("batting_second"))
-    joined = result.join(top, "match_id", "left").join(fixtures, "match_id", "left")
+    joined = summary.join(fixtures, "match_id", "left")
     winner = (F.when(F.col("winner_innings") == 1, F.col("batting_first"))
               .when(F.col("winner_innings") == 2, F.col("batting_second")))
     return joined.select(
