@@ -7,6 +7,8 @@ the available input, returns its final table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,17 +137,25 @@ def _feed_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/deliveries*.parquet"
 
 
+def _fresh_root(spark: SparkSession, name: str) -> str:
+    """State folder for one run started from the beginning of the feed.
+
+    Resuming a stopped stream means calling ``run_*`` again with the same root.
+    """
+    return run_folder(spark, f"streams/{name}/{uuid.uuid4().hex}")
+
+
 def stream_innings_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live innings scoreboard from the feed read as a stream, run to the end of the input."""
-    return run_scoreboard(spark, _feed_path(data_dir), run_folder(spark, "streams/scoreboard"))
+    return run_scoreboard(spark, _feed_path(data_dir), _fresh_root(spark, "scoreboard"))
 
 
 def stream_pair_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair counters merged batch by batch into a stored table, run to the end of the input."""
-    return run_pair_counts(spark, _feed_path(data_dir), run_folder(spark, "streams/pair_counts"))
+    return run_pair_counts(spark, _feed_path(data_dir), _fresh_root(spark, "pair_counts"))
 
 
 def stream_matchup_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 64-cell matrix kept current from the feed, with current labels as side input."""
     labels = current_labels(read_table(spark, data_dir, "assignment_log"), K)
-    return run_matrix(spark, _feed_path(data_dir), labels, run_folder(spark, "streams/matrix"))
+    return run_matrix(spark, _feed_path(data_dir), labels, _fresh_root(spark, "matrix"))
