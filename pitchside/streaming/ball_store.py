@@ -26,6 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,6 +83,7 @@ class BallFeedSync:
         self.views = views
         self.buckets = buckets
         self.columns = columns or STORE_COLUMNS
+        self._kept: list[DataFrame] = []
         self.store_schema = T.StructType(
             [T.StructField("match_id", T.LongType()), T.StructField("innings", T.IntegerType()),
              T.StructField("seq", T.IntegerType()), T.StructField("recorded_at", T.TimestampType()),
@@ -119,9 +121,12 @@ class BallFeedSync:
         spark = self.spark
         latest = latest_balls(batch, self.columns).withColumn(
             "bucket", bucket_of("match_id", buckets=self.buckets))
-        latest = latest.select(*[f.name for f in self.store_schema.fields]).checkpoint()
+        # Intermediate results live for this batch only; a lost block is
+        # recomputed from the batch's source files.
+        latest = self._keep(latest.select(*[f.name for f in self.store_schema.fields]))
         touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
         if not touched:
+            self._release()
             return False
         stored = self._store(touched)
         versions = latest.withColumn("_new", F.lit(True)).unionByName(
@@ -129,7 +134,7 @@ class BallFeedSync:
         value = F.struct("recorded_at", "_new", *self.columns, "bucket")
         winners = versions.groupBy(*BALL_KEY).agg(F.max(value).alias("w"), F.min(
             F.when(~F.col("_new"), F.struct("recorded_at", *self.columns))).alias("old"))
-        winners = winners.checkpoint()
+        winners = self._keep(winners)
         merged = winners.select(*BALL_KEY, *[F.col("w." + c).alias(c) for c in
                                              ["recorded_at", *self.columns, "bucket"]])
         changed = winners.where(F.col("w._new") & (F.col("old").isNull() |
@@ -144,9 +149,22 @@ class BallFeedSync:
             outputs.update(view(spark, merged, changes, epoch_id))
         for name, out in outputs.items():
             kind = "partitioned" if out.partitioned else "whole"
-            out.rows.write.mode("overwrite").parquet(f"{stage}/{kind}/{name}")
+            # One task per bucket, so each touched bucket is one file, not one per task.
+            rows = out.rows.repartition("bucket") if out.partitioned else out.rows.coalesce(1)
+            rows.write.mode("overwrite").parquet(f"{stage}/{kind}/{name}")
+        self._release()
         return True
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist ``df`` for the rest of this batch."""
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(kept)
+        return kept
+
+    def _release(self) -> None:
+        while self._kept:
+            self._kept.pop().unpersist()
+
     def _publish(self, stage: str) -> None:
         """Copy staged outputs into the tables: touched buckets only, or whole small tables."""
         for kind in ("partitioned", "whole"):

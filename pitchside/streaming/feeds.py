@@ -74,7 +74,7 @@ def pair_counts_view(sync: BallFeedSync, buckets: int = 64):
         delta = (changes.where(F.col("bowler").isNotNull())
                  .withColumn("bucket", bucket_of(*PAIR_KEY, buckets=buckets))
                  .groupBy(*PAIR_KEY, "bucket").agg(*signed_counters(changes)))
-        delta = delta.checkpoint()
+        delta = sync._keep(delta)
         touched = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
         old = sync.read_table("pair_counts", PAIR_COUNTS_SCHEMA).where(F.col("bucket").isin(touched))
         new = (old.unionByName(delta).groupBy(*PAIR_KEY, "bucket")
