@@ -191,3 +191,15 @@ def delivery_bowling_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(10 * F.floor(F.try_divide(10 * F.col("n"), F.col("wkts"))), F.lit(0)).cast("bigint").alias("f1"),
         F.floor(600 * F.col("runs") / F.col("n")).cast("bigint").alias("f2"),
         (100 * F.col("n")).cast("bigint").alias("f3"))
+
+
+def batter_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eleven counters of every batter against each bowler cluster, from the feed.
+
+    A fallback level between a pair's own history and the cluster cell: a
+    batter who never met a bowler is still judged by how they fared against
+    that bowler's kind. Balls whose bowler has no current label (0-7) are left out.
+    """
+    pairs = M.pair_counts(_balls(spark, data_dir))
+    bowl = L.role_labels(_labels(spark, data_dir), "bowling", "bowler", "bowl_cluster")
+    return M.sum_counters(pairs.join(bowl, "bowler"), ["batter", "bowl_cluster"])

@@ -279,3 +279,11 @@ SELECT batter, match_id, innings, seq, survival,
        survival < 0.5 AND coalesce(lag(survival) OVER (PARTITION BY batter ORDER BY match_id, innings, seq), 1) >= 0.5
          AS first_below
 FROM curve"""
+
+BATTER_CLUSTER_COUNTS_SQL = f"""WITH {CURRENT_LABELS}, {LATEST_BALLS}, pc AS ({PAIR_COUNTS})
+SELECT pc.batter, w.cluster_number AS bowl_cluster,
+       sum(r0)::BIGINT r0, sum(r1)::BIGINT r1, sum(r2)::BIGINT r2, sum(r3)::BIGINT r3,
+       sum(r4)::BIGINT r4, sum(r5)::BIGINT r5, sum(r6)::BIGINT r6, sum(r7)::BIGINT r7,
+       sum(dismissals)::BIGINT dismissals, sum(runs)::BIGINT runs, sum(balls)::BIGINT balls
+FROM pc JOIN labels w ON w.player = pc.bowler AND w.role = 'bowling'
+GROUP BY 1, 2"""

@@ -29,6 +29,7 @@ CASES = [
     ("delivery_bowling_features", sql.DELIVERY_BOWLING_FEATURES_SQL),
     ("sample_outcomes", sql.SAMPLE_OUTCOMES_SQL),
     ("survival_curve", sql.SURVIVAL_CURVE_SQL),
+    ("batter_cluster_counts", sql.BATTER_CLUSTER_COUNTS_SQL),
 ]
 
 
