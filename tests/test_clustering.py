@@ -39,7 +39,7 @@ def assert_stable(features: pd.DataFrame, labels: pd.Series, k: int = 8):
 
 
 @pytest.mark.parametrize("role,job", [("batting", "segment_batters"), ("bowling", "segment_bowlers")])
-@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("which", ["sf0001", "sf001", "odd"])
 def test_segments_are_stable(spark, request, which, role, job):
     data_dir = request.getfixturevalue(which)
     labels = getattr(segmentation, job)(spark, data_dir).toPandas().set_index("player")
@@ -57,7 +57,7 @@ def test_scaled_kmeans_is_stable_in_scaled_space(spark, request, which):
         assert_stable(_features(data_dir, role, scaled=True), labels)
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("which", ["sf0001", "sf001", "odd"])
 def test_kmeans_fit_centres_are_means_of_their_rows(spark, request, which):
     data_dir = request.getfixturevalue(which)
     centres = segmentation.kmeans_fit(spark, data_dir).toPandas()
