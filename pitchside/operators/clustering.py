@@ -76,8 +76,7 @@ def lloyd_refine(features: DataFrame, centres: Centres, k: int, max_steps: int =
     return centres
 
 
-def fit_kmeans(features: DataFrame, k: int = 8, seed: int = 1, max_iter: int = 100,
-               scale: bool = False) -> Centres:
+def fit_kmeans(features: DataFrame, k: int = 8, seed: int = 1, max_iter: int = 100) -> Centres:
     """Centres of a stable k-means partition of ``features`` (``f1, f2, f3``)."""
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(assembled)

@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.functions.text import team_code
 from pitchside.sources.lineups import OVERS
 
 
-def team_code(col) -> F.Column:
-    return F.upper(F.trim(col))
-
-
 def current_fixtures(fixtures: DataFrame) -> DataFrame:
     """Per match the row with the latest ``starts_at``, kept only with toss 1 or 2.
 
