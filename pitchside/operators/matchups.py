@@ -148,3 +148,22 @@ def meeting_cells(pairs: DataFrame, labels: DataFrame, cells: DataFrame) -> Data
     """Cells of the cluster pairs that actually meet in the given pairs."""
     met = attach_clusters(pairs, labels).select(*CELL_KEY).distinct()
     return met.join(F.broadcast(cells), CELL_KEY).select(*CELL_KEY, *COUNTERS)
+
+
+def cell_support(spark: SparkSession, history: DataFrame, labels: DataFrame, k: int = 8) -> DataFrame:
+    """How much history stands behind each of the k x k cells.
+
+    Per cell: counted encounters, distinct batter-bowler pairs among them and
+    their balls; zeros for cells no encounter reached. Thin cells make weak
+    fallbacks for pairs that never met.
+    """
+    counted = (attach_clusters(flatten_pair_counts(history), labels)
+               .where(F.size("counts") >= len(COUNTERS)))
+    support = counted.groupBy(*CELL_KEY).agg(
+        F.count(F.lit(1)).alias("encounters"),
+        F.count_distinct("batter", "bowler").alias("pairs"),
+        F.sum(F.get(F.col("counts"), COUNTERS.index("balls"))).cast("bigint").alias("balls"))
+    return (cell_grid(spark, k).join(F.broadcast(support), CELL_KEY, "left")
+            .select(F.col("bat_cluster").cast("int"), F.col("bowl_cluster").cast("int"),
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("encounters", "pairs", "balls")]))

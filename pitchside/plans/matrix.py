@@ -133,3 +133,9 @@ def build_matchup_matrix(spark: SparkSession, data_dir: str,
 def left_out_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters the pooled matrix does not count, with the reason."""
     return M.left_out_encounters(read_table(spark, data_dir, "pair_history"), _labels(spark, data_dir, K))
+
+
+def cell_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters, distinct pairs and balls behind each of the 64 pooled cells."""
+    return M.cell_support(spark, read_table(spark, data_dir, "pair_history"),
+                          _labels(spark, data_dir, K), K)

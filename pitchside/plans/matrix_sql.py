@@ -133,3 +133,20 @@ SELECT c.* FROM cells c JOIN met USING (bat_cluster, bowl_cluster)"""
 LOOKUP_PLAYER_CLUSTER_SQL = f"""WITH {CURRENT_LABELS}
 SELECT DISTINCT d.batter AS player, l.cluster_number
 FROM deliveries d JOIN labels l ON l.player = d.batter AND l.role = 'batting'"""
+
+CELL_CONFIDENCE_SQL = f"""WITH {CURRENT_LABELS}, {ENCOUNTERS},
+counted AS (
+  SELECT b.cluster_number AS bat_cluster, w.cluster_number AS bowl_cluster, e.batter, e.bowler, e.counts
+  FROM enc e
+  JOIN labels b ON b.player = e.batter AND b.role = 'batting'
+  JOIN labels w ON w.player = e.bowler AND w.role = 'bowling'
+  WHERE len(e.counts) >= 11),
+support AS (
+  SELECT bat_cluster, bowl_cluster, count(*) AS encounters,
+         count(DISTINCT (batter, bowler)) AS pairs, sum(counts[11]) AS balls
+  FROM counted GROUP BY 1, 2),
+grid AS (SELECT CAST(a.i AS INTEGER) AS bat_cluster, CAST(b.i AS INTEGER) AS bowl_cluster
+         FROM range(8) a(i), range(8) b(i))
+SELECT g.bat_cluster, g.bowl_cluster, coalesce(encounters, 0)::BIGINT AS encounters,
+       coalesce(pairs, 0)::BIGINT AS pairs, coalesce(balls, 0)::BIGINT AS balls
+FROM grid g LEFT JOIN support s USING (bat_cluster, bowl_cluster)"""

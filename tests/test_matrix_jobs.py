@@ -24,6 +24,7 @@ CASES = [
     ("matchup_backoff", sql.MATCHUP_BACKOFF_SQL),
     ("lookup_matchup_cell", sql.LOOKUP_MATCHUP_CELL_SQL),
     ("lookup_player_cluster", sql.LOOKUP_PLAYER_CLUSTER_SQL),
+    ("cell_confidence", sql.CELL_CONFIDENCE_SQL),
 ]
 
 
