@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,15 +16,31 @@ def _nfc_strip(names: pd.Series) -> pd.Series:
                      na_action="ignore")
 
 
+def is_ascii(name: Column) -> Column:
+    return ~name.rlike(r"[^\x00-\x7F]")
+
+
+def trim_space(name: Column) -> Column:
+    return F.regexp_replace(name, r"^\s+|\s+$", "")
+
+
 def normalise_name(name: Column) -> Column:
-    """Trim white space and compose to Unicode NFC.
+    """Trim white space and compose to Unicode NFC (Python for every row)."""
+    return F.when(is_ascii(name), trim_space(name)).otherwise(_nfc_strip(name))
+
+
+def normalise_names(df: DataFrame, column: str) -> DataFrame:
+    """``normalise_name`` on ``column``, sending only non-ASCII rows to Python.
 
-    Spark SQL has no Unicode normalisation, so this is a vectorised (Arrow
-    batch) Python helper; names that are plain ASCII are only trimmed, on
-    the JVM side.
+    Spark SQL has no Unicode normalisation, so composing to NFC needs a
+    vectorised (Arrow batch) Python helper. ASCII text is already in NFC, so
+    those rows are only trimmed on the JVM side; the two parts are unioned,
+    which keeps every row.
     """
-    ascii_only = ~name.rlike(r"[^\x00-\x7F]")
-    return F.when(ascii_only, F.regexp_replace(name, r"^\s+|\s+$", "")).otherwise(_nfc_strip(name))
+    name = F.col(column)
+    plain = df.where(is_ascii(name)).withColumn(column, trim_space(name))
+    other = df.where(~is_ascii(name) | name.isNull()).withColumn(column, _nfc_strip(name))
+    return plain.unionByName(other)
 
 
 def team_code(code: Column) -> Column:

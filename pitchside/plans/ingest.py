@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.functions.text import normalise_name, team_code
+from pitchside.functions.text import normalise_names, team_code
 from pitchside.operators.deliveries import latest_balls
 from pitchside.operators.features import TOLERANCE, rate_checks
 from pitchside.session import run_folder
@@ -81,8 +81,7 @@ def _ingest_careers(spark: SparkSession, data_dir: str, role: str,
     table = f"{role}_careers"
     raw = read_table(spark, data_dir, table)
     columns = raw.columns
-    normalised = (raw.withColumn("player", normalise_name(F.col("player")))
-                  .withColumn("team", team_code(F.col("team"))))
+    normalised = normalise_names(raw, "player").withColumn("team", team_code(F.col("team")))
     checked = normalised.withColumn("reason", _first_failure(_career_checks(role)))
     return _write_split(spark, checked, table, columns, out_dir, distinct=True)
 

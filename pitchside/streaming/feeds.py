@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pitchside.operators.labels import current_labels
 from pitchside.operators.matchups import CELL_KEY, attach_clusters, cell_grid
 from pitchside.schemas import COUNTERS, DELIVERIES
-from pitchside.session import run_folder
+from pitchside.session import checkpoint_root, run_folder
 from pitchside.sources.tables import read_table
 from pitchside.streaming.ball_store import BallFeedSync, Output, bucket_of
 
@@ -124,6 +124,7 @@ def run_pair_counts(spark: SparkSession, source_path: str, root: str,
 def run_matrix(spark: SparkSession, source_path: str, labels: DataFrame, root: str,
                max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Keep the k x k cluster matrix current; ``labels`` is a fixed side input."""
+    checkpoint_root(spark)
     labels = labels.checkpoint()
     sync = BallFeedSync(spark, root, [])
     sync.views.append(matrix_view(sync, labels))
