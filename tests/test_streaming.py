@@ -42,10 +42,20 @@ def test_scoreboard_over_many_batches(spark, tmp_path, feed_dir, sf0001):
     assert_same_rows(board.toPandas(), expected)
 
 
-def test_pair_counts_survive_stop_and_restart(spark, tmp_path, sf0001):
+def test_scoreboard_on_odd_rows(spark, tmp_path, odd):
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    _split_feed(odd, str(folder), 3)
+    board = feeds.run_scoreboard(spark, str(folder), str(tmp_path / "run"), max_files_per_trigger=1)
+    assert_same_rows(board.toPandas(), duckdb_frame(SCOREBOARD_SQL, odd))
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_pair_counts_survive_stop_and_restart(spark, request, tmp_path, which):
+    source = request.getfixturevalue(which)
     staged = tmp_path / "all"
     staged.mkdir()
-    paths = _split_feed(sf0001, str(staged), 4)
+    paths = _split_feed(source, str(staged), 4)
     live = tmp_path / "live"
     live.mkdir()
     root = str(tmp_path / "run")
@@ -55,7 +65,7 @@ def test_pair_counts_survive_stop_and_restart(spark, tmp_path, sf0001):
     for p in paths[2:]:
         os.link(p, live / os.path.basename(p))
     counts = feeds.run_pair_counts(spark, str(live), root, max_files_per_trigger=1)
-    assert_same_rows(counts.toPandas(), scorecards.delivery_pair_counts(spark, sf0001).toPandas())
+    assert_same_rows(counts.toPandas(), scorecards.delivery_pair_counts(spark, source).toPandas())
 
 
 def test_replayed_epoch_counts_once(spark, tmp_path, sf0001):
