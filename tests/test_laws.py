@@ -100,6 +100,7 @@ def test_draws_do_not_depend_on_partitioning(spark, sf001):
 def test_scan_stops_on_a_row_that_does_not_fit(spark, tmp_path):
     path = tmp_path / "careers"
     path.mkdir()
+    # Made-up career rows; the second has text where a count belongs.
     good = "Aa Bb,XYZ,10,9,1,300,55*,37.5,250,120.0,0,2,30,5,3,0"
     bad = "Cc Dd,XYZ,ten,9,1,300,55,37.5,250,120.0,0,2,30,5,3,0"
     (path / "part.csv").write_text(good + "\n" + bad + "\n", encoding="utf-8")
