@@ -149,10 +149,17 @@ def strike_rotation(balls: DataFrame, max_slot: int = 11) -> DataFrame:
     return with_side.withColumn("slot", slot).drop("_w")
 
 
-def top_scorer(balls: DataFrame) -> DataFrame:
-    """Highest scorer of each innings; the earlier last ball, then the lower name, wins a tie."""
+def top_scorer(balls: DataFrame, dismissed_only: bool = False) -> DataFrame:
+    """Highest scorer of each innings; the earlier last ball, then the lower name, wins a tie.
+
+    Everyone who faced a ball is ranked. With ``dismissed_only``, only
+    batters who were out and scored at least one run can be top scorer.
+    """
     per_batter = balls.groupBy(*INNINGS_KEY, "batter").agg(
-        F.sum("runs").cast("bigint").alias("runs"), F.max("seq").alias("last_seq"))
+        F.sum("runs").cast("bigint").alias("runs"), F.max("seq").alias("last_seq"),
+        F.max("wicket").alias("_out"))
+    if dismissed_only:
+        per_batter = per_batter.where((F.col("_out") == 1) & (F.col("runs") > 0))
     rank = F.row_number().over(Window.partitionBy(*INNINGS_KEY).orderBy(
         F.col("runs").desc(), F.col("last_seq").asc(), F.col("batter").asc()))
     return (per_batter.withColumn("_rank", rank).where("_rank = 1")

@@ -19,6 +19,8 @@ from pitchside.sources.tables import read_table
 
 BALL_COLUMNS = ["batter", "bowler", "runs", "wicket"]
 K = 8
+# Balls per innings before the cutoff; 126 gives the 21-over limit some sources use.
+MAX_BALLS = 120
 
 
 def _balls(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
@@ -74,26 +76,30 @@ def fall_of_wickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.fall_of_wickets(_match_balls(spark, data_dir, ["batter", "runs", "wicket"]))
 
 
-def innings_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balls up to the tenth wicket or the 120th ball of each innings."""
-    return (D.innings_cutoff(_match_balls(spark, data_dir))
+def innings_cutoff(spark: SparkSession, data_dir: str, max_balls: int = MAX_BALLS) -> DataFrame:
+    """Balls up to the tenth wicket or the ``max_balls``-th ball of each innings."""
+    return (D.innings_cutoff(_match_balls(spark, data_dir), max_balls)
             .select("match_id", "innings", "seq", *BALL_COLUMNS))
 
 
-def chase_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def chase_cutoff(spark: SparkSession, data_dir: str, max_balls: int = MAX_BALLS) -> DataFrame:
     """Innings cutoff, and innings 2 ending on the ball that passes the target."""
-    return (D.chase_cutoff(_match_balls(spark, data_dir))
+    return (D.chase_cutoff(_match_balls(spark, data_dir), max_balls)
             .select("match_id", "innings", "seq", *BALL_COLUMNS))
 
 
-def top_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_scorer(spark: SparkSession, data_dir: str, max_balls: int = MAX_BALLS,
+               dismissed_only: bool = False) -> DataFrame:
     """Highest scorer of every innings after the cutoffs."""
-    return D.top_scorer(D.chase_cutoff(_match_balls(spark, data_dir, ["batter", "runs", "wicket"])))
+    kept = D.chase_cutoff(_match_balls(spark, data_dir, ["batter", "runs", "wicket"]), max_balls)
+    return D.top_scorer(kept, dismissed_only)
 
 
-def match_result(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_result(spark: SparkSession, data_dir: str, max_balls: int = MAX_BALLS,
+                 margin_offset: int = 0) -> DataFrame:
     """Winner innings and margin of every match after the cutoffs."""
-    return D.match_result(D.chase_cutoff(_match_balls(spark, data_dir, ["runs", "wicket"])))
+    kept = D.chase_cutoff(_match_balls(spark, data_dir, ["runs", "wicket"]), max_balls)
+    return D.match_result(kept, margin_offset)
 
 
 def batting_sides(spark: SparkSession, data_dir: str) -> DataFrame:

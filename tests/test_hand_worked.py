@@ -135,3 +135,20 @@ def test_forecast_when_every_cell_is_alike(spark, cells, case, runs):
     out = FC.side_forecast(pairings, sides).first()
     assert out.expected_runs == pytest.approx(runs)
     assert out.slots_used == 10
+
+
+def test_top_scorer_can_require_a_dismissal(short_match):
+    kept = D.chase_cutoff(short_match)
+    tops = {r.innings: (r.batter, r.runs) for r in D.top_scorer(kept, dismissed_only=True).collect()}
+    # Innings 2: the only dismissed batter (slot 1) still tops; innings 1: slot 3 was out.
+    assert tops == {1: ("S1-3", 11), 2: ("S2-1", 12)}
+    partial = short_match.where("innings = 1 AND seq <= 2")
+    assert D.top_scorer(partial, dismissed_only=True).count() == 0
+
+
+def test_longer_innings_limit(spark):
+    rows = [(1, 1, seq, "A", "B", 1, 0) for seq in range(1, 131)]
+    balls = spark.createDataFrame(rows, "match_id long, innings int, seq int, batter string, "
+                                        "bowler string, runs int, wicket int")
+    assert D.innings_cutoff(balls).count() == 120
+    assert D.innings_cutoff(balls, max_balls=126).count() == 126
