@@ -123,7 +123,7 @@ def assigned_center(spark: SparkSession, data_dir: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-def kmeans_sweep(spark: SparkSession, data_dir: str, ks=(2, 3, 4, 5, 6, 8, 10, 12)) -> DataFrame:
+def kmeans_sweep(spark: SparkSession, data_dir: str, ks=(2, 4, 6, 8, 10, 12)) -> DataFrame:
     """Cost and silhouette per role and k, to choose the number of clusters."""
     rows = []
     for role in ROLE_TABLES:
