@@ -20,9 +20,12 @@ RUN_ID = uuid.uuid4().hex[:12]
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "pitchside") -> SparkSession:
-    """A session tuned for these jobs: adaptive execution, UTC, no web UI."""
-    spark = (
+                  app_name: str = "pitchside", extra: dict[str, str] | None = None) -> SparkSession:
+    """A session tuned for these jobs: adaptive execution, UTC, no web UI.
+
+    ``extra`` adds or overrides settings (for example the warehouse folder).
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -31,11 +34,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", os.environ.get("PITCHSIDE_DRIVER_MEMORY", "8g"))
-        .getOrCreate()
     )
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

@@ -10,8 +10,10 @@ from pitchside.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4]", shuffle_partitions=4)
+def spark(tmp_path_factory):
+    warehouse = tmp_path_factory.mktemp("warehouse")
+    session = build_session("local[4]", shuffle_partitions=4,
+                            extra={"spark.sql.warehouse.dir": str(warehouse)})
     yield session
     session.stop()
 

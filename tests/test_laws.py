@@ -62,8 +62,9 @@ def test_writers_rerun_to_the_same_state(spark, sf001, tmp_path):
     assert_same_rows(a, b)
 
 
-def test_publish_touches_only_its_table(spark, sf001):
-    spark.range(3).write.mode("overwrite").saveAsTable("bystander")
+def test_publish_touches_only_its_table(spark, sf001, tmp_path):
+    spark.range(3).write.mode("overwrite").option("path", str(tmp_path / "bystander")) \
+        .saveAsTable("bystander")
     first = storage.publish_matrix(spark, sf001, "law_matrix").toPandas()
     second = storage.publish_matrix(spark, sf001, "law_matrix").toPandas()
     assert len(first) == 8
