@@ -25,7 +25,8 @@ MAX_BALLS = 120
 
 def _balls(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """Latest version of each ball, carrying only ``columns``."""
-    return D.latest_balls(read_table(spark, data_dir, "deliveries"), columns or BALL_COLUMNS)
+    return D.latest_balls(read_table(spark, data_dir, "deliveries"),
+                          BALL_COLUMNS if columns is None else columns)
 
 
 def _match_balls(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
