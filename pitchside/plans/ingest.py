@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions.text import normalise_names, team_code
-from pitchside.operators.deliveries import latest_balls
+from pitchside.operators.deliveries import chase_cutoff, latest_balls, match_summary
 from pitchside.operators.features import TOLERANCE, rate_checks
 from pitchside.session import run_folder
 from pitchside.sources.tables import read_table
@@ -27,8 +27,16 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
 
 
 def _write_split(spark: SparkSession, checked: DataFrame, name: str, columns: list[str],
-                 out_dir: str | None, distinct: bool) -> DataFrame:
-    """Write quarantined rows (with reason) and clean rows; return the clean table."""
+                 out_dir: str | None, distinct: bool, table: str | None = None,
+                 buckets: int | None = None, bucket_by: str | None = None,
+                 sort_by: list[str] | None = None) -> DataFrame:
+    """Write quarantined rows (with reason) and clean rows; return the clean table.
+
+    With ``table``, the clean rows are saved as that catalog table; with
+    ``buckets`` as well, bucketed by ``bucket_by`` and sorted by ``sort_by``
+    within each bucket, so later jobs grouping or windowing by that key read
+    it without a shuffle.
+    """
     out_dir = out_dir or run_folder(spark, f"ingest/{name}")
     checked = checked.persist()
     checked.where(F.col("reason").isNotNull()).select(*columns, "reason") \
@@ -36,6 +44,13 @@ def _write_split(spark: SparkSession, checked: DataFrame, name: str, columns: li
     clean = checked.where(F.col("reason").isNull()).select(*columns)
     if distinct:
         clean = clean.distinct()
+    if table:
+        writer = clean.write.mode("overwrite").format("parquet").option("path", f"{out_dir}/clean")
+        if buckets:
+            writer = writer.bucketBy(buckets, bucket_by).sortBy(*(sort_by or [bucket_by]))
+        writer.saveAsTable(table)
+        checked.unpersist()
+        return spark.table(table)
     clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
     checked.unpersist()
     return spark.read.schema(clean.schema).parquet(f"{out_dir}/clean")
@@ -53,17 +68,36 @@ def deliveries_checks() -> list[tuple[Column, str]]:
     ]
 
 
-def ingest_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      table: str = "clean_deliveries", buckets: int = 64) -> DataFrame:
     """Keep the latest version of each ball, quarantine invalid balls, write the clean feed.
 
     Older versions and exact repeats never reach the output; values are
-    passed through unchanged.
+    passed through unchanged. The clean feed is saved as ``table``, bucketed
+    by ``match_id`` and sorted by innings and ball within each bucket: jobs
+    that read it (``clean_match_summary``) window over innings and matches
+    without shuffling. Choose ``buckets`` so that one bucket is a few hundred
+    megabytes.
     """
     raw = read_table(spark, data_dir, "deliveries")
     columns = raw.columns
     kept = latest_balls(raw).select(*columns)
     checked = kept.withColumn("reason", _first_failure(deliveries_checks()))
-    return _write_split(spark, checked, "deliveries", columns, out_dir, distinct=False)
+    return _write_split(spark, checked, "deliveries", columns, out_dir, distinct=False,
+                        table=table, buckets=buckets, bucket_by="match_id",
+                        sort_by=["match_id", "innings", "seq"])
+
+
+def clean_match_summary(spark: SparkSession, table: str = "clean_deliveries",
+                        max_balls: int = 120) -> DataFrame:
+    """Totals, top scorers and result per match from the bucketed clean feed.
+
+    The clean table already holds one row per ball and is bucketed by
+    ``match_id``, so the cutoff windows and the per-match aggregates run
+    inside the scan's partitions: no exchange at all.
+    """
+    balls = spark.table(table).select("match_id", "innings", "seq", "batter", "runs", "wicket")
+    return match_summary(chase_cutoff(balls, max_balls))
 
 
 def _career_checks(role: str) -> list[tuple[Column, str]]:

@@ -164,3 +164,14 @@ def test_snapshot_types_survive(spark, sf001):
     after = sinks.snapshot(spark, before, "law_snapshot")
     assert after.schema == before.schema
     assert_same_rows(after.toPandas(), before.toPandas())
+
+
+def test_clean_feed_is_bucketed_for_shuffle_free_scorecards(spark, sf001, tmp_path):
+    from pitchside.operators import deliveries as D
+    clean = ingest.ingest_deliveries(spark, sf001, str(tmp_path / "ingest"), table="law_clean")
+    summary = ingest.clean_match_summary(spark, "law_clean")
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    expected = D.match_summary(D.chase_cutoff(D.by_match(clean.select(
+        "match_id", "innings", "seq", "batter", "runs", "wicket"))))
+    assert_same_rows(summary.toPandas(), expected.toPandas())
