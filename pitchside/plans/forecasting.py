@@ -18,12 +18,20 @@ K = 8
 MAX_BALLS = 120
 
 
-def _inputs(spark: SparkSession, data_dir: str):
+def _inputs(spark: SparkSession, data_dir: str, cells_path: str | None = None):
+    """Fixtures, current sheets, labels, history and cells.
+
+    ``cells_path`` names a matrix snapshot saved by ``build_matchup_matrix``;
+    without it the cells are pooled from the history here.
+    """
     current = current_fixtures(read_table(spark, data_dir, "fixtures"))
     sheets = S.current_sheets(S.parse_sheets(read_table(spark, data_dir, "lineup_sheets")))
     labels = L.current_labels(read_table(spark, data_dir, "assignment_log"), K)
     history = read_table(spark, data_dir, "pair_history")
-    cells = M.pooled_cells(spark, history, labels, K)
+    if cells_path:
+        cells = spark.read.parquet(cells_path)
+    else:
+        cells = M.pooled_cells(spark, history, labels, K)
     return current, sheets, labels, history, cells
 
 
@@ -50,28 +58,36 @@ def cold_start_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("batter", "bowler", "bat_cluster", "bowl_cluster", "fixtures"))
 
 
-def _side_runs(spark: SparkSession, data_dir: str, max_balls: int = MAX_BALLS):
-    current, sheets, labels, _, cells = _inputs(spark, data_dir)
+def _side_runs(spark: SparkSession, data_dir: str, max_balls: int = MAX_BALLS,
+               cells_path: str | None = None):
+    current, sheets, labels, _, cells = _inputs(spark, data_dir, cells_path)
     sides = FC.fixture_sides(current, sheets)
     scored = FC.with_cells(FC.sheet_pairings(sides), labels, cells)
     return current, FC.side_forecast(scored, sides.select("match_id", "innings", "batting_team"),
                                      max_balls)
 
 
-def lineup_forecast(spark: SparkSession, data_dir: str, max_balls: int = MAX_BALLS) -> DataFrame:
+def lineup_forecast(spark: SparkSession, data_dir: str, max_balls: int = MAX_BALLS,
+                    cells_path: str | None = None) -> DataFrame:
     """Expected runs of each batting side of every fixture."""
-    return _side_runs(spark, data_dir, max_balls)[1]
+    return _side_runs(spark, data_dir, max_balls, cells_path)[1]
 
 
-def fixture_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixture_forecasts(spark: SparkSession, data_dir: str, cells_path: str | None = None) -> DataFrame:
     """Likely winner of every fixture whose two sheets are valid (lazy)."""
-    current, side_runs = _side_runs(spark, data_dir)
+    current, side_runs = _side_runs(spark, data_dir, MAX_BALLS, cells_path)
     return FC.fixture_forecast(current, side_runs)
 
 
-def forecast_fixtures(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Forecast every fixture and write the forecasts table, replacing earlier ones."""
-    return write_table(spark, fixture_forecasts(spark, data_dir), table or "fixture_forecasts")
+def forecast_fixtures(spark: SparkSession, data_dir: str, table: str | None = None,
+                      cells_path: str | None = None) -> DataFrame:
+    """Forecast every fixture and write the forecasts table, replacing earlier ones.
+
+    Pass ``cells_path`` (see ``plans.matrix.matrix_snapshot_path``) to forecast
+    from the matrix that ``build_matchup_matrix`` published.
+    """
+    forecasts = fixture_forecasts(spark, data_dir, cells_path)
+    return write_table(spark, forecasts, table or "fixture_forecasts")
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,11 @@ def lookup_player_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return batters.join(labels, "player")
 
 
+def matrix_snapshot_path(spark: SparkSession) -> str:
+    """Where ``build_matchup_matrix`` saves the long-form matrix for this run."""
+    return run_folder(spark, "snapshots/matchup_matrix")
+
+
 def build_matchup_matrix(spark: SparkSession, data_dir: str,
                          table: str = "matchup_matrix_rows") -> DataFrame:
     """Pool head-to-head history into the 64 cells, publish them and keep a snapshot.
@@ -123,7 +128,8 @@ def build_matchup_matrix(spark: SparkSession, data_dir: str,
     """
     history = read_table(spark, data_dir, "pair_history")
     labels = _labels(spark, data_dir, K)
-    cells = sinks.snapshot(spark, M.pooled_cells(spark, history, labels, K), "matchup_matrix")
+    cells = sinks.snapshot(spark, M.pooled_cells(spark, history, labels, K), "matchup_matrix",
+                           matrix_snapshot_path(spark))
     M.left_out_encounters(history, labels).write.mode("overwrite").parquet(
         run_folder(spark, "matchup_matrix_left_out"))
     sinks.replace_table_rows(spark, pack_matrix(cells), table, "row_key STRING, value STRING")

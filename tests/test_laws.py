@@ -175,3 +175,11 @@ def test_clean_feed_is_bucketed_for_shuffle_free_scorecards(spark, sf001, tmp_pa
     expected = D.match_summary(D.chase_cutoff(D.by_match(clean.select(
         "match_id", "innings", "seq", "batter", "runs", "wicket"))))
     assert_same_rows(summary.toPandas(), expected.toPandas())
+
+
+def test_forecast_from_the_published_matrix(spark, sf001):
+    from pitchside.plans import forecasting
+    matrix.build_matchup_matrix(spark, sf001, "law_published_rows")
+    from_snapshot = forecasting.lineup_forecast(
+        spark, sf001, cells_path=matrix.matrix_snapshot_path(spark)).toPandas()
+    assert_same_rows(from_snapshot, forecasting.lineup_forecast(spark, sf001).toPandas())
