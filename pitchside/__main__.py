@@ -14,6 +14,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import SparkSession
+
 from pitchside.plans import forecasting, ingest, matrix, scorecards, segmentation, storage
 from pitchside.session import build_session
 from pitchside.streaming import feeds
@@ -44,13 +46,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
+    started_here = SparkSession.getActiveSession() is None
     spark = build_session(args.master)
     result = available[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    spark.stop()
+    if started_here:
+        spark.stop()
 
 
 if __name__ == "__main__":
