@@ -21,17 +21,18 @@ MAX_WICKETS = 10
 BALLS_PER_OVER = 6
 
 
-
 def innings_order():
     """Balls of one innings in seq order."""
     return Window.partitionBy(*INNINGS_KEY).orderBy("seq")
 
 
 def through_this_ball():
+    """Frame from the first ball of the innings through this one."""
     return innings_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def before_this_ball():
+    """Frame of the balls before this one in the innings (empty on the first)."""
     return innings_order().rowsBetween(Window.unboundedPreceding, -1)
 
 
