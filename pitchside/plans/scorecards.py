@@ -210,3 +210,18 @@ def batter_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = M.pair_counts(_balls(spark, data_dir))
     bowl = L.role_labels(_labels(spark, data_dir), "bowling", "bowler", "bowl_cluster")
     return M.sum_counters(pairs.join(bowl, "bowler"), ["batter", "bowl_cluster"])
+
+
+def bowler_over_economy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balls, runs, wickets and economy per bowler and over number, from the feed.
+
+    Over numbers count balls in sixes by position in the innings, as in
+    ``number_deliveries``; economy is runs per six balls. It shows how a
+    bowler fares by phase of the innings. Balls with no bowler are left out.
+    """
+    numbered = D.number_deliveries(_match_balls(spark, data_dir, ["bowler", "runs", "wicket"]))
+    per_over = (numbered.where(F.col("bowler").isNotNull())
+                .groupBy("bowler", "over_no")
+                .agg(F.count(F.lit(1)).alias("balls"), F.sum("runs").cast("bigint").alias("runs"),
+                     F.sum("wicket").cast("bigint").alias("wickets")))
+    return per_over.withColumn("economy", 6 * F.col("runs") / F.col("balls"))

@@ -287,3 +287,9 @@ SELECT pc.batter, w.cluster_number AS bowl_cluster,
        sum(dismissals)::BIGINT dismissals, sum(runs)::BIGINT runs, sum(balls)::BIGINT balls
 FROM pc JOIN labels w ON w.player = pc.bowler AND w.role = 'bowling'
 GROUP BY 1, 2"""
+
+BOWLER_OVER_ECONOMY_SQL = f"""WITH {LATEST_BALLS}, {NUMBERED}
+SELECT bowler, CAST((n - 1) // 6 + 1 AS INTEGER) AS over_no, count(*)::BIGINT AS balls,
+       sum(runs)::BIGINT AS runs, sum(wicket)::BIGINT AS wickets,
+       6 * sum(runs)::DOUBLE / count(*) AS economy
+FROM numbered WHERE bowler IS NOT NULL GROUP BY 1, 2"""

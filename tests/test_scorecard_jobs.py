@@ -30,6 +30,7 @@ CASES = [
     ("sample_outcomes", sql.SAMPLE_OUTCOMES_SQL),
     ("survival_curve", sql.SURVIVAL_CURVE_SQL),
     ("batter_cluster_counts", sql.BATTER_CLUSTER_COUNTS_SQL),
+    ("bowler_over_economy", sql.BOWLER_OVER_ECONOMY_SQL),
 ]
 
 
