@@ -45,6 +45,10 @@ def _write_split(spark: SparkSession, checked: DataFrame, name: str, columns: li
     if distinct:
         clean = clean.distinct()
     if table:
+        if buckets:
+            # Hash-partition into as many tasks as buckets, so each task writes
+            # one bucket's file instead of one file per bucket per task.
+            clean = clean.repartition(buckets, bucket_by)
         writer = clean.write.mode("overwrite").format("parquet").option("path", f"{out_dir}/clean")
         if buckets:
             writer = writer.bucketBy(buckets, bucket_by).sortBy(*(sort_by or [bucket_by]))
