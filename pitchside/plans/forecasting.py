@@ -94,3 +94,23 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of played fixtures whose forecast winner was the actual winner."""
     return FC.forecast_accuracy(fixture_forecasts(spark, data_dir),
                                 scorecards.scorecards(spark, data_dir))
+
+
+def forecast_accuracy_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast accuracy per season of the fixture (latest listing of each match).
+
+    Same counting as ``forecast_accuracy``: a match counts when both a
+    forecast winner and an actual winner exist.
+    """
+    fixtures = read_table(spark, data_dir, "fixtures")
+    season = (fixtures.groupBy("match_id")
+              .agg(F.max(F.struct("starts_at", "season")).alias("f"))
+              .select("match_id", F.col("f.season").alias("season")))
+    both = (fixture_forecasts(spark, data_dir).select("match_id", "predicted_winner")
+            .join(scorecards.scorecards(spark, data_dir).select("match_id", "winner"), "match_id")
+            .where(F.col("predicted_winner").isNotNull() & F.col("winner").isNotNull())
+            .join(season, "match_id"))
+    return both.groupBy("season").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("predicted_winner") == F.col("winner")).alias("correct"),
+    ).withColumn("accuracy", F.try_divide(F.col("correct"), F.col("matches")))

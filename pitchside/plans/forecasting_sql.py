@@ -95,3 +95,21 @@ SELECT count(*)::BIGINT AS matches, count(*) FILTER (WHERE predicted_winner = wi
        CASE WHEN count(*) = 0 THEN NULL
             ELSE (count(*) FILTER (WHERE predicted_winner = winner))::DOUBLE / count(*) END AS accuracy
 FROM both_known"""
+
+FORECAST_ACCURACY_BY_SEASON_SQL = f"""WITH {BASE}, {SIDE_RUNS}, {LATEST_BALLS}, {NUMBERED}, {KEPT}, {TOP}, {RESULT},
+actual AS (
+  SELECT r.match_id,
+         CASE WHEN r.winner_innings = 1 THEN f.first WHEN r.winner_innings = 2 THEN f.second END AS winner
+  FROM result r JOIN fx f USING (match_id)),
+seasons AS (
+  SELECT match_id, season FROM (
+    SELECT match_id, season, row_number() OVER (PARTITION BY match_id ORDER BY starts_at DESC) AS rn
+    FROM fixtures) WHERE rn = 1),
+both_known AS (
+  SELECT s.season, fw.predicted_winner, a.winner
+  FROM forecast_winners fw JOIN actual a USING (match_id) JOIN seasons s USING (match_id)
+  WHERE fw.predicted_winner IS NOT NULL AND a.winner IS NOT NULL)
+SELECT season, count(*)::BIGINT AS matches,
+       count(*) FILTER (WHERE predicted_winner = winner)::BIGINT AS correct,
+       (count(*) FILTER (WHERE predicted_winner = winner))::DOUBLE / count(*) AS accuracy
+FROM both_known GROUP BY season"""

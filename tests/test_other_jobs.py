@@ -16,6 +16,7 @@ CASES = [
     (forecasting.lineup_forecast, fsql.LINEUP_FORECAST_SQL),
     (forecasting.forecast_fixtures, fsql.FORECAST_FIXTURES_SQL),
     (forecasting.forecast_accuracy, fsql.FORECAST_ACCURACY_SQL),
+    (forecasting.forecast_accuracy_by_season, fsql.FORECAST_ACCURACY_BY_SEASON_SQL),
     (segmentation.project_features, gsql.PROJECT_FEATURES_SQL),
     (segmentation.stat_formula_violations, gsql.STAT_FORMULA_VIOLATIONS_SQL),
     (segmentation.assign_clusters, gsql.ASSIGN_CLUSTERS_SQL),
