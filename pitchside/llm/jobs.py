@@ -8,8 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchside.llm.mixing import FORM_WEIGHTS, form_language_source, plan_mix
+from pitchside.llm.packing import pack_documents
+from pitchside.llm.perplexity import perplexity_rules
 from pitchside.llm.quality import quality_scores
 from pitchside.llm.sharding import shard_documents
+from pitchside.llm.warc import archive_pages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +28,24 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forty shards of near equal bytes; documents with equal texts share a shard."""
     return shard_documents(_table(spark, data_dir, "documents"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word statistics and perplexity of every document, and whether it passes the rules."""
+    return perplexity_rules(_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token pieces in windows of 2048 with little padding."""
+    return pack_documents(_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document is used so that domains, languages and sources meet their weights."""
+    planned = plan_mix(_table(spark, data_dir, "documents"), form_language_source(), weights=FORM_WEIGHTS)
+    return planned.select("doc_id", "mix_domain", "mix_lang", "mix_source", "tokens", "copies")
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web pages written to WARC archives and read back, repeated payloads as revisits."""
+    return archive_pages(_table(spark, data_dir, "pages"))
