@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchside.llm.lines import dedupe_lines
 from pitchside.llm.mixing import FORM_WEIGHTS, form_language_source, plan_mix
+from pitchside.llm.neardup import near_duplicates
 from pitchside.llm.packing import pack_documents
 from pitchside.llm.perplexity import perplexity_rules
 from pitchside.llm.quality import quality_scores
 from pitchside.llm.sharding import shard_documents
+from pitchside.llm.topk import top_matches
 from pitchside.llm.warc import archive_pages
 
 
@@ -49,3 +52,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web pages written to WARC archives and read back, repeated payloads as revisits."""
     return archive_pages(_table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches by inner product, among all embeddings, for every fiftieth vector."""
+    return top_matches(_table(spark, data_dir, "embeddings"))
+
+
+def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that keep one line of every group of similar lines in the corpus."""
+    return dedupe_lines(_table(spark, data_dir, "documents")).select("doc_id", "text", "lines_removed")
