@@ -57,21 +57,15 @@ def line_signatures(texts: pa.Array, size: int = BANDS * ROWS) -> tuple[np.ndarr
     return mix(np.take_along_axis(table, following % size, 1) + away * np.uint64(0xD6E8FEB86659FD93)), some
 
 
-def similar_lines(left: pa.Array, right: pa.Array, least: float = SIMILARITY) -> np.ndarray:
-    """Whether the Jaccard similarity of the shingle sets of each pair is at least ``least``."""
-    sides = []
-    for texts in (left, right):
-        shingles, owner = character_shingles(texts)
-        keys, first = np.unique(mix(shingles + owner.astype(np.uint64)), return_index=True)
-        sides.append((keys, owner[first]))
-    _, common, _ = np.intersect1d(sides[0][0], sides[1][0], assume_unique=True, return_indices=True)
-    both = np.bincount(sides[0][1][common], minlength=len(left))
-    total = sum(np.bincount(owner, minlength=len(left)) for _, owner in sides)
-    return (both > 0) & (both >= least * (total - both) - 1e-9)
+def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each text: hash, a weight of 1, and the text's number."""
+    shingles, owner = character_shingles(texts)
+    first = np.unique(mix(shingles + owner.astype(np.uint64)), return_index=True)[1]
+    return shingles[first], np.ones(len(first), np.int64), owner[first]
 
 
 def sign_lines(lines: DataFrame) -> DataFrame:
-    """Band keys and a byte sketch for each ``node, text`` with at least one shingle."""
+    """Band keys for each ``node, text`` with at least one shingle."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in blocks(batch.column(1)):
@@ -82,11 +76,10 @@ def sign_lines(lines: DataFrame) -> DataFrame:
                     keys = mix(keys + rows[:, row::ROWS])
                 bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), BANDS)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(some)), bands.cast(pa.list_(pa.int64())),
-                     pa.array([row.tobytes() for row in rows.astype(np.uint8)], pa.binary())],
-                    ["node", "bands", "sketch"])
+                    [part.column(0).take(pa.array(some)), bands.cast(pa.list_(pa.int64()))],
+                    ["node", "bands"])
 
-    return lines.mapInArrow(sign, "node long, bands array<long>, sketch binary")
+    return lines.mapInArrow(sign, "node long, bands array<long>")
 
 
 def dedupe_lines(documents: DataFrame) -> DataFrame:
@@ -108,7 +101,7 @@ def dedupe_lines(documents: DataFrame) -> DataFrame:
         F.min(F.struct("owner", "version", "line_no")).alias("first"), F.count("*").alias("times")))
     texts = lines.join(found.select("node", "first.*"), ["node", "owner", "version", "line_no"]).select("node", "text")
     items = keep(sign_lines(texts))
-    groups = keep(similar_groups(items, texts, similar_lines, SIMILARITY))
+    groups = keep(similar_groups(items, texts, shingle_sets, SIMILARITY))
     kept = (groups.join(found, "node").groupBy("component").agg(F.min("first").alias("first")))
     of_group = groups.join(kept, "component").select("node", F.col("first").alias("group_first"))
     # Only lines with a copy or a similar partner can go.

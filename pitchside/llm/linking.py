@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.store import keep
-from pitchside.llm.wordhash import blocks
+from pitchside.llm.wordhash import blocks, mix
 
-Similar = Callable[[pa.Array, pa.Array], np.ndarray]
+# Turns texts into bags: hash, weight and text number of every distinct element.
+Bags = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -45,13 +46,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.select("b", "b").distinct())
 
 
-def check_pairs(pairs: DataFrame, texts: DataFrame, similar: Similar) -> DataFrame:
+def similar_texts(left: pa.Array, right: pa.Array, bags: Bags, least: float) -> np.ndarray:
+    """Whether the weighted Jaccard similarity of each pair of texts is at least ``least``."""
+    (a, weight_a, owner_a), (b, weight_b, owner_b) = bags(left), bags(right)
+    keys = [mix(x + owner.astype(np.uint64)) for x, owner in ((a, owner_a), (b, owner_b))]
+    _, at_a, at_b = np.intersect1d(*keys, assume_unique=True, return_indices=True)
+    common = np.bincount(owner_a[at_a], np.minimum(weight_a[at_a], weight_b[at_b]), minlength=len(left))
+    total = np.bincount(owner_a, weight_a, minlength=len(left)) + np.bincount(owner_b, weight_b, minlength=len(left))
+    return (common > 0) & (common >= least * (total - common) - 1e-9)
+
+
+def check_pairs(pairs: DataFrame, texts: DataFrame, bags: Bags, least: float) -> DataFrame:
     """The pairs ``a, b`` whose texts are similar; ``texts`` maps ``node`` to ``text``."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in blocks(batch.column(2), 1 << 20):
                 part = batch.slice(start, stop - start)
-                good = pa.array(similar(part.column(2), part.column(3)))
+                good = pa.array(similar_texts(part.column(2), part.column(3), bags, least))
                 yield part.select(["a", "b"]).filter(good)
 
     joined = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
@@ -60,58 +71,69 @@ def check_pairs(pairs: DataFrame, texts: DataFrame, similar: Similar) -> DataFra
     return joined.mapInArrow(check, "a long, b long")
 
 
-def likely_pairs(least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Pairs of a block that may be similar, each in the first band that the two share.
+def links_in_block(bags: Bags, least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Links that join different components of a block, found by exact similarity.
 
-    The share of equal sketch bytes estimates the similarity; pairs more than
-    three standard errors below ``least`` are left out.
+    Rows of side 0 meet all rows of side 1, or each other if there is no side 1.
+    A link between components that have met already is not repeated.
     """
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        node, group, side = (rows[c].to_numpy() for c in ("node", "component", "side"))
-        sketch = np.stack([np.frombuffer(x, np.uint8) for x in rows["sketch"]])
-        bands = np.stack(rows["bands"].to_list())
-        band = int(rows["band"].iloc[0])
-        enough = sketch.shape[1] * (least - 3 * np.sqrt(least * (1 - least) / sketch.shape[1]))
-        columns = np.flatnonzero(side == 1) if rows["low"].iloc[0] != rows["high"].iloc[0] else np.arange(len(rows))
-        found = []
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
+        node, side = rows["node"].to_numpy(), rows["side"].to_numpy()
+        group = np.unique(rows["component"], return_inverse=True)[1]
+        grams, weight, owner = bags(pa.array(rows["text"], pa.large_string()))
+        ids = np.unique(grams, return_inverse=True)[1]
+        size = np.bincount(owner, weight, minlength=len(rows))
+        begins = np.searchsorted(owner[order := np.argsort(owner, kind="stable")], np.arange(len(rows) + 1))
+        open_rows = side == 1 if rows["low"].iloc[0] != rows["high"].iloc[0] else np.ones(len(rows), bool)
+        own, found = np.zeros(ids.max(initial=0) + 1), []
         for a in np.flatnonzero(side == 0):
-            other = columns[(group[columns] != group[a]) & ((node[columns] > node[a]) | (side[columns] == 1))]
-            other = other[(sketch[other] == sketch[a]).sum(1) >= enough]
-            other = other[(bands[other] == bands[a]).argmax(1) == band]
-            found.append(np.column_stack((np.full(len(other), node[a]), node[other])))
-        pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-        return pd.DataFrame({"a": pairs.max(1), "b": pairs.min(1)} if len(pairs) else {"a": [], "b": []}, dtype="int64")
-    return compare
-
-
-def similar_groups(items: DataFrame, texts: DataFrame, similar: Similar, least: float, block: int = 1000) -> DataFrame:
+            mine = order[begins[a]:begins[a + 1]]
+            own[ids[mine]] = weight[mine]
+            common = np.bincount(owner, np.minimum(weight, own[ids]), minlength=len(rows))
+            own[ids[mine]] = 0
+            near = open_rows & (group != group[a]) & (common > 0)
+            near &= common >= least * (size + size[a] - common) - 1e-9
+            for b in np.flatnonzero(near):
+                if group[b] != group[a]:
+                    group[group == group[b]] = group[a]
+                    found.append((node[a], node[b]))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    return find
+
+
+def similar_groups(items: DataFrame, texts: DataFrame, bags: Bags, least: float, block: int = 500) -> DataFrame:
     """Components of similar items: ``node, component`` for items with a partner.
 
-    ``items`` has distinct items ``node`` with an array ``bands`` of keys and a
-    binary ``sketch``; items with an equal key in the same band are candidates.
-    First every item meets the smallest item of each of its keys, so a group of
-    copies costs one check per copy instead of one per pair. Candidates that
-    still lie in different components are then compared by their sketches, in
-    blocks of bounded size, and the likely ones are checked by their texts.
+    ``items`` has distinct items ``node`` with an array ``bands`` of keys; items
+    with an equal key in the same band are candidates. First every item meets
+    the smallest item of each of its keys, so a group of copies costs one check
+    per copy instead of one per pair. Candidates that still lie in different
+    components are gathered and compared exactly, in blocks of bounded size
+    that return only links between components.
     """
     members = (items.select("node", F.posexplode("bands").alias("band", "value"))
-               .select("node", "band", F.xxhash64("band", "value").alias("key")).repartition("key"))
+               .select("node", F.xxhash64("band", "value").alias("key")).repartition("key"))
     several = members.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub <> last")
-    shared = keep(members.join(several.select("key", "hub"), "key"))
-    first = shared.filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    links = keep(check_pairs(first, texts, similar))
+    shared = keep(members.join(several.select("key", "hub"), "key").filter("node <> hub"))
+    first = shared.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    links = keep(check_pairs(first, texts, bags, least))
     groups = keep(connected_components(links))
 
-    placed = (shared.filter("node <> hub").join(groups, "node", "left")
-              .select("key", "band", "node", F.coalesce("component", "node").alias("component")))
+    placed = shared.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     split = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                       F.count("*").alias("members")).filter("low <> high")
-             .select("key", F.ceil(F.col("members") / block).cast("int").alias("blocks")))
-    rest = placed.join(split, "key").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    rest = rest.join(items, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rest = rest.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other"),
-                             "side": (F.col("own") > F.col("other")).cast("int")})
-    second = (rest.select("key", "band", "low", "high", "side", "node", "component", "sketch", "bands")
-              .groupBy("key", "low", "high").applyInPandas(likely_pairs(least), "a long, b long"))
-    more = keep(check_pairs(keep(second), texts, similar))
-    return groups if more.isEmpty() else connected_components(links.union(more))
+                                       F.min("node").alias("lead")).filter("low <> high").select("key", "lead"))
+    rest = keep(placed.join(split, "key").select("node", "component", "lead").distinct())
+    if rest.isEmpty():
+        return groups
+    # Keys with common items form one cluster, so a text is sent to its cluster's blocks only.
+    clusters = connected_components(rest.select(F.col("node").alias("a"), F.col("lead").alias("b")))
+    rest = keep(rest.select("node", "component").distinct()
+                .join(clusters.withColumnRenamed("component", "cluster"), "node"))
+    counts = rest.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("parts"))
+    rest = (rest.join(counts, "cluster").withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select("node", "component", "cluster", F.least("own", "other").alias("low"),
+                    F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).cast("int").alias("side")))
+    more = keep(rest.join(texts, "node").groupBy("cluster", "low", "high")
+                .applyInPandas(links_in_block(bags, least), "a long, b long"))
+    return connected_components(links.union(more))

@@ -44,19 +44,6 @@ def word_bags(texts: pa.Array, width: int = WORDS) -> tuple[np.ndarray, np.ndarr
     return grams[first], weight, owner[first]
 
 
-def similar_bags(left: pa.Array, right: pa.Array, least: float = SIMILARITY) -> np.ndarray:
-    """Whether the weighted Jaccard similarity of each pair of texts is at least ``least``."""
-    sides = []
-    for texts in (left, right):
-        grams, weight, owner = word_bags(texts)
-        sides.append((mix(grams + owner.astype(np.uint64)), weight, owner))
-    (a, weight_a, owner), (b, weight_b, owner_b) = sides
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    common = np.bincount(owner[at_a], np.minimum(weight_a[at_a], weight_b[at_b]), minlength=len(left))
-    total = (np.bincount(owner, weight_a, minlength=len(left)) + np.bincount(owner_b, weight_b, minlength=len(left)))
-    return (common > 0) & (common >= least * (total - common) - 1e-9)
-
-
 def _uniform(seed: np.ndarray) -> np.ndarray:
     """Numbers above 0 and up to 1 from 64-bit seeds."""
     return ((seed >> np.uint64(11)).astype(np.float64) + 1) * 2.0 ** -53
@@ -103,7 +90,7 @@ def bag_signatures(grams: np.ndarray, weight: np.ndarray, owner: np.ndarray, tex
 
 
 def document_bands(documents: DataFrame) -> DataFrame:
-    """Band keys and a byte sketch of every text with a word; equal texts share ``node``."""
+    """Band keys of every text with a word; equal texts share ``node``."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in blocks(batch.column(2)):
@@ -115,13 +102,12 @@ def document_bands(documents: DataFrame) -> DataFrame:
                 some = np.flatnonzero(rows.any((1, 2)))
                 bands = pa.FixedSizeListArray.from_arrays(pa.array(keys[some].view(np.int64).ravel()), BANDS)
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(i).take(pa.array(some)) for i in (0, 1)), bands.cast(pa.list_(pa.int64())),
-                     pa.array([row.tobytes() for row in rows[some].astype(np.uint8)], pa.binary())],
-                    ["doc_id", "node", "bands", "sketch"])
+                    [*(part.column(i).take(pa.array(some)) for i in (0, 1)), bands.cast(pa.list_(pa.int64()))],
+                    ["doc_id", "node", "bands"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return (documents.select("doc_id", F.xxhash64("text").alias("node"), "text")
-            .mapInArrow(sign, f"doc_id {id_type}, node long, bands array<long>, sketch binary"))
+            .mapInArrow(sign, f"doc_id {id_type}, node long, bands array<long>"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -134,13 +120,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     share a class.
     """
     signed = keep(document_bands(documents))
-    nodes = signed.groupBy("node").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
-                                        F.min("doc_id").alias("owner"))
+    nodes = signed.groupBy("node").agg(F.first("bands").alias("bands"), F.min("doc_id").alias("owner"))
     named = keep(nodes)
     # One copy of each text is enough for the checks.
     texts = (documents.select(F.xxhash64("text").alias("node"), "doc_id", "text")
              .join(named.select("node", F.col("owner").alias("doc_id")), ["node", "doc_id"]).select("node", "text"))
-    groups = similar_groups(named.select("node", "bands", "sketch"), texts, similar_bags, SIMILARITY)
+    groups = similar_groups(named.select("node", "bands"), texts, word_bags, SIMILARITY)
     placed = named.join(groups, "node", "left").select("node", "owner", F.coalesce("component", "node").alias("group"))
     classes = placed.groupBy("group").agg(F.min("owner").alias("class_id"))
     of_node = keep(placed.join(classes, "group").select("node", "class_id"))
