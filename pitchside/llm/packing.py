@@ -92,6 +92,12 @@ def packing_plan(histogram: dict[int, int], full: int) -> list[tuple[int, dict[i
             plan.append((int(times), parts))
             for c, n in parts.items():
                 left[c] -= times * n
+    return plan + fill_greedily(left, full)
+
+
+def fill_greedily(left: np.ndarray, full: int) -> list[tuple[int, dict[int, int]]]:
+    """Pack what is ``left``: the longest piece first, then the longest that still fit."""
+    left, plan = left.copy(), []
     while left.any():
         room, parts = full, {}
         for c in np.flatnonzero(left)[::-1].tolist():
