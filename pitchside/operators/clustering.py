@@ -38,11 +38,6 @@ def _means(labelled: DataFrame, label: str = "label") -> dict[int, tuple[tuple[f
     return {r[label]: (tuple(r[c] for c in FEATURES), r["n"]) for r in rows}
 
 
-def _close(a: Centres, b: Centres, rel: float = 1e-12) -> bool:
-    return len(a) == len(b) and all(
-        abs(x - y) <= rel * max(1.0, abs(x), abs(y)) for p, q in zip(a, b) for x, y in zip(p, q))
-
-
 def _farthest_point(labelled: DataFrame, centres: Centres) -> tuple[float, ...] | None:
     """The row farthest from its assigned centre (ties broken by feature values)."""
     dist = F.element_at(F.array(*[squared_distance(c) for c in centres]), F.col("label") + 1)
@@ -51,29 +46,36 @@ def _farthest_point(labelled: DataFrame, centres: Centres) -> tuple[float, ...]
     return tuple(top[0][c] for c in FEATURES) if top else None
 
 
-def lloyd_refine(features: DataFrame, centres: Centres, k: int, max_steps: int = 500) -> Centres:
-    """Lloyd steps until the means stop moving; re-seed empty clusters.
+def lloyd_refine(features: DataFrame, centres: Centres, k: int) -> Centres:
+    """Lloyd steps until no row changes its label; re-seed empty clusters.
 
-    Each step is one aggregate over the (persisted) features. When fewer than
+    Each step is two aggregates over the (persisted) features. When fewer than
     k labels are in use, the row farthest from its centre starts a new
-    cluster, so k labels are used whenever there are k distinct rows.
+    cluster, so k labels are used whenever there are k distinct rows. The cost
+    falls with every step that changes a label; if rounding ever keeps it from
+    falling, the result would not be stable and an error says so.
     """
-    distinct_rows = features.select(*FEATURES).distinct().limit(k).count()
-    target = min(k, distinct_rows)
+    target = features.select(*FEATURES).distinct().limit(k).count()
     centres = list(centres)[:k]
-    for _ in range(max_steps):
+    cost = float("inf")
+    while True:
         labelled = features.withColumn("label", nearest_centre(centres))
         means = _means(labelled)
         new = [means[i][0] for i in sorted(means)]
         if len(new) < target:
-            far = _farthest_point(labelled, centres)
-            new = new + [far]
+            centres, cost = new + [_farthest_point(labelled, centres)], float("inf")
+            continue
+        if len(new) < len(centres):
             centres = new
             continue
-        if _close(new, centres):
+        moved, new_cost = features.agg(
+            F.count_if(nearest_centre(centres) != nearest_centre(new)),
+            F.sum(F.least(*[squared_distance(c) for c in new]) if len(new) > 1 else F.lit(0.0))).first()
+        if not moved:
             return new
-        centres = new
-    return centres
+        if new_cost >= cost:
+            raise ArithmeticError("k-means cannot settle: labels still change but the cost no longer falls")
+        centres, cost = new, new_cost
 
 
 def fit_kmeans(features: DataFrame, k: int = 8, seed: int = 1, max_iter: int = 100) -> Centres:

@@ -42,21 +42,17 @@ def latest_balls(deliveries: DataFrame, columns: list[str] | None = None) -> Dat
     Rows equal in key and ``recorded_at`` are copies, so taking the maximum
     of ``(recorded_at, columns...)`` is deterministic. ``columns`` limits the
     carried columns (all by default), so the shuffle moves only what the
-    caller needs.
+    caller needs. The feed is partitioned by match first: windows and
+    aggregates per innings or match that follow need no further shuffle.
     """
     if columns is None:
         columns = [c for c in deliveries.columns if c not in BALL_KEY and c != "recorded_at"]
     columns = [c for c in columns if c not in BALL_KEY and c != "recorded_at"]
-    latest = (deliveries.groupBy(*BALL_KEY)
+    latest = (deliveries.select(*BALL_KEY, "recorded_at", *columns).repartition("match_id").groupBy(*BALL_KEY)
               .agg(F.max(F.struct("recorded_at", *columns)).alias("v")))
     return latest.select(*BALL_KEY, "v.recorded_at", *[F.col("v." + c).alias(c) for c in columns])
 
 
-def by_match(balls: DataFrame) -> DataFrame:
-    """Co-locate each match's balls, so the windows and aggregates after need no shuffle."""
-    return balls.repartition("match_id")
-
-
 def running(col: str, frame=None) -> Column:
     """Sum of ``col`` over the frame (through this ball by default), 0 when empty."""
     frame = through_this_ball() if frame is None else frame

@@ -79,7 +79,7 @@ def ingest_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None =
     Older versions and exact repeats never reach the output; values are
     passed through unchanged. The clean feed is saved as ``table``, bucketed
     by ``match_id`` and sorted by innings and ball within each bucket: jobs
-    that read it (``clean_match_summary``) window over innings and matches
+    that read it window over innings and matches
     without shuffling. Choose ``buckets`` so that one bucket is a few hundred
     megabytes.
     """
@@ -92,18 +92,6 @@ def ingest_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None =
                         sort_by=["match_id", "innings", "seq"])
 
 
-def clean_match_summary(spark: SparkSession, table: str = "clean_deliveries",
-                        max_balls: int = 120) -> DataFrame:
-    """Totals, top scorers and result per match from the bucketed clean feed.
-
-    The clean table already holds one row per ball and is bucketed by
-    ``match_id``, so the cutoff windows and the per-match aggregates run
-    inside the scan's partitions: no exchange at all.
-    """
-    balls = spark.table(table).select("match_id", "innings", "seq", "batter", "runs", "wicket")
-    return match_summary(chase_cutoff(balls, max_balls))
-
-
 def _career_checks(role: str) -> list[tuple[Column, str]]:
     c = F.col
     checks = [(c("innings") <= c("matches"), "innings above matches")]

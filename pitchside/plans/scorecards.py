@@ -31,7 +31,7 @@ def _balls(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
 
 def _match_balls(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """Latest balls co-located by match for the window jobs."""
-    return D.by_match(_balls(spark, data_dir, columns))
+    return _balls(spark, data_dir, columns)
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:

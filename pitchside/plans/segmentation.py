@@ -34,9 +34,12 @@ def stat_formula_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, data_dir: str, role: str, k: int = K, scale: bool = False):
-    feats = _features(spark, data_dir, role).persist()
-    space = C.scale_features(feats)[0].persist() if scale else feats
-    return feats, space, C.fit_kmeans(space, k, SEED)
+    feats = _features(spark, data_dir, role)
+    space = C.scale_features(feats)[0] if scale else feats
+    cached = space.persist()
+    centres = C.fit_kmeans(cached, k, SEED)
+    cached.unpersist()
+    return feats, space, centres
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +131,12 @@ def kmeans_sweep(spark: SparkSession, data_dir: str, ks=(2, 4, 6, 8, 10, 12)) ->
     rows = []
     for role in ROLE_TABLES:
         feats = _features(spark, data_dir, role).persist()
-        distinct = feats.select(*FT.FEATURES).distinct().count()
+        distinct = feats.select(*FT.FEATURES).distinct().limit(max(ks)).count()
         for k, cost, silhouette in C.sweep(feats, [k for k in ks if k <= distinct]):
             rows.append((role, k, cost, silhouette))
+        # No partition into more clusters than distinct rows exists.
+        rows += [(role, k, None, None) for k in ks if k > distinct]
+        feats.unpersist()
     return spark.createDataFrame(rows, "role string, k int, cost double, silhouette double")
 
 

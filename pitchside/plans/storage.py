@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,14 +61,14 @@ def load_label_tables(spark: SparkSession, labels: DataFrame, database: str,
     Only the named database is dropped and created. Returns both tables read
     back with a ``role`` column.
     """
-    location = location or run_folder(spark, f"databases/{database}")
+    location = location or run_folder(spark, f"databases/{database}-{uuid.uuid4().hex}")
     spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
     spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
     out = []
     for role, table in (("batting", "batters"), ("bowling", "bowlers")):
         name = f"{database}.{table}"
         spark.sql(f"CREATE TABLE {name} (player STRING, cluster_number INT) "
-                  f"USING csv OPTIONS (delimiter ',', header 'false')")
+                  f"USING csv OPTIONS (delimiter ',', header 'false', {sinks.EXACT_TEXT})")
         (labels.where(F.col("role") == role).select("player", "cluster_number")
          .write.insertInto(name, overwrite=True))
         out.append(spark.table(name).select("player", F.lit(role).alias("role"), "cluster_number"))

@@ -10,15 +10,9 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
-# One id per Python process, so every output a run makes lands in a folder
-# that belongs to that run alone.
-RUN_ID = uuid.uuid4().hex[:12]
-
-
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "pitchside", extra: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs: adaptive execution, UTC, no web UI.
@@ -66,5 +60,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A folder for one named output of this run, under the shared folder."""
-    return f"{checkpoint_root(spark)}/pitchside-{RUN_ID}/{name}"
+    """The folder of one named output, the same for every session with this ``spark.checkpoint.dir``.
+
+    A later run finds what an earlier one saved, and a rerun replaces it. Set
+    ``pitchside.workspace`` to keep the outputs of different data sets apart.
+    """
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    workspace = spark.conf.get("pitchside.workspace", "default")
+    return f"{shared.rstrip('/')}/pitchside/{workspace}/{name}"

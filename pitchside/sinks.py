@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pitchside.session import run_folder
 
 
+# CSV tables strip outer white space from values unless told not to.
+EXACT_TEXT = "ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false'"
+
+
 def write_table(spark: SparkSession, df: DataFrame, name: str, location: str | None = None,
                 fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as table ``name`` at ``location``, replacing earlier rows; read it back."""
@@ -32,7 +36,8 @@ def replace_table_rows(spark: SparkSession, df: DataFrame, name: str, ddl: str,
     itself (Spark refuses to overwrite a table from a plan that reads it).
     """
     location = location or run_folder(spark, f"tables/{name}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt} LOCATION '{location}'")
+    options = f"OPTIONS ({EXACT_TEXT})" if fmt == "csv" else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt} {options} LOCATION '{location}'")
     df.write.insertInto(name, overwrite=True)
     spark.catalog.refreshTable(name)
     return spark.table(name)

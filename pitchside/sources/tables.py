@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,11 +31,20 @@ def read_positional(spark: SparkSession, path: str, schema: T.StructType,
         raise ValueError(
             f"{path}: {len(raw.columns)} columns, the declared schema has {len(schema.fields)}")
     return raw.select([
-        F.col(f"`{src}`").cast(field.dataType).alias(field.name)
-        for src, field in zip(raw.columns, schema.fields)
+        _exact_cast(F.col(f"`{src.name}`"), src.dataType, field).alias(field.name)
+        for src, field in zip(raw.schema.fields, schema.fields)
     ])
 
 
+def _exact_cast(value: Column, stored: T.DataType, field: T.StructField) -> Column:
+    """Cast to the declared type; a number that would lose its fraction stops the job."""
+    cast = value.cast(field.dataType)
+    if not (isinstance(field.dataType, T.IntegralType) and isinstance(stored, T.FractionalType)):
+        return cast
+    return F.when(value.isNull() | (cast.cast(stored) == value), cast).otherwise(
+        F.raise_error(F.concat(F.lit(f"{field.name} is not a whole number: "), value.cast("string"))).cast(field.dataType))
+
+
 def read_stats_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Headerless comma-separated statistics with a positional schema.
 

@@ -169,12 +169,35 @@ def test_snapshot_types_survive(spark, sf001):
 def test_clean_feed_is_bucketed_for_shuffle_free_scorecards(spark, sf001, tmp_path):
     from pitchside.operators import deliveries as D
     clean = ingest.ingest_deliveries(spark, sf001, str(tmp_path / "ingest"), table="law_clean")
-    summary = ingest.clean_match_summary(spark, "law_clean")
-    plan = summary._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
-    expected = D.match_summary(D.chase_cutoff(D.by_match(clean.select(
-        "match_id", "innings", "seq", "batter", "runs", "wicket"))))
-    assert_same_rows(summary.toPandas(), expected.toPandas())
+    numbered = D.number_deliveries(clean.select("match_id", "innings", "seq", "runs"))
+    assert "Exchange" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
+def test_feed_jobs_shuffle_the_feed_once(spark, sf001):
+    from pitchside.plans import scorecards
+    for job in (scorecards.number_deliveries, scorecards.chase_cutoff, scorecards.innings_totals,
+                scorecards.over_scores):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(match_id") == 1, job.__name__
+
+
+def test_label_tables_keep_names_exact(spark):
+    from pitchside.plans import storage
+    names = [" lead", "trail ", "\ttab", "plain"]  # made up for the test
+    labels = spark.createDataFrame([(n, "batting", i) for i, n in enumerate(names)],
+                                   "player string, role string, cluster_number int")
+    tables = storage.load_label_tables(spark, labels, "law_exact_names")
+    assert sorted(r.player for r in tables.collect()) == sorted(names)
+
+
+def test_fraction_in_a_whole_number_column_stops_the_job(spark, tmp_path):
+    from pyspark.sql import types as T
+    from pitchside.sources.tables import read_positional
+    path = str(tmp_path / "stats")
+    spark.createDataFrame([(3.0,), (3.7,)], "m double").write.parquet(path)
+    schema = T.StructType([T.StructField("matches", T.IntegerType())])
+    with pytest.raises(Exception, match="not a whole number"):
+        read_positional(spark, path, schema).collect()
 
 
 def test_forecast_from_the_published_matrix(spark, sf001):
