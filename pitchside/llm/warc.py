@@ -16,7 +16,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In,
                                     InputPartition, WriterCommitMessage)
@@ -190,24 +190,24 @@ def page_records(pages: DataFrame) -> DataFrame:
 
     Of pages with equal payloads of at least 100 bytes, the one with the
     smallest id holds the payload and the others refer to it. Null html is an
-    empty payload. Of several rows with that smallest id, one is the response.
+    empty payload. Of several rows with that smallest id, the one with the smallest
+    url is the response; rows equal in every column are treated alike.
     """
     payload = F.encode(F.coalesce(F.col("html"), F.lit("")), "UTF-8")
     pages = pages.select("page_id", F.col("url").alias("target_uri"), payload.alias("payload"))
     pages = pages.withColumns({"payload_digest": F.sha2("payload", 256),
                                "payload_bytes": F.octet_length("payload").cast("long")})
     first = (pages.filter(F.col("payload_bytes") >= SMALLEST_REVISIT).groupBy(F.col("payload_digest").alias("digest"))
-             .agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages")).filter("pages > 1").drop("pages"))
-    copies = Window.partitionBy("page_id", "payload_digest").orderBy("target_uri")
-    pages = (pages.withColumn("copy", F.row_number().over(copies))
-             .join(first, F.col("payload_digest") == F.col("digest"), "left"))
-    again = F.col("digest").isNotNull() & ~(F.col("page_id").eqNullSafe(F.col("first_id")) & (F.col("copy") == 1))
+             .agg(F.min(F.struct("page_id", "target_uri")).alias("first"), F.count("*").alias("pages"))
+             .filter("pages > 1").drop("pages"))
+    pages = pages.join(first, F.col("payload_digest") == F.col("digest"), "left")
+    again = F.col("digest").isNotNull() & ~F.struct("page_id", "target_uri").eqNullSafe(F.col("first"))
     name = F.lit("urn:page:")
     return pages.select(
         F.when(again, "revisit").otherwise("response").alias("record_type"),
         F.concat(name, F.col("page_id").cast("string")).alias("record_id"), "target_uri",
         F.concat(F.lit("sha256:"), "payload_digest").alias("payload_digest"),
-        F.when(again, F.concat(name, F.col("first_id").cast("string"))).alias("refers_to"),
+        F.when(again, F.concat(name, F.col("first.page_id").cast("string"))).alias("refers_to"),
         F.col("payload_bytes").cast("string").alias("payload_bytes"),
         F.when(~again, F.col("payload")).alias("payload"))
 
