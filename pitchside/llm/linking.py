@@ -17,6 +17,15 @@ from pitchside.llm.wordhash import blocks, mix
 Bags = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every ``a`` has one ``b`` only and no ``b`` is the ``a`` of another edge."""
+    up = F.struct(F.col("a").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below"))
+    down = F.struct(F.col("b").alias("node"), F.lit(0).alias("above"), F.lit(1).alias("below"))
+    nodes = (edges.select(F.inline(F.array(up, down))).groupBy("node")
+             .agg(F.sum("above").alias("above"), F.max("below").alias("below")))
+    return nodes.filter("above + below > 1").count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node of each component, for every node of an edge: ``node, component``.
 
@@ -28,20 +37,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = keep(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .filter("a <> b").distinct())
-    before = None
-    while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    while not _is_star_forest(edges):
+        turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), turned)))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        edges = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = edges.union(lowest.filter("a <> low")).distinct()
+        edges = both.join(lowest, "a").select(F.greatest("a", "b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-        edges = (edges.join(lowest, "a").filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .union(lowest.select("a", "low")).distinct())
-        edges = keep(edges)
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+        moved = F.when(F.col("b") > F.col("low"), F.col("b")).otherwise(F.col("a"))
+        edges = keep(edges.join(lowest, "a").select(moved.alias("a"), F.col("low").alias("b")).distinct())
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())
 
