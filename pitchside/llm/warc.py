@@ -1,15 +1,20 @@
 """WARC archives as a Spark data source, with revisit records for repeated payloads.
 
-The writer puts each task's records into files of bounded size. The reader
-plans one task per file, takes filters on the record type and other header
-fields, reads a record's headers first and skips the payloads of records that
-the filters drop, or of all records when ``payload`` is ``false``.
+The writer puts each task's records into files of bounded size, every record
+a gzip member of its own that begins with its length. The reader plans one task
+per file, takes filters on the record type and other header fields, unpacks a
+record's headers first and skips the payloads of records that the filters drop,
+or of all records when ``payload`` is ``false``. It also reads plain archives
+and compressed ones without lengths.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
+import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
@@ -35,6 +40,10 @@ FIELDS = {
 }
 SCHEMA = ", ".join(f"{name} string" for name in FIELDS) + ", payload binary"
 BATCH_BYTES = 8 << 20
+HEADER_BYTES = 4096
+# Start of a gzip member with one extra field, "sl": the member's packed and unpacked length.
+MEMBER = struct.Struct("<10sH2sHII")
+GZIP_START = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff"
 
 
 @dataclass
@@ -69,19 +78,37 @@ def record_bytes(fields: dict[str, str | None], payload: bytes) -> bytes:
     return b"\r\n".join(lines) + b"\r\n\r\n"
 
 
+def pack_record(record: bytes) -> bytes:
+    """The record as a gzip member that tells its length."""
+    packer = zlib.compressobj(1, wbits=-15)
+    body = packer.compress(record) + packer.flush()
+    size = len(record) & 0xFFFFFFFF
+    start = MEMBER.pack(GZIP_START, 12, b"sl", 8, MEMBER.size + len(body) + 8, size)
+    return start + body + struct.pack("<II", zlib.crc32(record), size)
+
+
+def read_headers(stream: BinaryIO) -> tuple[dict[str, str | None], int] | None:
+    """Header fields and payload length of the next record; nothing at the end."""
+    columns = {header.lower(): name for name, header in FIELDS.items()}
+    line = stream.readline()
+    if not line:
+        return None
+    if line.strip() != VERSION:
+        raise ValueError(f"not the start of a WARC record: {line[:40]!r}")
+    record, size = dict.fromkeys([*FIELDS, "payload"]), 0
+    while line := stream.readline().rstrip(b"\r\n"):
+        name, _, value = line.decode("utf-8").partition(":")
+        if name.lower() == "content-length":
+            size = int(value)
+        elif name.lower() in columns:
+            record[columns[name.lower()]] = _plain(value[1:])
+    return record, size
+
+
 def read_records(stream: BinaryIO, wanted: dict[str, set], payloads: bool) -> Iterator[dict]:
     """Records whose headers match ``wanted``; other payloads are passed over unread."""
-    columns = {header.lower(): name for name, header in FIELDS.items()}
-    while line := stream.readline():
-        if line.strip() != VERSION:
-            raise ValueError(f"not the start of a WARC record: {line[:40]!r}")
-        record, size = dict.fromkeys([*FIELDS, "payload"]), 0
-        while (line := stream.readline().rstrip(b"\r\n")):
-            name, _, value = line.decode("utf-8").partition(":")
-            if name.lower() == "content-length":
-                size = int(value)
-            elif name.lower() in columns:
-                record[columns[name.lower()]] = _plain(value[1:])
+    while found := read_headers(stream):
+        record, size = found
         keep = all(record[name] in values for name, values in wanted.items())
         if keep and payloads:
             record["payload"] = stream.read(size)
@@ -92,6 +119,34 @@ def read_records(stream: BinaryIO, wanted: dict[str, set], payloads: bool) -> It
             yield record
 
 
+def read_packed(stream: BinaryIO, wanted: dict[str, set], payloads: bool) -> Iterator[dict]:
+    """As ``read_records``, from gzip members; other payloads are not unpacked."""
+    place = 0
+    while start := stream.read(MEMBER.size):
+        stream.seek(place)
+        fields = MEMBER.unpack(start) if len(start) == MEMBER.size else None
+        if not fields or fields[0][3] != 4 or fields[1:4] != (12, b"sl", 8):
+            # No length: everything from here on has to be unpacked.
+            yield from read_records(gzip.GzipFile(fileobj=stream), wanted, payloads)
+            return
+        place += fields[4]
+        unpacker, text = zlib.decompressobj(31), b""
+        while b"\r\n\r\n" not in text:
+            packed = unpacker.unconsumed_tail or stream.read(min(HEADER_BYTES, place - stream.tell()))
+            more = unpacker.decompress(packed, HEADER_BYTES)
+            if not packed and not more:
+                raise ValueError("a WARC record ends within its headers")
+            text += more
+        headers = io.BytesIO(text)
+        record, size = read_headers(headers)
+        if all(record[name] in values for name, values in wanted.items()):
+            if payloads:
+                packed = unpacker.unconsumed_tail + stream.read(place - stream.tell())
+                record["payload"] = (headers.read() + unpacker.decompress(packed))[:size]
+            yield record
+        stream.seek(place)
+
+
 class WarcReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.path = options["path"]
@@ -112,7 +167,7 @@ class WarcReader(DataSourceReader):
         system, root = _open(self.path)
         found = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
         return [ArchiveFile(entry.path) for entry in sorted(found, key=lambda e: e.path)
-                if entry.path.endswith(".warc")] or [ArchiveFile("")]
+                if entry.path.endswith((".warc", ".warc.gz"))] or [ArchiveFile("")]
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
         if not partition.path:
@@ -120,7 +175,8 @@ class WarcReader(DataSourceReader):
         schema = pa.schema([(name, pa.string()) for name in FIELDS] + [("payload", pa.binary())])
         rows, held = [], 0
         with io.BufferedReader(_open(self.path)[0].open_input_file(partition.path), 1 << 18) as stream:
-            for record in read_records(stream, self.wanted, self.payloads):
+            read = read_packed if partition.path.endswith(".gz") else read_records
+            for record in read(stream, self.wanted, self.payloads):
                 rows.append(record)
                 held += len(record["payload"] or b"") + 200
                 if held >= BATCH_BYTES:
@@ -144,10 +200,11 @@ class WarcWriter(DataSourceArrowWriter):
                     if out:
                         out.close()
                     # An attempt that fails leaves a name that no commit lists.
-                    files.append(f"{root}/{uuid.uuid4().hex}.warc.part")
+                    files.append(f"{root}/{uuid.uuid4().hex}.warc.gz.part")
                     system.create_dir(root, recursive=True)
                     out, held = system.open_output_stream(files[-1], buffer_size=1 << 20), 0
-                record = record_bytes({name: row.get(name) for name in FIELDS}, row.get("payload") or b"")
+                record = pack_record(record_bytes({name: row.get(name) for name in FIELDS},
+                                                  row.get("payload") or b""))
                 out.write(record)
                 held += len(record)
         if out:

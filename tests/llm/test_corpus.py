@@ -5,6 +5,8 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
+import io
 import os
 import re
 import zlib
@@ -189,6 +191,20 @@ def test_archive_round_trip_and_pushdown(spark, tmp_path):
     assert revisits.count() == 2
 
 
+@pytest.mark.parametrize("payloads", [True, False])
+def test_packed_records_of_any_size(payloads):
+    sizes = [(0, 0), (3, 10), (200_000, 5), (10, 300_000), (5000, 5000)]
+    records = [warc.record_bytes({"record_type": "response" if i % 2 else "revisit", "target_uri": "u" * uri},
+                                 bytes([65 + i]) * size) for i, (uri, size) in enumerate(sizes)]
+    expected = [(uri, size if payloads else None) for i, (uri, size) in enumerate(sizes) if i % 2]
+    own = b"".join(map(warc.pack_record, records))
+    assert gzip.decompress(own) == b"".join(records)
+    for stream, read in ((own, warc.read_packed), (b"".join(map(gzip.compress, records)), warc.read_packed),
+                         (b"".join(records), warc.read_records)):
+        found = list(read(io.BytesIO(stream), {"record_type": {"response"}}, payloads))
+        assert [(len(r["target_uri"]), r["payload"] and len(r["payload"])) for r in found] == expected
+
+
 def test_classifier_on_held_out_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     scored = quality.quality_scores(spark.read.parquet(f"{sf001}/documents.parquet"), labels)
