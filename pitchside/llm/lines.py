@@ -65,21 +65,23 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def sign_lines(lines: DataFrame) -> DataFrame:
-    """Band keys for each ``node, text`` with at least one shingle."""
+    """Replace the last column, the text, by its band keys; null for a line without a shingle."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in blocks(batch.column(1)):
+            for start, stop in blocks(batch.column(batch.num_columns - 1)):
                 part = batch.slice(start, stop - start)
-                rows, some = line_signatures(part.column(1))
+                rows, some = line_signatures(part.column(part.num_columns - 1))
                 keys = np.zeros((len(some), BANDS), np.uint64)
                 for row in range(ROWS):
                     keys = mix(keys + rows[:, row::ROWS])
-                bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), BANDS)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(some)), bands.cast(pa.list_(pa.int64()))],
-                    ["node", "bands"])
+                signed = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), BANDS)
+                place = np.full(len(part), -1)
+                place[some] = np.arange(len(some))
+                bands = signed.cast(pa.list_(pa.int64())).take(pa.array(place, mask=place < 0))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], bands], [*part.schema.names[:-1], "bands"])
 
-    return lines.mapInArrow(sign, "node long, bands array<long>")
+    others = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.schema.fields[:-1])
+    return lines.mapInArrow(sign, f"{others}, bands array<long>")
 
 
 def dedupe_lines(documents: DataFrame) -> DataFrame:
@@ -97,11 +99,17 @@ def dedupe_lines(documents: DataFrame) -> DataFrame:
     lines = (documents.select(*row, F.posexplode(split).alias("line_no", "line"))
              .withColumn("text", F.trim("line", F.lit(" \t\r\x0b\x0c"))).filter("text <> ''")
              .select("owner", "version", "line_no", F.xxhash64("text").alias("node"), "text"))
-    found = keep(lines.groupBy("node").agg(
-        F.min(F.struct("owner", "version", "line_no")).alias("first"), F.count("*").alias("times")))
-    texts = lines.join(found.select("node", "first.*"), ["node", "owner", "version", "line_no"]).select("node", "text")
-    items = keep(sign_lines(texts))
-    groups = keep(similar_groups(items, texts, shingle_sets, SIMILARITY))
+    # Lines are signed where they are read, so that copies merge before any shuffle and no text moves.
+    found = keep(sign_lines(lines).groupBy("node").agg(
+        F.min(F.struct("owner", "version", "line_no")).alias("first"), F.count("*").alias("times"),
+        F.first("bands").alias("bands")))
+
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        one_copy = found.join(wanted, "node").select("node", "first.version", "first.line_no", F.col("first.owner").alias("of"))
+        return (lines.join(one_copy, ["node", "version", "line_no"]).filter(F.col("owner").eqNullSafe(F.col("of")))
+                .select("node", "text"))
+
+    groups = keep(similar_groups(found.select("node", "bands"), texts_of, shingle_sets, SIMILARITY))
     kept = (groups.join(found, "node").groupBy("component").agg(F.min("first").alias("first")))
     of_group = groups.join(kept, "component").select("node", F.col("first").alias("group_first"))
     # Only lines with a copy or a similar partner can go.

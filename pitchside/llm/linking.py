@@ -15,6 +15,8 @@ from pitchside.llm.wordhash import blocks, mix
 
 # Turns texts into bags: hash, weight and text number of every distinct element.
 Bags = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# Finds the texts of given items: takes distinct ``node`` rows, returns ``node, text``.
+Texts = Callable[[DataFrame], DataFrame]
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -104,7 +106,7 @@ def links_in_block(bags: Bags, least: float) -> Callable[[pd.DataFrame], pd.Data
     return find
 
 
-def similar_groups(items: DataFrame, texts: DataFrame, bags: Bags, least: float, block: int = 500) -> DataFrame:
+def similar_groups(items: DataFrame, texts_of: Texts, bags: Bags, least: float, block: int = 500) -> DataFrame:
     """Components of similar items: ``node, component`` for items with a partner.
 
     ``items`` has distinct items ``node`` with an array ``bands`` of keys; items
@@ -112,13 +114,15 @@ def similar_groups(items: DataFrame, texts: DataFrame, bags: Bags, least: float,
     the smallest item of each of its keys, so a group of copies costs one check
     per copy instead of one per pair. Candidates that still lie in different
     components are gathered and compared exactly, in blocks of bounded size
-    that return only links between components.
+    that return only links between components. Only texts of candidates are
+    fetched, once.
     """
     members = (items.select("node", F.posexplode("bands").alias("band", "value"))
                .select("node", F.xxhash64("band", "value").alias("key")).repartition("key"))
     several = members.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub <> last")
     shared = keep(members.join(several.select("key", "hub"), "key").filter("node <> hub"))
     first = shared.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    texts = keep(texts_of(shared.select(F.explode(F.array("node", "hub")).alias("node")).distinct()))
     links = keep(check_pairs(first, texts, bags, least))
     groups = keep(connected_components(links))
 

@@ -122,10 +122,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     signed = keep(document_bands(documents))
     nodes = signed.groupBy("node").agg(F.first("bands").alias("bands"), F.min("doc_id").alias("owner"))
     named = keep(nodes)
-    # One copy of each text is enough for the checks.
-    texts = (documents.select(F.xxhash64("text").alias("node"), "doc_id", "text")
-             .join(named.select("node", F.col("owner").alias("doc_id")), ["node", "doc_id"]).select("node", "text"))
-    groups = similar_groups(named.select("node", "bands"), texts, word_bags, SIMILARITY)
+
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        one_copy = named.join(wanted, "node").select("node", F.col("owner").alias("doc_id"))
+        return (documents.select(F.xxhash64("text").alias("node"), "doc_id", "text")
+                .join(one_copy, ["node", "doc_id"]).select("node", "text"))
+
+    groups = similar_groups(named.select("node", "bands"), texts_of, word_bags, SIMILARITY)
     placed = named.join(groups, "node", "left").select("node", "owner", F.coalesce("component", "node").alias("group"))
     classes = placed.groupBy("group").agg(F.min("owner").alias("class_id"))
     of_node = keep(placed.join(classes, "group").select("node", "class_id"))
