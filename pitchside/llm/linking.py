@@ -80,7 +80,9 @@ def links_in_block(bags: Bags, least: float) -> Callable[[pd.DataFrame], pd.Data
     """Links that join different components of a block, found by exact similarity.
 
     Rows of side 0 meet all rows of side 1, or each other if there is no side 1.
-    A link between components that have met already is not repeated.
+    One end of such a link lies outside the block's largest component, so only
+    those rows look for partners. A link between components that have met
+    already is not repeated.
     """
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         node, side = rows["node"].to_numpy(), rows["side"].to_numpy()
@@ -88,16 +90,23 @@ def links_in_block(bags: Bags, least: float) -> Callable[[pd.DataFrame], pd.Data
         grams, weight, owner = bags(pa.array(rows["text"], pa.large_string()))
         ids = np.unique(grams, return_inverse=True)[1]
         size = np.bincount(owner, weight, minlength=len(rows))
+        # What only one text has is in no overlap.
+        shared = np.bincount(ids)[ids] > 1 if len(ids) else np.zeros(0, bool)
+        ids, weight, owner = ids[shared], weight[shared], owner[shared]
         begins = np.searchsorted(owner[order := np.argsort(owner, kind="stable")], np.arange(len(rows) + 1))
-        open_rows = side == 1 if rows["low"].iloc[0] != rows["high"].iloc[0] else np.ones(len(rows), bool)
+        two_sides = rows["low"].iloc[0] != rows["high"].iloc[0]
         own, found = np.zeros(ids.max(initial=0) + 1), []
-        for a in np.flatnonzero(side == 0):
+        for a in np.flatnonzero(group != np.bincount(group).argmax()):
+            open_rows = group != group[a]
+            if two_sides:
+                open_rows &= side != side[a]
+            if not open_rows.any():
+                continue
             mine = order[begins[a]:begins[a + 1]]
             own[ids[mine]] = weight[mine]
             common = np.bincount(owner, np.minimum(weight, own[ids]), minlength=len(rows))
             own[ids[mine]] = 0
-            near = open_rows & (group != group[a]) & (common > 0)
-            near &= common >= least * (size + size[a] - common) - 1e-9
+            near = open_rows & (common > 0) & (common >= least * (size + size[a] - common) - 1e-9)
             for b in np.flatnonzero(near):
                 if group[b] != group[a]:
                     group[group == group[b]] = group[a]
@@ -141,6 +150,8 @@ def similar_groups(items: DataFrame, texts_of: Texts, bags: Bags, least: float,
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .select("node", "component", "cluster", F.least("own", "other").alias("low"),
                     F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).cast("int").alias("side")))
-    more = keep(rest.join(texts, "node").groupBy("cluster", "low", "high")
+    # Blocks are short on bytes but long on work: a fixed number of tasks keeps them from being merged into one.
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    more = keep(rest.join(texts, "node").repartition(tasks, "cluster", "low", "high").groupBy("cluster", "low", "high")
                 .applyInPandas(links_in_block(bags, least), "a long, b long"))
     return connected_components(links.union(more))

@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -154,6 +155,30 @@ def test_components_of_a_long_chain(spark):
     assert found == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_blocks_join_the_same_components_as_all_pairs(seed):
+    draw = np.random.default_rng(seed)
+    bases = [draw.integers(0, 50, 12) for _ in range(6)]
+    texts = [" ".join(map(str, np.where(draw.random(12) < 0.06, 99, bases[i]))) for i in draw.integers(0, 6, 60)]
+    component = np.where(draw.random(60) < 0.5, 0, np.arange(60))
+    for high in (0, 1):
+        side = draw.integers(0, 2, 60) * high
+        block = pd.DataFrame({"node": range(60), "component": component, "text": texts, "low": 0, "high": high, "side": side})
+        found = linking.links_in_block(neardup.word_bags, 0.8)(block)
+        pairs = [(a, b) for a in range(60) for b in range(a) if not high or side[a] != side[b]]
+        left, right = (pa.array([texts[pair[end]] for pair in pairs]) for end in (0, 1))
+        similar = linking.similar_texts(left, right, neardup.word_bags, 0.8)
+        every = [pair for pair, good in zip(pairs, similar, strict=True) if good]
+
+        def labels(links):
+            group = component.copy()
+            for a, b in links:
+                group[group == group[a]] = group[b]
+            return {frozenset(np.flatnonzero(group == g)) for g in group}
+        assert set(found.itertuples(index=False, name=None)) <= {*every, *((b, a) for a, b in every)}
+        assert labels(found.to_numpy()) == labels(every)
+
+
 def test_one_of_similar_lines_stays(spark, odd_documents):
     line = "a sentence that is long enough to be compared by its characters, again and again in many documents"
     docs = documents(spark, [f"{line}\nown", f"other\n{line}.\n\n{line}", None, "", "own", "漢字漢字漢字漢字漢字"])
