@@ -2,25 +2,32 @@
 
 The language model is a modified Kneser-Ney model over characters. Spark
 counts the n-grams of the whole corpus and derives discounts, continuation
-counts and back-off weights; tasks look n-grams up in sorted arrays.
+counts and back-off weights; tasks look n-grams up in sorted files, so the
+model may be larger than the memory of one machine.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.session import checkpoint_root
 from pitchside.llm.store import keep
 from pitchside.llm.wordhash import SPACE, TextBlock, blocks, mix, windows
 
 ORDER = 4  # characters in the longest n-gram; each takes 16 of a long's 64 bits
+FILE_ROWS = 1 << 18  # n-grams in one file of a stored model
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 # First bytes of letters: ASCII letters, and all characters beyond ASCII.
@@ -91,52 +98,64 @@ def count_grams(documents: DataFrame, order: int = ORDER) -> DataFrame:
 
 @dataclass
 class LanguageModel:
-    """Sorted arrays of n-grams.
+    """Names of the files that hold the n-grams, sorted and without overlap.
 
     ``seen[k]`` holds n-grams of ``k`` characters and their log probability,
     ``backoff[k]`` their log weight as a context that lacks the next character.
     """
 
-    seen: dict[int, tuple[np.ndarray, np.ndarray]]
-    backoff: dict[int, tuple[np.ndarray, np.ndarray]]
+    seen: dict[int, list[str]]
+    backoff: dict[int, list[str]]
     unknown: float
 
     def log_probabilities(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Log probability of each n-gram's last character after the ones before it."""
+        which, grams = pd.factorize(grams)
         result = np.zeros(len(grams))
         left = np.arange(len(grams))
         for k in range(order, 0, -1):
             part = grams[left] if k == 4 else grams[left] & np.uint64((1 << 16 * k) - 1)
-            value, found = _look_up(self.seen.get(k), part)
+            value, found = _look_up(self.seen.get(k, []), part)
             result[left[found]] += value[found]
             left, part = left[~found], part[~found]
             if not len(left):
-                return result
+                return result[which]
             if k > 1:
-                value, found = _look_up(self.backoff.get(k - 1), part >> np.uint64(16))
+                value, found = _look_up(self.backoff.get(k - 1, []), part >> np.uint64(16))
                 result[left[found]] += value[found]
         result[left] += self.unknown
-        return result
+        return result[which]
 
 
-def _look_up(table: tuple[np.ndarray, np.ndarray] | None, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if table is None or not len(table[0]):
-        return np.zeros(len(keys)), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
-    return table[1][at], table[0][at] == keys
+@lru_cache(maxsize=64)
+def _read_file(uri: str) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted n-grams of one file and their values; recent files stay in memory."""
+    system, path = fs.FileSystem.from_uri(uri)
+    with system.open_input_file(path) as file:
+        table = pq.ParquetFile(file).read(["gram", "value"])
+    return table["gram"].to_numpy(), table["value"].to_numpy()
 
 
-def kneser_ney(counts: DataFrame, order: int = ORDER, smallest_share: float = 2.0 ** -21) -> DataFrame:
+def _look_up(files: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    value, found = np.zeros(len(keys)), np.zeros(len(keys), bool)
+    rank = np.argsort(keys.view(np.int64))
+    wanted = keys.view(np.int64)[rank]
+    for file in files:
+        grams, values = _read_file(file)
+        start, stop = np.searchsorted(wanted, grams[0]), np.searchsorted(wanted, grams[-1], side="right")
+        at = np.searchsorted(grams, wanted[start:stop])
+        value[rank[start:stop]], found[rank[start:stop]] = values[at], grams[at] == wanted[start:stop]
+    return value, found
+
+
+def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
     """Modified Kneser-Ney estimates of all orders: ``k, gram, is_context, value``.
 
     The longest n-grams use their counts, shorter ones the number of different
     characters seen before them. Discounts come from the counts of counts of
-    each order. N-grams rarer than ``smallest_share`` of the whole corpus back
-    off to shorter ones, so at most ``1 / smallest_share`` of the longest
-    remain however large the corpus is. ``value`` is a log probability, or for
-    a context the log weight of what it lacks.
+    each order. Every n-gram of the corpus gets an estimate. ``value`` is a log
+    probability, or for a context the log weight of what it lacks.
     """
-    least = (counts.agg(F.sum("n")).first()[0] or 0) * smallest_share
     level = counts.withColumnRenamed("n", "c")
     levels = [(order, level)]
     for k in range(order - 1, 0, -1):
@@ -147,8 +166,6 @@ def kneser_ney(counts: DataFrame, order: int = ORDER, smallest_share: float = 2.
     tables = []
     for k, level in reversed(levels):
         cut = _discount(level)
-        if k == order:
-            level = level.filter(F.col("c") >= least)
         rows = level.withColumns({"cut": cut, "context": F.shiftrightunsigned("gram", 16)})
         contexts = rows.groupBy("context").agg(F.sum("c").alias("total"), F.sum("cut").alias("free"))
         rows = rows.join(contexts, "context")
@@ -177,19 +194,23 @@ def _discount(level: DataFrame) -> Column:
 
 
 def load_model(estimates: DataFrame) -> LanguageModel:
-    """Bring the estimates, whose number is bounded, into sorted arrays."""
-    k, gram, context, value = (column.to_numpy() for column in estimates.toArrow().columns)
-    parts: dict[bool, dict[int, tuple[np.ndarray, np.ndarray]]] = {False: {}, True: {}}
-    for kind in (False, True):
-        for order in np.unique(k[context == kind]):
-            at = np.flatnonzero((k == order) & (context == kind))
-            keys = gram[at].view(np.uint64)
-            rank = np.argsort(keys)
-            parts[kind][int(order)] = (keys[rank], value[at][rank].astype(np.float32))
+    """Store the estimates as sorted files in a new folder that all tasks can read."""
+    spark = estimates.sparkSession
+    folder = f"{checkpoint_root(spark)}/ngrams-{uuid.uuid4().hex}"
+    keys = ["is_context", "k", "gram"]
+    (estimates.withColumn("value", F.col("value").cast("float")).repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .write.partitionBy("is_context", "k").option("maxRecordsPerFile", FILE_ROWS).parquet(folder))
+    stored = spark.read.schema("gram long, value float, is_context boolean, k int").parquet(folder)
+    files = stored.groupBy("is_context", "k", F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("n")).collect()
+    parts: dict[bool, dict[int, list[str]]] = {False: {}, True: {}}
+    for row in files:
+        parts[row.is_context].setdefault(row.k, []).append(row.file)
     if not parts[False]:
         return LanguageModel({}, {}, 0.0)
-    free = parts[True].pop(0)[1][0]
-    return LanguageModel(parts[False], parts[True], float(free) - float(np.log(len(parts[False][1][0]) + 1)))
+    del parts[True][0]
+    characters = sum(row.n for row in files if row.k == 1 and not row.is_context)
+    free = stored.filter("is_context and k = 0").first().value
+    return LanguageModel(parts[False], parts[True], free - float(np.log(characters + 1)))
 
 
 def measure(documents: DataFrame, model: LanguageModel) -> DataFrame:

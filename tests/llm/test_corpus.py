@@ -63,6 +63,25 @@ def test_model_probabilities_add_up(spark):
         assert 0.6 < total <= 1 + 1e-6
 
 
+def test_every_n_gram_of_a_large_corpus_has_an_estimate(spark):
+    common, rare = (sum(ord(c) << 16 * i for i, c in enumerate(reversed(gram))) for gram in ("aaaa", "aaab"))
+    counts = spark.createDataFrame([(common, 1 << 23), (rare, 1)], "gram long, n long")
+    longest = perplexity.kneser_ney(counts).filter("k = 4 and not is_context").collect()
+    assert {r.gram for r in longest} == {common, rare}
+    assert sum(np.exp(r.value) for r in longest) == pytest.approx(1, abs=0.01)
+
+
+def test_model_in_many_files_equals_one_file(spark, monkeypatch):
+    docs = documents(spark, ["abcabcabd abca", "하나 둘 셋 하나 둘", "漢字漢字 abd"])
+    estimates = perplexity.kneser_ney(perplexity.count_grams(docs))
+    grams = perplexity.character_grams(pa.array(["abca 하나 둘 漢字漢 new text"]))[0]
+    whole = perplexity.load_model(estimates)
+    monkeypatch.setattr(perplexity, "FILE_ROWS", 3)
+    parts = perplexity.load_model(estimates)
+    assert len(parts.seen[4]) > len(whole.seen[4])
+    assert parts.log_probabilities(grams) == pytest.approx(whole.log_probabilities(grams))
+
+
 def test_rules_on_odd_rows(odd_documents):
     rows = {r.doc_id: r for r in perplexity.perplexity_rules(odd_documents).collect()}
     assert len(rows) == 10
