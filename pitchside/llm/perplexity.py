@@ -250,7 +250,8 @@ def perplexity_rules(documents: DataFrame, width: float = 0.2, spread: float = 3
     when over a fifth of its words lie in repeated 5-word windows. Otherwise
     its log perplexity per letter must lie within ``width`` of the median of
     its language, plus ``spread`` divided by the root of its letters, since
-    short texts vary more. Null texts count as empty and fail; a null language
+    short texts vary more. A text without any letter has no such value and fails,
+    as one with very few letters does. Null texts count as empty and fail; a null language
     is a language of its own; repeated rows are each judged.
     """
     model = load_model(kneser_ney(keep(count_grams(documents))))
@@ -259,7 +260,7 @@ def perplexity_rules(documents: DataFrame, width: float = 0.2, spread: float = 3
     middle = (measured.filter(~F.col("base_failed")).groupBy("lang")
               .agg(F.percentile_approx("loss", 0.5, 10_000).alias("middle")))
     room = F.lit(width) + spread / F.sqrt(F.greatest(F.col("n_letters"), F.lit(1)))
-    inside = F.coalesce(F.abs(F.col("loss") - F.col("middle")) <= room, F.lit(True))
+    inside = F.coalesce(F.abs(F.col("loss") - F.col("middle")) <= room, F.lit(False))
     return (measured.join(middle, "lang", "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & inside).alias("kept"), F.exp("loss").alias("perplexity"),

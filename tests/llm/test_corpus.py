@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pitchside.llm import (lines, linking, mixing, neardup, packing, perplexity, preferences, quality, sharding,
@@ -89,6 +90,14 @@ def test_rules_on_odd_rows(odd_documents):
     assert not rows[3].base_failed
 
 
+def test_texts_without_letters_are_rejected(spark):
+    numbers = " ".join(str(i * i) for i in range(40))
+    docs = documents(spark, [" ".join(PROSE), numbers, " ".join(PROSE), numbers + " x", "+ - = " * 2 + "1 2 3 4 5 6 7"])
+    rows = {r.doc_id: r for r in perplexity.perplexity_rules(docs.withColumn("lang", F.lit("en"))).collect()}
+    assert not any(r.base_failed for r in rows.values())
+    assert {i for i, r in rows.items() if r.kept} == {0, 2}
+
+
 def test_token_ids_equal_the_tokenizer(odd_documents):
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     reference.encode_special_tokens = True
