@@ -110,29 +110,64 @@ def document_bands(documents: DataFrame) -> DataFrame:
             .mapInArrow(sign, f"doc_id {id_type}, node long, bands array<long>"))
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Assign every document to its class of near duplicates: ``doc_id, class_id, copies``.
+def text_groups(documents: DataFrame) -> DataFrame:
+    """The group of similar texts of every distinct text with a word: ``node, owner, group``.
 
-    Two texts are linked when the weighted Jaccard similarity of their bags of
-    five-word windows is 0.8 or more; classes are the connected components.
-    ``class_id`` is the smallest id in the class, ``copies`` its number of
-    rows. Null texts and texts without a word are each alone. Repeated rows
-    share a class.
+    ``node`` is the text's hash and ``owner`` the smallest id of its rows, null
+    if none has one.
     """
     signed = keep(document_bands(documents))
     nodes = signed.groupBy("node").agg(F.first("bands").alias("bands"), F.min("doc_id").alias("owner"))
     named = keep(nodes)
 
     def texts_of(wanted: DataFrame) -> DataFrame:
-        one_copy = named.join(wanted, "node").select("node", F.col("owner").alias("doc_id"))
+        one_copy = named.join(wanted, "node").select(F.col("node").alias("wanted"), "owner")
+        match = [F.col("node") == F.col("wanted"), F.col("doc_id").eqNullSafe(F.col("owner"))]
         return (documents.select(F.xxhash64("text").alias("node"), "doc_id", "text")
-                .join(one_copy, ["node", "doc_id"]).select("node", "text"))
+                .join(one_copy, match).select("node", "text").dropDuplicates(["node"]))
 
     groups = similar_groups(named.select("node", "bands"), texts_of, word_bags, SIMILARITY)
-    placed = named.join(groups, "node", "left").select("node", "owner", F.coalesce("component", "node").alias("group"))
+    return named.join(groups, "node", "left").select("node", "owner", F.coalesce("component", "node").alias("group"))
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """Assign every document to its class of near duplicates: ``doc_id, class_id, copies``.
+
+    Two texts are linked when the weighted Jaccard similarity of their bags of
+    five-word windows is 0.8 or more; classes are the connected components.
+    ``class_id`` is the smallest id in the class, ``copies`` its number of
+    rows. Null texts and texts without a word are each alone. Repeated rows
+    share a class.
+    """
+    placed = text_groups(documents)
     classes = placed.groupBy("group").agg(F.min("owner").alias("class_id"))
     of_node = keep(placed.join(classes, "group").select("node", "class_id"))
     rows = keep(documents.select("doc_id", F.xxhash64("text").alias("node"))
                 .join(of_node, "node", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
     sizes = rows.groupBy(F.col("class_id").alias("class")).agg(F.count("*").alias("copies"))
     return rows.join(sizes, F.col("class_id").eqNullSafe(F.col("class"))).drop("class")
+
+
+def one_of_each_class(documents: DataFrame) -> DataFrame:
+    """Keep exactly one row of every class of near duplicates.
+
+    It is the row with the smallest ``doc_id``, then the smallest text hash,
+    then the smallest other columns; a row without an id stays only if its
+    class has no id at all. Different texts under one id are told apart. Null
+    texts and texts without a word go only if id and text are repeated.
+    """
+    placed = keep(text_groups(documents))
+    best = F.min(F.struct(F.col("owner").isNull().alias("unnamed"), "owner", "node")).alias("best")
+    stays = placed.groupBy("group").agg(best).select("best.node", F.lit(True).alias("stays"))
+    texts = placed.join(stays, "node", "left").select("node", "owner", F.coalesce("stays", F.lit(False)).alias("stays"))
+    # Texts without a word have no group.
+    chosen = F.col("stays").isNull() | (F.col("stays") & F.col("id").eqNullSafe(F.col("owner")))
+    ids = keep(documents.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("node")).groupBy("id", "node")
+               .agg(F.count("*").alias("times")).join(texts, "node", "left").filter(chosen).select("id", "node", "times"))
+    match = [F.col("doc_id").eqNullSafe(F.col("id")), F.xxhash64("text") == F.col("node")]
+    single = documents.join(ids.filter("times = 1"), match, "left_semi")
+    repeated = ids.filter("times > 1")
+    if repeated.isEmpty():
+        return single
+    one = F.min(F.struct(*documents.columns)).alias("row")
+    return single.union(documents.join(repeated, match).groupBy("id", "node").agg(one).select("row.*"))

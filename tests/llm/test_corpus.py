@@ -19,6 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pitchside.llm import (lines, linking, mixing, neardup, packing, perplexity, preferences, quality, sharding,
                            tokens, topk, warc)
 
@@ -167,6 +168,17 @@ def test_near_duplicates_on_odd_rows(spark, odd_documents):
     assert neardup.near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark):
+    first, second, third, fourth = (" ".join(f"{word}{i}" for word in PROSE) for i in range(4))
+    rows = [(0, first), (5, first), (5, second), (6, third), (6, third), (6, fourth), (None, third + " more"),
+            (None, "own words"), (None, "own words"), (7, None), (7, None), (8, None)]
+    docs = spark.createDataFrame([(i, text, "en", "s") for i, text in rows], DOCS)
+    found = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert found.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in found.collect()) == Counter(
+        [(0, first), (5, second), (6, third), (6, fourth), (None, "own words"), (7, None), (8, None)])
+
+
 def test_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(1)
     grams = draw.integers(1, 2 ** 63, 300).astype(np.uint64)
