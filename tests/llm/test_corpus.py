@@ -228,6 +228,13 @@ def test_one_of_similar_lines_stays(spark, odd_documents):
     assert lines.dedupe_lines(odd_documents).count() == 10
 
 
+def test_copies_with_blank_lines_leave_no_blank_document(spark):
+    text = "first paragraph\n\nsecond paragraph\n \t\nthird paragraph"
+    docs = documents(spark, [text, text, text + "\nown line", "\n\n"])
+    rows = {r.doc_id: r.text for r in corpus_pipeline.distinct_lines(spark, docs, "").collect()}
+    assert rows == {0: text, 2: "\n \t\nown line", 3: "\n\n"}
+
+
 def test_top_matches_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(120, 6)).round(2)
