@@ -15,8 +15,11 @@ from pitchside.llm.packing import pack_documents
 from pitchside.llm.perplexity import perplexity_rules
 from pitchside.llm.quality import quality_scores
 from pitchside.llm.sharding import shard_documents
+from pitchside.llm.simhash import fingerprint_groups
+from pitchside.llm.spelling import spelling_variants
 from pitchside.llm.topk import top_matches
 from pitchside.llm.warc import archive_pages
+from pitchside.llm.whitening import whitened_components
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +70,18 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that keep one line of every group of similar lines in the corpus."""
     return dedupe_lines(_table(spark, data_dir, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash of every document and the smallest id among documents that close fingerprints lead to."""
+    return fingerprint_groups(_table(spark, data_dir, "documents"))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four largest principal components, scaled to unit variance."""
+    return whitened_components(_table(spark, data_dir, "embeddings"))
+
+
+def word_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every longer word of the documents with the frequent word it is likely a misspelling of."""
+    return spelling_variants(_table(spark, data_dir, "documents"))

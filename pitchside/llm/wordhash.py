@@ -8,8 +8,10 @@ about 2**-64.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
@@ -102,3 +104,13 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, in
         stop = min(max(stop, start + 1), len(column))
         yield start, stop
         start = stop
+
+
+def pieces(text: AnyStr, gap: re.Pattern[AnyStr], size: int = 1 << 20) -> Iterator[AnyStr]:
+    """A text of any length in parts of about ``size``, each but the last ending in a match of ``gap``."""
+    start = 0
+    while start < len(text):
+        found = gap.search(text, start + size)
+        stop = found.end() if found else len(text)
+        yield text[start:stop]
+        start = stop
