@@ -113,16 +113,26 @@ def _matrices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[p
 
 
 def add_up(vectors: DataFrame, width: int, part: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum of ``part`` over all blocks of vectors, added up in Spark place by place."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for _, rows in _matrices(batches, width):
-            total = part(rows).ravel() if total is None else total + part(rows).ravel()
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"])
-
-    sums = vectors.mapInArrow(run, f"place long, value {kind}").groupBy("place").agg(F.sum("value").alias("value"))
-    return sums.toPandas().sort_values("place")["value"].to_numpy()
+    """The sum of ``part`` over all blocks of vectors.
+
+    Each task adds up its own blocks to one row; 32 tasks, then one, add up these.
+    """
+    def total(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        sums = None
+        for block in blocks:
+            sums = block if sums is None else sums + block
+        if sums is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([sums.ravel()])], ["sums"])
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from total(part(rows) for _, rows in _matrices(batches, width))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from total(row.values.to_numpy() for batch in batches for row in batch.column(0))
+
+    row = f"sums array<{kind}>"
+    sums = vectors.mapInArrow(first, row).repartition(32).mapInArrow(merge, row).repartition(1).mapInArrow(merge, row)
+    return np.array(sums.first()[0])
 
 
 def centred(rows: np.ndarray, total: int, sums: np.ndarray) -> np.ndarray:
