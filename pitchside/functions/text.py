@@ -43,6 +43,23 @@ def normalise_names(df: DataFrame, column: str) -> DataFrame:
     return plain.unionByName(other)
 
 
+@F.pandas_udf(T.StringType())
+def _nfc(names: pd.Series) -> pd.Series:
+    return names.map(lambda s: unicodedata.normalize("NFC", s), na_action="ignore")
+
+
+def compose_names(df: DataFrame, column: str, into: str) -> DataFrame:
+    """Add ``column`` in Unicode NFC as ``into``; only non-ASCII rows go to Python."""
+    name = F.col(column)
+    return (df.where(is_ascii(name)).withColumn(into, name)
+            .unionByName(df.where(~is_ascii(name)).withColumn(into, _nfc(name))))
+
+
+def collapse_spaces(name: Column) -> Column:
+    """Trimmed, and every inner run of Unicode white space as one space."""
+    return F.trim(F.regexp_replace(name, r"\p{IsWhite_Space}+", " "))
+
+
 def team_code(code: Column) -> Column:
     """Trimmed, upper-cased team code."""
     return F.upper(F.trim(code))

@@ -7,14 +7,26 @@ from pyspark.sql import functions as F
 
 from pitchside.functions import probability as P
 from pitchside.operators.cells import with_cell_arrays
-from pitchside.operators.matchups import CELL_KEY, attach_clusters
+from pitchside.operators.matchups import CELL_KEY
+from pitchside.session import checkpoint_root
 
 HALF = 0.5
 
 
-def labelled_balls(balls: DataFrame, labels: DataFrame) -> DataFrame:
-    """Balls with a known bowler whose batter and bowler both have a current label."""
-    return attach_clusters(balls.where(F.col("bowler").isNotNull()), labels)
+def labelled_balls(balls: DataFrame, labels: DataFrame, parts: int = 16) -> DataFrame:
+    """Balls with a known bowler whose batter and bowler both have a current label.
+
+    A few players take part in a large share of all balls. Labels are repeated
+    ``parts`` times and balls dealt over the copies by their number in the
+    innings, so no task of the join holds one player's whole career.
+    """
+    copies = labels.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    known = balls.where(F.col("bowler").isNotNull()).withColumn("part", F.pmod("seq", F.lit(parts)))
+    for role, player, cluster in (("batting", "batter", "bat_cluster"), ("bowling", "bowler", "bowl_cluster")):
+        own = copies.where(F.col("role") == role).select(F.col("player").alias(player), "part",
+                                                         F.col("cluster_number").alias(cluster))
+        known = known.join(own, [player, "part"])
+    return known.drop("part")
 
 
 def sample_outcomes(balls: DataFrame, labels: DataFrame, cells: DataFrame, seed: int = 42) -> DataFrame:
@@ -42,8 +54,10 @@ def survival_curve(balls: DataFrame, labels: DataFrame, cells: DataFrame) -> Dat
     products within each (batter, match), then a running product of whole
     match products per batter (one row per match, far fewer rows), joined
     back. No task holds more than one batter-match of balls, plus one row per
-    match for the second level.
+    match for the second level. Both levels need the first products, so these
+    are saved once and the balls are read once.
     """
+    checkpoint_root(balls.sparkSession)
     s = P.survival(F.col("dismissals"), F.col("balls"))
     per_ball = (labelled_balls(balls, labels)
                 .join(F.broadcast(cells.select(*CELL_KEY, s.alias("s"))), CELL_KEY)
@@ -55,9 +69,7 @@ def survival_curve(balls: DataFrame, labels: DataFrame, cells: DataFrame) -> Dat
                  in_match.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
              .withColumn("local_prev", F.coalesce(F.product("s").over(
                  in_match.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0)))
-             .withColumn("total", F.product("s").over(whole_match)))
-    # One row per batter and match; both halves come from the same windowed
-    # input, so its shuffle is computed once and reused.
+             .withColumn("total", F.product("s").over(whole_match)).drop("s").checkpoint())
     match_totals = local.groupBy("batter", "match_id").agg(F.first("total").alias("total"))
     earlier_matches = Window.partitionBy("batter").orderBy("match_id").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -7,6 +7,8 @@ no window or shuffle is needed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +39,11 @@ def cell_survival(cells: DataFrame) -> DataFrame:
     return cells.select(*CELL_KEY, P.survival(F.col("dismissals"), F.col("balls")).alias("survival"))
 
 
-def cell_summary(cells: DataFrame, never: Column | None = None) -> DataFrame:
-    """Expected runs per ball, survival and the expected out ball of every cell."""
+def cell_summary(cells: DataFrame, never: Column | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Expected runs per ball, survival and the expected out ball of every cell, for each value of ``by``."""
     s = P.survival(F.col("dismissals"), F.col("balls"))
     return cells.select(
-        *CELL_KEY,
+        *by, *CELL_KEY,
         P.expected_runs(P.outcome_probabilities()).alias("expected_runs"),
         s.alias("survival"),
     ).withColumn("out_ball", P.out_ball(F.col("survival"), never))

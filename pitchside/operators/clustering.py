@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pitchside.operators.features import FEATURES
 
 Centres = list[tuple[float, float, float]]
+TOLERANCE = 1e-9
 
 
 def squared_distance(centre, cols=FEATURES) -> Column:
@@ -47,35 +48,38 @@ def _farthest_point(labelled: DataFrame, centres: Centres) -> tuple[float, ...]
 
 
 def lloyd_refine(features: DataFrame, centres: Centres, k: int) -> Centres:
-    """Lloyd steps until no row changes its label; re-seed empty clusters.
+    """Lloyd steps until no row is nearer to another cluster's mean than to its own.
 
     Each step is two aggregates over the (persisted) features. When fewer than
     k labels are in use, the row farthest from its centre starts a new
-    cluster, so k labels are used whenever there are k distinct rows. The cost
-    falls with every step that changes a label; if rounding ever keeps it from
-    falling, the result would not be stable and an error says so.
+    cluster, so k labels are used whenever there are k distinct rows.
+
+    A row counts as nearer only if its squared distance falls by more than the
+    relative ``TOLERANCE``. Sums depend on the order of the rows, so the means
+    of the same clusters differ in their last digits from pass to pass; rows
+    halfway between two means could change sides forever. A few more steps let
+    true ties settle.
     """
     target = features.select(*FEATURES).distinct().limit(k).count()
-    centres = list(centres)[:k]
-    cost = float("inf")
+    centres, ties = list(centres)[:k], 0
     while True:
         labelled = features.withColumn("label", nearest_centre(centres))
         means = _means(labelled)
         new = [means[i][0] for i in sorted(means)]
         if len(new) < target:
-            centres, cost = new + [_farthest_point(labelled, centres)], float("inf")
+            centres = new + [_farthest_point(labelled, centres)]
             continue
         if len(new) < len(centres):
             centres = new
             continue
-        moved, new_cost = features.agg(
-            F.count_if(nearest_centre(centres) != nearest_centre(new)),
-            F.sum(F.least(*[squared_distance(c) for c in new]) if len(new) > 1 else F.lit(0.0))).first()
-        if not moved:
+        own = F.element_at(F.array(*[squared_distance(c) for c in new]), F.col("label") + 1)
+        least = F.array_min(F.array(*[squared_distance(c) for c in new]))
+        nearer, changed = labelled.agg(F.count_if(own > least * (1 + TOLERANCE)),
+                                       F.count_if(F.col("label") != nearest_centre(new))).first()
+        ties += not nearer
+        if not changed or ties > 3:
             return new
-        if new_cost >= cost:
-            raise ArithmeticError("k-means cannot settle: labels still change but the cost no longer falls")
-        centres, cost = new, new_cost
+        centres = new
 
 
 def fit_kmeans(features: DataFrame, k: int = 8, seed: int = 1, max_iter: int = 100) -> Centres:
@@ -146,3 +150,29 @@ def cluster_profiles(labelled: DataFrame) -> DataFrame:
     sq = sum((F.col(c) - F.col("m_" + c)) ** 2 for c in FEATURES)
     cost = labelled.join(F.broadcast(m), key).groupBy(*key).agg(F.sum(sq).alias("cost"))
     return means.join(cost, key).select(*key, "size", *FEATURES, "cost")
+
+
+def label_centres(labelled: DataFrame) -> DataFrame:
+    """The mean features of each cluster's members, one row per role: ``role, centres``.
+
+    ``centres`` is an array of ``cluster_number, f1, f2, f3``, as long as the
+    number of clusters in use.
+    """
+    means = labelled.groupBy("role", "cluster_number").agg(*[F.avg(c).alias(c) for c in FEATURES])
+    return means.groupBy("role").agg(F.array_sort(F.collect_list(F.struct("cluster_number", *FEATURES))).alias("centres"))
+
+
+def nearest_label(features: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each player's nearest saved centre: ``player, role, cluster_number, distance`` (to six decimals).
+
+    The lowest number wins a tie. Both are null if the role has no centre. A
+    role has one row of centres, so each player meets one row.
+    """
+    def candidate(centre: Column) -> Column:
+        apart = sum((F.col(c) - centre[c]) ** 2 for c in FEATURES)
+        return F.struct(apart.alias("apart"), centre["cluster_number"].alias("label"))
+
+    best = F.array_min(F.transform("centres", candidate))
+    return (features.join(F.broadcast(centres), "role", "left").withColumn("best", best)
+            .select("player", "role", F.col("best.label").alias("cluster_number"),
+                    F.round(F.sqrt("best.apart"), 6).alias("distance")))

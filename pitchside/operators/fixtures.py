@@ -9,20 +9,24 @@ from pitchside.functions.text import team_code
 from pitchside.sources.lineups import OVERS
 
 
+def latest_fixtures(fixtures: DataFrame) -> DataFrame:
+    """Per match the row with the latest ``starts_at``, whatever its toss; team codes trimmed and upper-cased."""
+    return (fixtures.groupBy("match_id")
+            .agg(F.max(F.struct("starts_at", "team1", "team2", "toss", "season")).alias("f"))
+            .select("match_id", "f.season", team_code(F.col("f.team1")).alias("team1"),
+                    team_code(F.col("f.team2")).alias("team2"), F.col("f.toss").alias("toss")))
+
+
 def current_fixtures(fixtures: DataFrame) -> DataFrame:
-    """Per match the row with the latest ``starts_at``, kept only with toss 1 or 2.
+    """The latest row of each match, kept only with toss 1 or 2.
 
-    Team codes are trimmed and upper-cased. ``first``/``second`` name the
-    team batting in innings 1 and 2: the toss winner bats first.
+    ``first``/``second`` name the team batting in innings 1 and 2: the toss
+    winner bats first.
     """
-    latest = (fixtures.groupBy("match_id")
-              .agg(F.max(F.struct("starts_at", "team1", "team2", "toss")).alias("f"))
-              .select("match_id", team_code(F.col("f.team1")).alias("team1"),
-                      team_code(F.col("f.team2")).alias("team2"), F.col("f.toss").alias("toss")))
-    valid = latest.where(F.col("toss").isin(1, 2))
+    valid = latest_fixtures(fixtures).where(F.col("toss").isin(1, 2))
     first = F.when(F.col("toss") == 1, F.col("team1")).otherwise(F.col("team2"))
     second = F.when(F.col("toss") == 1, F.col("team2")).otherwise(F.col("team1"))
-    return valid.select("match_id", "team1", "team2", "toss",
+    return valid.select("match_id", "season", "team1", "team2", "toss",
                         first.alias("first"), second.alias("second"))
 
 

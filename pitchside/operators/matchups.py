@@ -8,7 +8,9 @@ so it is the only side these jobs broadcast explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.operators.labels import role_labels
@@ -91,6 +93,21 @@ def pooled_cells(spark: SparkSession, history: DataFrame, labels: DataFrame,
     return dense_matchup_grid(spark, matchup_matrix(encounters), k)
 
 
+def cells_before_seasons(pairs: DataFrame, labels: DataFrame, seasons: DataFrame, k: int = 8) -> DataFrame:
+    """For every season the k x k cells of all encounters in seasons before it: ``season``, cell, counters.
+
+    ``pairs`` has counters per season, batter and bowler. They are pooled once
+    per season; running totals over the seasons, k x k rows each, give the rest.
+    """
+    own = sum_counters(attach_clusters(pairs, labels), ["season", *CELL_KEY])
+    side = F.sequence(F.lit(0), F.lit(k - 1))
+    grid = (seasons.select("season").distinct().select("season", F.explode(side).alias("bat_cluster"))
+            .select("season", "bat_cluster", F.explode(side).alias("bowl_cluster")))
+    earlier = Window.partitionBy(*CELL_KEY).orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
+    return (grid.join(own, ["season", *CELL_KEY], "left")
+            .select("season", *CELL_KEY, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in COUNTERS]))
+
+
 def left_out_encounters(history: DataFrame, labels: DataFrame, min_slots: int = 11) -> DataFrame:
     """Encounters the matrix does not count, with the reason."""
     enc = flatten_pair_counts(history)
@@ -115,8 +132,9 @@ def unmatched_players(history: DataFrame, labels: DataFrame) -> DataFrame:
     return named.join(labels.select("player", "role"), ["player", "role"], "left_anti")
 
 
-def pair_counts(balls: DataFrame, batter: str = "batter", bowler: str = "bowler") -> DataFrame:
-    """Eleven counters per ``(batter, bowler)`` from one row per ball.
+def pair_counts(balls: DataFrame, batter: str = "batter", bowler: str = "bowler",
+                by: Sequence[str] = ()) -> DataFrame:
+    """Eleven counters per ``(batter, bowler)``, and per ``by``, from one row per ball.
 
     r0 counts dot balls without a dismissal; r1..r7 balls with that many runs.
     The hot-bowler case is absorbed by the partial aggregate before the shuffle.
@@ -125,7 +143,7 @@ def pair_counts(balls: DataFrame, batter: str = "batter", bowler: str = "bowler"
     slots = [F.count_if((runs == 0) & (wicket == 0)).alias("r0")]
     slots += [F.count_if(runs == i).alias(f"r{i}") for i in range(1, 8)]
     return (balls.where(F.col(bowler).isNotNull())
-            .groupBy(batter, bowler)
+            .groupBy(*by, batter, bowler)
             .agg(*slots, F.sum(wicket).cast("bigint").alias("dismissals"),
                  F.sum(runs).cast("bigint").alias("runs"),
                  F.count(F.lit(1)).alias("balls")))

@@ -2,17 +2,20 @@
 
 Each job reads with a declared schema, splits rows into clean and
 quarantined (with a reason), writes both and returns the clean table read
-back. Outputs replace earlier ones, so a rerun on the same input gives the
-same tables.
+back. A rerun on the same input gives the same tables.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside import sinks
 from pitchside.functions.text import normalise_names, team_code
-from pitchside.operators.deliveries import chase_cutoff, latest_balls, match_summary
+from pitchside.operators.deliveries import latest_balls
 from pitchside.operators.features import TOLERANCE, rate_checks
 from pitchside.session import run_folder
 from pitchside.sources.tables import read_table
@@ -26,38 +29,28 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return reason
 
 
-def _write_split(spark: SparkSession, checked: DataFrame, name: str, columns: list[str],
-                 out_dir: str | None, distinct: bool, table: str | None = None,
-                 buckets: int | None = None, bucket_by: str | None = None,
-                 sort_by: list[str] | None = None) -> DataFrame:
-    """Write quarantined rows (with reason) and clean rows; return the clean table.
+def _write_split(spark: SparkSession, checked: DataFrame, folder: str, distinct: bool = False,
+                 table: str | None = None, buckets: int = 64, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Write clean rows and quarantined rows (with reason); return the clean ones.
 
-    With ``table``, the clean rows are saved as that catalog table; with
-    ``buckets`` as well, bucketed by ``bucket_by`` and sorted by ``sort_by``
-    within each bucket, so later jobs grouping or windowing by that key read
-    it without a shuffle.
+    The checked rows are written once, with their reason, and split from
+    there, so the input is read and shuffled once and nothing is cached. With
+    ``table``, the clean rows are saved as that catalog table, bucketed by the
+    first column of ``sort_by`` and sorted within each bucket: later jobs that
+    group or window by that key read it without a shuffle. Every run writes to
+    a new folder, so earlier results stay readable.
     """
-    out_dir = out_dir or run_folder(spark, f"ingest/{name}")
-    checked = checked.persist()
-    checked.where(F.col("reason").isNotNull()).select(*columns, "reason") \
-        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    clean = checked.where(F.col("reason").isNull()).select(*columns)
+    checked = sinks.snapshot(spark, checked, f"{folder}/checked")
+    sinks.save_version(spark, checked.where(F.col("reason").isNotNull()), f"{folder}/quarantine")
+    clean = checked.where(F.col("reason").isNull()).drop("reason")
     if distinct:
         clean = clean.distinct()
-    if table:
-        if buckets:
-            # Hash-partition into as many tasks as buckets, so each task writes
-            # one bucket's file instead of one file per bucket per task.
-            clean = clean.repartition(buckets, bucket_by)
-        writer = clean.write.mode("overwrite").format("parquet").option("path", f"{out_dir}/clean")
-        if buckets:
-            writer = writer.bucketBy(buckets, bucket_by).sortBy(*(sort_by or [bucket_by]))
-        writer.saveAsTable(table)
-        checked.unpersist()
-        return spark.table(table)
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
-    checked.unpersist()
-    return spark.read.schema(clean.schema).parquet(f"{out_dir}/clean")
+    if not table:
+        return sinks.snapshot(spark, clean, f"{folder}/clean")
+    # As many tasks as buckets, so each task writes one bucket's file.
+    (clean.repartition(buckets, sort_by[0]).write.mode("overwrite").format("parquet")
+     .option("path", f"{folder}/clean/{uuid.uuid4().hex}").bucketBy(buckets, sort_by[0]).sortBy(*sort_by).saveAsTable(table))
+    return spark.table(table)
 
 
 def deliveries_checks() -> list[tuple[Column, str]]:
@@ -84,12 +77,10 @@ def ingest_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None =
     megabytes.
     """
     raw = read_table(spark, data_dir, "deliveries")
-    columns = raw.columns
-    kept = latest_balls(raw).select(*columns)
+    kept = latest_balls(raw).select(*raw.columns)
     checked = kept.withColumn("reason", _first_failure(deliveries_checks()))
-    return _write_split(spark, checked, "deliveries", columns, out_dir, distinct=False,
-                        table=table, buckets=buckets, bucket_by="match_id",
-                        sort_by=["match_id", "innings", "seq"])
+    return _write_split(spark, checked, out_dir or run_folder(spark, "ingest/deliveries", data_dir),
+                        table=table, buckets=buckets, sort_by=["match_id", "innings", "seq"])
 
 
 def _career_checks(role: str) -> list[tuple[Column, str]]:
@@ -106,10 +97,9 @@ def _ingest_careers(spark: SparkSession, data_dir: str, role: str,
                     out_dir: str | None) -> DataFrame:
     table = f"{role}_careers"
     raw = read_table(spark, data_dir, table)
-    columns = raw.columns
     normalised = normalise_names(raw, "player").withColumn("team", team_code(F.col("team")))
     checked = normalised.withColumn("reason", _first_failure(_career_checks(role)))
-    return _write_split(spark, checked, table, columns, out_dir, distinct=True)
+    return _write_split(spark, checked, out_dir or run_folder(spark, f"ingest/{table}", data_dir), distinct=True)
 
 
 def ingest_batting_careers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -122,8 +112,6 @@ def ingest_bowling_careers(spark: SparkSession, data_dir: str, out_dir: str | No
     return _ingest_careers(spark, data_dir, "bowling", out_dir)
 
 
-def quarantine(spark: SparkSession, name: str, out_dir: str | None = None) -> DataFrame:
-    """Rows a previous ingest run of ``name`` quarantined, with the reason."""
-    out_dir = out_dir or run_folder(spark, f"ingest/{name}")
-    return spark.read.parquet(f"{out_dir}/quarantine")
-
+def quarantine(spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None) -> DataFrame | None:
+    """Rows that the last ingest run of table ``name`` quarantined, with the reason; None before its first run."""
+    return sinks.saved_version(spark, f"{out_dir or run_folder(spark, f'ingest/{name}', data_dir)}/quarantine")

@@ -112,9 +112,9 @@ def lookup_player_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return batters.join(labels, "player")
 
 
-def matrix_snapshot_path(spark: SparkSession) -> str:
-    """Where ``build_matchup_matrix`` saves the long-form matrix for this run."""
-    return run_folder(spark, "snapshots/matchup_matrix")
+def published_cells(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The cells that ``build_matchup_matrix`` last saved for this input folder; None before its first run."""
+    return sinks.saved_version(spark, run_folder(spark, "snapshots/matchup_matrix", data_dir))
 
 
 def build_matchup_matrix(spark: SparkSession, data_dir: str,
@@ -128,11 +128,11 @@ def build_matchup_matrix(spark: SparkSession, data_dir: str,
     """
     history = read_table(spark, data_dir, "pair_history")
     labels = _labels(spark, data_dir, K)
-    cells = sinks.snapshot(spark, M.pooled_cells(spark, history, labels, K), "matchup_matrix",
-                           matrix_snapshot_path(spark))
-    M.left_out_encounters(history, labels).write.mode("overwrite").parquet(
-        run_folder(spark, "matchup_matrix_left_out"))
-    sinks.replace_table_rows(spark, pack_matrix(cells), table, "row_key STRING, value STRING")
+    cells = sinks.snapshot(spark, M.pooled_cells(spark, history, labels, K),
+                           run_folder(spark, "snapshots/matchup_matrix", data_dir))
+    sinks.save_version(spark, M.left_out_encounters(history, labels),
+                       run_folder(spark, "snapshots/matchup_matrix_left_out", data_dir))
+    sinks.write_table(spark, pack_matrix(cells), table, run_folder(spark, f"tables/{table}", data_dir))
     return cells
 
 

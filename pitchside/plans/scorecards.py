@@ -5,7 +5,7 @@ Every job reads the raw feed and first keeps the latest version of each ball.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.operators import ball_outcomes as B
@@ -13,6 +13,7 @@ from pitchside.operators import deliveries as D
 from pitchside.operators import fixtures as X
 from pitchside.operators import labels as L
 from pitchside.operators import matchups as M
+from pitchside.session import run_folder
 from pitchside.sinks import write_table
 from pitchside.sources import lineups as S
 from pitchside.sources.tables import read_table
@@ -149,7 +150,8 @@ def scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_scorecards(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write the scorecards table (replacing earlier output) and read it back."""
-    return write_table(spark, scorecards(spark, data_dir), table or "match_scorecards")
+    table = table or "match_scorecards"
+    return write_table(spark, scorecards(spark, data_dir), table, run_folder(spark, f"tables/{table}", data_dir))
 
 
 def sample_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,3 +227,29 @@ def bowler_over_economy(spark: SparkSession, data_dir: str) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("balls"), F.sum("runs").cast("bigint").alias("runs"),
                      F.sum("wicket").cast("bigint").alias("wickets")))
     return per_over.withColumn("economy", 6 * F.col("runs") / F.col("balls"))
+
+
+def team_season_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's matches, wins, losses, ties and runs per season.
+
+    Every played match with a valid fixture adds one entry per side, to the
+    team batting in that innings, also if the second innings was not played.
+    """
+    results = D.match_result(D.chase_cutoff(_match_balls(spark, data_dir, ["runs", "wicket"])))
+    played = results.join(_fixtures(spark, data_dir), "match_id")
+
+    def entry(innings: int, team: str) -> Column:
+        other = 3 - innings
+        return F.struct(F.col(team).alias("team"), F.lit(innings).alias("side"),
+                        F.col(f"runs{innings}").alias("runs_for"), F.col(f"runs{other}").alias("runs_against"))
+
+    entries = played.select("season", "winner_innings", "margin_type",
+                            F.inline(F.array(entry(1, "first"), entry(2, "second"))))
+    won = F.col("winner_innings") == F.col("side")
+    records = entries.groupBy("season", "team").agg(
+        F.count(F.lit(1)).alias("played"), F.count_if(won).alias("won"), F.count_if(~won).alias("lost"),
+        F.count_if(F.col("margin_type") == "tie").alias("tied"), F.count_if(F.col("margin_type").isNull()).alias("no_result"),
+        F.sum("runs_for").alias("runs_for"), F.sum("runs_against").alias("runs_against"))
+    teams = read_table(spark, data_dir, "teams").select(F.col("team_code").alias("team"), "team_name")
+    return records.join(teams, "team", "left").select(
+        "season", "team", "team_name", "played", "won", "lost", "tied", "no_result", "runs_for", "runs_against")

@@ -65,18 +65,16 @@ def segment(spark: SparkSession, data_dir: str, role: str, database: str = "play
     the fitted centres are saved for later runs.
     """
     labels, centres = _segment(spark, data_dir, role, k)
-    labels = sinks.snapshot(spark, labels, f"segments/{role}")
-    sinks.write_label_csv(labels, run_folder(spark, f"segments/{role}_csv"))
+    labels = sinks.snapshot(spark, labels, run_folder(spark, f"segments/{role}", data_dir))
+    sinks.write_label_csv(labels, run_folder(spark, f"segments/{role}_csv", data_dir))
     centre_rows = [(role, i, *map(float, c)) for i, c in enumerate(centres)]
-    sinks.snapshot(spark, spark.createDataFrame(
+    sinks.save_version(spark, spark.createDataFrame(
         centre_rows, "role string, cluster_number int, f1 double, f2 double, f3 double"),
-        f"segments/{role}_centres")
+        run_folder(spark, f"segments/{role}_centres", data_dir))
     table = "batters" if role == "batting" else "bowlers"
-    name = f"{database}.{table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
               f"LOCATION '{run_folder(spark, 'databases/' + database)}'")
-    sinks.replace_table_rows(spark, labels, name, "player STRING, cluster_number INT",
-                             run_folder(spark, f"databases/{database}/{table}"), fmt="csv")
+    sinks.write_label_table(spark, labels, f"{database}.{table}", run_folder(spark, f"databases/{database}/{table}", data_dir))
     return labels
 
 
@@ -146,3 +144,36 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = _features(spark, data_dir, "batting").unionByName(_features(spark, data_dir, "bowling"))
     return C.cluster_profiles(feats.join(labels, ["player", "role"]))
 
+
+
+def save_label_centres(spark: SparkSession, data_dir: str) -> None:
+    """Save the mean features of every current cluster, so that a later run can label new players."""
+    labels = L.current_labels(read_table(spark, data_dir, "assignment_log"), K)
+    feats = _features(spark, data_dir, "batting").unionByName(_features(spark, data_dir, "bowling"))
+    sinks.save_version(spark, C.label_centres(feats.join(labels, ["player", "role"])),
+                       run_folder(spark, "segments/label_centres", data_dir))
+
+
+def label_from_centres(spark: SparkSession, data_dir: str, table: str = "extended_assignments") -> DataFrame:
+    """Label the players without a current label from the saved centres, without fitting or averaging anything.
+
+    The centres may come from another process (``save_label_centres``). The new
+    labels are added to the current ones in ``table``; no label changes.
+    Returns the new players with the distance to their centre.
+    """
+    centres = sinks.saved_version(spark, run_folder(spark, "segments/label_centres", data_dir))
+    if centres is None:
+        raise FileNotFoundError(f"no centres are saved for {data_dir}: run save_label_centres first")
+    labels = L.current_labels(read_table(spark, data_dir, "assignment_log"), K)
+    feats = _features(spark, data_dir, "batting").unionByName(_features(spark, data_dir, "bowling"))
+    new = sinks.snapshot(spark, C.nearest_label(feats.join(labels, ["player", "role"], "left_anti"), centres),
+                         run_folder(spark, "segments/new_players", data_dir))
+    sinks.write_table(spark, labels.unionByName(new.drop("distance").where(F.col("cluster_number").isNotNull())), table,
+                      run_folder(spark, f"tables/{table}", data_dir))
+    return new
+
+
+def label_new_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put players who have no cluster yet into the existing clusters, without fitting them again."""
+    save_label_centres(spark, data_dir)
+    return label_from_centres(spark, data_dir)

@@ -42,16 +42,16 @@ def scan_assignment_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_assignments_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write current batting labels as a headerless CSV folder and read it back."""
-    path = path or run_folder(spark, "assignments/batting_csv")
+    path = path or run_folder(spark, "assignments/batting_csv", data_dir)
     batting = (_current(spark, data_dir).where(F.col("role") == "batting")
                .select("player", "cluster_number"))
     sinks.write_label_csv(batting, path)
     return sinks.read_label_csv(spark, path)
 
 
-def snapshot_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save current labels of both roles as a snapshot and reload it."""
-    return sinks.snapshot(spark, _current(spark, data_dir), "current_labels", path)
+    return sinks.snapshot(spark, _current(spark, data_dir), run_folder(spark, "snapshots/current_labels", data_dir))
 
 
 def load_label_tables(spark: SparkSession, labels: DataFrame, database: str,
@@ -64,11 +64,12 @@ def load_label_tables(spark: SparkSession, labels: DataFrame, database: str,
     location = location or run_folder(spark, f"databases/{database}-{uuid.uuid4().hex}")
     spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
     spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+    exact = ", ".join(f"{option} '{value}'" for option, value in sinks.EXACT_TEXT.items())
     out = []
     for role, table in (("batting", "batters"), ("bowling", "bowlers")):
         name = f"{database}.{table}"
         spark.sql(f"CREATE TABLE {name} (player STRING, cluster_number INT) "
-                  f"USING csv OPTIONS (delimiter ',', header 'false', {sinks.EXACT_TEXT})")
+                  f"USING csv OPTIONS (delimiter ',', header 'false', {exact})")
         (labels.where(F.col("role") == role).select("player", "cluster_number")
          .write.insertInto(name, overwrite=True))
         out.append(spark.table(name).select("player", F.lit(role).alias("role"), "cluster_number"))
@@ -85,8 +86,7 @@ def upsert_assignments(spark: SparkSession, data_dir: str,
                        table: str = "current_assignments") -> DataFrame:
     """Merge the newest labelling run into earlier labels; readers switch to the new version."""
     merged = L.merge_label_runs(read_table(spark, data_dir, "assignment_log"))
-    _, path = sinks.new_version(spark, merged, table)
-    return sinks.point_table_at(spark, table, path)
+    return sinks.write_table(spark, merged, table, run_folder(spark, f"tables/{table}", data_dir))
 
 
 def pack_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +96,9 @@ def pack_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_matrix(cells)
 
 
-def publish_matrix(spark: SparkSession, data_dir: str, table: str = "matchup_matrix_rows",
-                   location: str | None = None) -> DataFrame:
+def publish_matrix(spark: SparkSession, data_dir: str, table: str = "matchup_matrix_rows") -> DataFrame:
     """Publish the packed matrix rows to ``table``, replacing only that table's rows."""
-    return sinks.replace_table_rows(spark, pack_matrix_rows(spark, data_dir), table,
-                                    "row_key STRING, value STRING", location)
+    return sinks.write_table(spark, pack_matrix_rows(spark, data_dir), table, run_folder(spark, f"tables/{table}", data_dir))
 
 
 def unpack_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:

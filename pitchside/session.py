@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+from zlib import crc32
 
 from pyspark.sql import SparkSession
 
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "pitchside", extra: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs: adaptive execution, UTC, no web UI.
@@ -59,12 +61,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
+def run_folder(spark: SparkSession, name: str, data_dir: str = "") -> str:
     """The folder of one named output, the same for every session with this ``spark.checkpoint.dir``.
 
-    A later run finds what an earlier one saved, and a rerun replaces it. Set
-    ``pitchside.workspace`` to keep the outputs of different data sets apart.
+    Outputs that are made from an input folder lie apart for each ``data_dir``.
+    Set ``pitchside.workspace`` to keep other runs apart as well.
     """
     shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     workspace = spark.conf.get("pitchside.workspace", "default")
-    return f"{shared.rstrip('/')}/pitchside/{workspace}/{name}"
+    source = data_dir.rstrip("/")
+    apart = f"/{os.path.basename(source)}-{crc32(source.encode()):08x}" if source else ""
+    return f"{shared.rstrip('/')}/pitchside/{workspace}{apart}/{name}"

@@ -1,46 +1,63 @@
 """Writing results: catalog tables, CSV label folders and snapshots.
 
-Every location defaults to a folder of this run under the shared checkpoint
-folder (see ``pitchside.session``); callers may name their own. Tables are
-created with an explicit location, so dropping a table entry never deletes
-data, and replacing a table's rows touches no other table.
+Tables and snapshots are versioned. Each run writes to a new folder and then
+switches readers to it, so a later run never breaks what an earlier one
+returned, and no reader sees half a result.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitchside.session import run_folder
 
-
 # CSV tables strip outer white space from values unless told not to.
-EXACT_TEXT = "ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false'"
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_table(spark: SparkSession, df: DataFrame, name: str, location: str | None = None,
-                fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` as table ``name`` at ``location``, replacing earlier rows; read it back."""
-    location = location or run_folder(spark, f"tables/{name}")
-    df.write.mode("overwrite").format(fmt).option("path", location).saveAsTable(name)
-    return spark.table(name)
+def save_version(spark: SparkSession, df: DataFrame, folder: str, fmt: str = "parquet", **options: str) -> str:
+    """Write ``df`` to a new subfolder of ``folder`` and record it as the current version; returns its path.
+
+    Nothing is overwritten, so results of earlier runs stay readable. The
+    record is one small file, added only when the version is complete.
+    """
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.format(fmt).options(**options).save(path)
+    record = spark.createDataFrame([(path,)], "path string").select("path", F.current_timestamp().alias("saved_at"))
+    record.coalesce(1).write.mode("append").parquet(f"{folder}/versions")
+    return path
+
+
+def saved_version(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The current version under ``folder``, also one saved by another process; None if there is none."""
+    try:
+        versions = spark.read.schema("path string, saved_at timestamp").parquet(f"{folder}/versions")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return spark.read.parquet(versions.agg(F.max_by("path", "saved_at")).first()[0])
 
 
-def replace_table_rows(spark: SparkSession, df: DataFrame, name: str, ddl: str,
-                       location: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Create table ``name`` if missing, then replace all of its rows with ``df``.
+def write_table(spark: SparkSession, df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Make ``df`` the content of table ``name``; readers switch to it at once.
 
-    Only that table is created or written. ``df`` must not read the table
-    itself (Spark refuses to overwrite a table from a plan that reads it).
+    The rows go to a new version under ``folder``, so results that were read
+    from the table before stay valid.
     """
-    location = location or run_folder(spark, f"tables/{name}")
-    options = f"OPTIONS ({EXACT_TEXT})" if fmt == "csv" else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt} {options} LOCATION '{location}'")
-    df.write.insertInto(name, overwrite=True)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    path = save_version(spark, df, folder or run_folder(spark, f"tables/{name}"))
+    return point_table_at(spark, name, path, df.schema)
+
+
+def write_label_table(spark: SparkSession, labels: DataFrame, name: str, folder: str) -> DataFrame:
+    """Make ``labels`` the content of the comma-delimited table ``name``, names kept exactly."""
+    path = save_version(spark, labels, folder, "csv", **EXACT_TEXT)
+    return point_table_at(spark, name, path, labels.schema, "csv", EXACT_TEXT)
 
 
 def write_label_csv(df: DataFrame, path: str) -> None:
@@ -61,32 +78,29 @@ def read_label_csv(spark: SparkSession, path: str) -> DataFrame:
                                         parts[1].cast("int").alias("cluster_number"))
 
 
-def snapshot(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Save ``df`` as a Parquet snapshot (replacing an earlier one) and read it back.
+def snapshot(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    """Save ``df`` as the current version under ``folder`` and read it back.
 
     The read-back also cuts the lineage: later stages start from the files.
     """
-    path = path or run_folder(spark, f"snapshots/{name}")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def new_version(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """Write ``df`` to a fresh location, never over anything being read."""
-    path = run_folder(spark, f"versions/{name}/{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), path
+    return spark.read.schema(df.schema).parquet(save_version(spark, df, folder))
 
 
-def point_table_at(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+def point_table_at(spark: SparkSession, name: str, path: str, schema: StructType, fmt: str = "parquet",
+                   options: dict[str, str] | None = None) -> DataFrame:
     """Switch readers of table ``name`` to the files at ``path``.
 
-    The table entry is external, so replacing it leaves every version's files
-    in place.
+    An existing table only changes its location, in one step, so readers always
+    find it. It is created anew if its columns changed. Tables are external:
+    neither way touches the files of other versions.
     """
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is a managed table; dropping it would delete its data")
+            raise ValueError(f"{name} is a managed table; replacing it would delete its data")
+        if [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in schema]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+    spark.catalog.createTable(name, path, fmt, schema, **(options or {}))
     return spark.table(name)

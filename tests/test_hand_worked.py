@@ -127,12 +127,11 @@ def test_match_result_margins(spark):
 def test_forecast_when_every_cell_is_alike(spark, cells, case, runs):
     index = list(CASES).index(case)
     summary = C.cell_summary(cells).where(F.col("bat_cluster") == index).first()
-    pairings = spark.range(11 * 20).select(
-        F.lit(1).cast("long").alias("match_id"), F.lit(1).alias("innings"),
-        (F.col("id") / 20 + 1).cast("int").alias("slot"),
-        F.lit(summary.survival).alias("survival"), F.lit(summary.expected_runs).alias("expected_runs"))
+    slots = spark.range(1, 11).select(
+        F.lit(1).cast("long").alias("match_id"), F.lit(1).alias("innings"), F.col("id").cast("int").alias("slot"),
+        F.lit(summary.survival).alias("s"), F.lit(summary.expected_runs).alias("m"))
     sides = spark.createDataFrame([(1, 1, "AAA")], "match_id long, innings int, batting_team string")
-    out = FC.side_forecast(pairings, sides).first()
+    out = FC.side_forecast(slots, sides).first()
     assert out.expected_runs == pytest.approx(runs)
     assert out.slots_used == 10
 

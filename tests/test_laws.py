@@ -14,6 +14,7 @@ from pitchside.operators import labels as L
 from pitchside.operators import matchups as M
 from pitchside.plans import ingest, matrix, scorecards, storage
 from pitchside.schemas import BATTING_CAREERS, COUNTERS
+from pitchside.session import run_folder
 from pitchside.sources import lineups as S
 from pitchside.sources.tables import read_positional, read_stats_csv, read_table
 from tests.compare import assert_same_rows
@@ -161,7 +162,7 @@ def test_counters_keep_slot_order(spark, sf001):
 
 def test_snapshot_types_survive(spark, sf001):
     before = L.current_labels(read_table(spark, sf001, "assignment_log"))
-    after = sinks.snapshot(spark, before, "law_snapshot")
+    after = sinks.snapshot(spark, before, run_folder(spark, "law_snapshot"))
     assert after.schema == before.schema
     assert_same_rows(after.toPandas(), before.toPandas())
 
@@ -198,11 +199,3 @@ def test_fraction_in_a_whole_number_column_stops_the_job(spark, tmp_path):
     schema = T.StructType([T.StructField("matches", T.IntegerType())])
     with pytest.raises(Exception, match="not a whole number"):
         read_positional(spark, path, schema).collect()
-
-
-def test_forecast_from_the_published_matrix(spark, sf001):
-    from pitchside.plans import forecasting
-    matrix.build_matchup_matrix(spark, sf001, "law_published_rows")
-    from_snapshot = forecasting.lineup_forecast(
-        spark, sf001, cells_path=matrix.matrix_snapshot_path(spark)).toPandas()
-    assert_same_rows(from_snapshot, forecasting.lineup_forecast(spark, sf001).toPandas())
