@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.linking import similar_groups
-from pitchside.llm.store import keep
+from pitchside.llm.store import beside, keep
 from pitchside.llm.wordhash import TextBlock, blocks, mix
 
 SHINGLE = 8
@@ -105,9 +105,9 @@ def dedupe_lines(documents: DataFrame) -> DataFrame:
         F.first("bands").alias("bands")))
 
     def texts_of(wanted: DataFrame) -> DataFrame:
-        one_copy = found.join(wanted, "node").select("node", "first.version", "first.line_no", F.col("first.owner").alias("of"))
-        return (lines.join(one_copy, ["node", "version", "line_no"]).filter(F.col("owner").eqNullSafe(F.col("of")))
-                .select("node", "text"))
+        # Copies of a line merge within each task before any text is shuffled.
+        return (lines.select("node", "text").join(beside(keep(wanted)), "node", "left_semi")
+                .groupBy("node").agg(F.first("text").alias("text")))
 
     groups = keep(similar_groups(found.select("node", "bands"), texts_of, shingle_sets, SIMILARITY))
     kept = (groups.join(found, "node").groupBy("component").agg(F.min("first").alias("first")))
@@ -116,12 +116,11 @@ def dedupe_lines(documents: DataFrame) -> DataFrame:
     stays = (found.join(of_group, "node", "left").filter("times > 1 or group_first is not null")
              .select("node", F.coalesce("group_first", "first").alias("stay")))
     here = F.struct("owner", "version", "line_no")
-    gone = (lines.select("owner", "version", "line_no", "node").join(stays, "node").filter(~here.eqNullSafe(F.col("stay")))
-            .groupBy("owner", "version").agg(F.collect_set("line_no").alias("gone")))
+    gone = keep(lines.select("owner", "version", "line_no", "node").join(stays, "node").filter(~here.eqNullSafe(F.col("stay")))
+                .groupBy("owner", "version").agg(F.collect_set("line_no").alias("gone")))
     match = F.col("doc_id").eqNullSafe(F.col("owner")) & (F.xxhash64("text") == F.col("version"))
-    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("gone"))
-    rest = F.array_join(F.transform(left, lambda i: F.get(F.col("parts"), i)), "\n")
-    joined = documents.drop("lines_removed").join(gone, match, "left").withColumn("parts", split)
-    return (joined.withColumns({"text": F.when(F.col("gone").isNull(), F.col("text")).otherwise(rest),
-                                "lines_removed": F.coalesce(F.array_size("gone"), F.lit(0))})
-            .drop("owner", "version", "gone", "parts"))
+    rest = F.array_join(F.filter(split, lambda line, i: ~F.array_contains("gone", i)), "\n")
+    return (documents.drop("lines_removed").join(beside(gone), match, "left")
+            .withColumns({"text": F.when(F.col("gone").isNull(), F.col("text")).otherwise(rest),
+                          "lines_removed": F.coalesce(F.array_size("gone"), F.lit(0))})
+            .drop("owner", "version", "gone"))

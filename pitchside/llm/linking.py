@@ -65,7 +65,7 @@ def check_pairs(pairs: DataFrame, texts: DataFrame, bags: Bags, least: float) ->
     """The pairs ``a, b`` whose texts are similar; ``texts`` maps ``node`` to ``text``."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in blocks(batch.column(2), 1 << 20):
+            for start, stop in blocks(batch.column(2), 1 << 19):
                 part = batch.slice(start, stop - start)
                 good = pa.array(similar_texts(part.column(2), part.column(3), bags, least))
                 yield part.select(["a", "b"]).filter(good)
@@ -76,6 +76,13 @@ def check_pairs(pairs: DataFrame, texts: DataFrame, bags: Bags, least: float) ->
     return joined.mapInArrow(check, "a long, b long")
 
 
+def spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from each start up to its stop, and the number of the span each belongs to."""
+    sizes = stops - starts
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(of)) + (starts - np.cumsum(sizes) + sizes)[of], of
+
+
 def links_in_block(bags: Bags, least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Links that join different components of a block, found by exact similarity.
 
@@ -83,6 +90,10 @@ def links_in_block(bags: Bags, least: float) -> Callable[[pd.DataFrame], pd.Data
     One end of such a link lies outside the block's largest component, so only
     those rows look for partners. A link between components that have met
     already is not repeated.
+
+    With elements in order of how many rows have them, the first common element
+    of two similar rows lies in the first fifth or so of both (``1 - least`` of
+    their weight). So only rows that share such a rare element are compared.
     """
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         node, side = rows["node"].to_numpy(), rows["side"].to_numpy()
@@ -93,21 +104,35 @@ def links_in_block(bags: Bags, least: float) -> Callable[[pd.DataFrame], pd.Data
         # What only one text has is in no overlap.
         shared = np.bincount(ids)[ids] > 1 if len(ids) else np.zeros(0, bool)
         ids, weight, owner = ids[shared], weight[shared], owner[shared]
-        begins = np.searchsorted(owner[order := np.argsort(owner, kind="stable")], np.arange(len(rows) + 1))
+        order = np.lexsort((ids, np.bincount(ids)[ids], owner)) if len(ids) else ids
+        ids, weight, owner = ids[order], weight[order], owner[order]
+        begins = np.searchsorted(owner, np.arange(len(rows) + 1))
+        # Weight of the elements before each one; those that no other row has come first.
+        sums = np.concatenate(([0], np.cumsum(weight)))
+        before = sums[:-1] - sums[begins[owner]] + (size - np.diff(sums[begins]))[owner]
+        rare = before <= (1 - least) * size[owner] + 1e-9
+        rare_ids, rare_rows = ids[rare], owner[rare]
+        rare_begins = np.searchsorted(rare_rows, np.arange(len(rows) + 1))
+        by_id = np.argsort(rare_ids, kind="stable")
+        rows_with, id_begins = rare_rows[by_id], np.searchsorted(rare_ids[by_id], np.arange(ids.max(initial=0) + 2))
         two_sides = rows["low"].iloc[0] != rows["high"].iloc[0]
         own, found = np.zeros(ids.max(initial=0) + 1), []
         for a in np.flatnonzero(group != np.bincount(group).argmax()):
             open_rows = group != group[a]
             if two_sides:
                 open_rows &= side != side[a]
-            if not open_rows.any():
+            sharing = np.zeros(len(rows), bool)
+            own_rare = rare_ids[rare_begins[a]:rare_begins[a + 1]]
+            sharing[rows_with[spans(id_begins[own_rare], id_begins[own_rare + 1])[0]]] = True
+            others = np.flatnonzero(open_rows & sharing & (np.minimum(size, size[a]) >= least * np.maximum(size, size[a])))
+            if not len(others):
                 continue
-            mine = order[begins[a]:begins[a + 1]]
-            own[ids[mine]] = weight[mine]
-            common = np.bincount(owner, np.minimum(weight, own[ids]), minlength=len(rows))
-            own[ids[mine]] = 0
-            near = open_rows & (common > 0) & (common >= least * (size + size[a] - common) - 1e-9)
-            for b in np.flatnonzero(near):
+            own[ids[begins[a]:begins[a + 1]]] = weight[begins[a]:begins[a + 1]]
+            places, of = spans(begins[others], begins[others + 1])
+            common = np.bincount(of, np.minimum(weight[places], own[ids[places]]), minlength=len(others))
+            own[ids[begins[a]:begins[a + 1]]] = 0
+            near = (common > 0) & (common >= least * (size[others] + size[a] - common) - 1e-9)
+            for b in others[near]:
                 if group[b] != group[a]:
                     group[group == group[b]] = group[a]
                     found.append((node[a], node[b]))
@@ -115,7 +140,8 @@ def links_in_block(bags: Bags, least: float) -> Callable[[pd.DataFrame], pd.Data
     return find
 
 
-def similar_groups(items: DataFrame, texts_of: Texts, bags: Bags, least: float, block: int = 500) -> DataFrame:
+def similar_groups(items: DataFrame, texts_of: Texts, bags: Bags, least: float, block: int = 500,
+                   block_bytes: int = 2 << 20) -> DataFrame:
     """Components of similar items: ``node, component`` for items with a partner.
 
     ``items`` has distinct items ``node`` with an array ``bands`` of keys; items
@@ -145,7 +171,9 @@ def similar_groups(items: DataFrame, texts_of: Texts, bags: Bags, least: float,
     clusters = connected_components(rest.select(F.col("node").alias("a"), F.col("lead").alias("b")))
     rest = keep(rest.select("node", "component").distinct()
                 .join(clusters.withColumnRenamed("component", "cluster"), "node"))
-    counts = rest.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("parts"))
+    rest = rest.join(texts.select("node", F.octet_length("text").alias("bytes")), "node")
+    counts = rest.groupBy("cluster").agg(
+        F.ceil(F.greatest(F.count("*") / block, F.sum("bytes") / block_bytes)).cast("int").alias("parts"))
     rest = (rest.join(counts, "cluster").withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .select("node", "component", "cluster", F.least("own", "other").alias("low"),

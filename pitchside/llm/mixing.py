@@ -25,6 +25,14 @@ def same_keys(left: list[str], right: list[str]) -> Column:
     return match
 
 
+def _at_path(levels: list[str], path: Path) -> Column:
+    """Whether a row lies at or under the node that ``path`` leads to."""
+    here = F.lit(True)
+    for level, part in zip(levels, path):
+        here = here & F.col(level).eqNullSafe(F.lit(part))
+    return here
+
+
 def share_budget(nodes: DataFrame, parents: list[str]) -> DataFrame:
     """Split each parent's ``budget`` among its children by ``weight``, none above its ``room``.
 
@@ -51,21 +59,23 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[Path, float
 
     ``weights`` maps a path from the root to its weight among its siblings.
     A node without one weighs its own tokens to the power ``temperature``.
+    Leaves under a node of weight 0 get nothing and count as no room anywhere
+    above, so what they leave goes to branches that can use it.
     """
+    for path, value in weights.items():
+        if value <= 0:
+            leaves = leaves.filter(~_at_path(levels, path))
     above = leaves.sparkSession.createDataFrame([(float(budget),)], "budget double")
     for depth in range(1, len(levels) + 1):
         own, parents = levels[:depth], levels[:depth - 1]
         weight = F.pow(F.col("tokens").cast("double"), F.lit(temperature))
         for path, value in weights.items():
             if len(path) == depth:
-                here = F.lit(True)
-                for level, part in zip(own, path, strict=True):
-                    here = here & F.col(level).eqNullSafe(F.lit(part))
-                weight = F.when(here, F.lit(float(value))).otherwise(weight)
+                weight = F.when(_at_path(own, path), F.lit(float(value))).otherwise(weight)
         nodes = (leaves.groupBy(*own).agg(F.sum("tokens").alias("tokens"))
                  .withColumns({"room": F.col("tokens") * float(epochs), "weight": weight,
                                "node": F.col(own[-1])})
-                 .filter((F.col("tokens") > 0) & (F.col("weight") > 0)))
+                 .filter("tokens > 0"))
         renamed = above.select("budget", *[F.col(p).alias(f"_up{i}") for i, p in enumerate(parents)])
         if parents:
             nodes = nodes.join(renamed, same_keys(parents, [f"_up{i}" for i in range(len(parents))]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.llm.store import keep, number_rows
@@ -31,22 +31,27 @@ def balanced_shards(df: DataFrame, group: str, size: str, shards: int = 40,
                     bundles: int = 65_536) -> DataFrame:
     """Add ``shard``: groups stay whole and the sums of ``size`` are near equal.
 
-    Rows with equal ``group`` values (nulls are one group) share a shard.
-    Groups are bundled by a hash of their value into at most ``bundles``
-    items, whose sizes Spark adds up; a heap then hands the items out, largest
-    first. Only those sums reach the driver, however many groups there are.
-    Bundles are so small next to a shard that their sizes even out, and a
-    single huge group dominates its own bundle. An empty table stays empty.
+    Rows with equal ``group`` values (nulls are one group) share a shard. A
+    heap hands the groups out, largest first. Each group with more than one
+    ``bundles``-th of the whole size, at most so many, is an item of its own.
+    The others are bundled by a hash of their value into at most ``bundles``
+    items, too small next to a shard to matter. Only these sums reach the
+    driver, however many groups there are. An empty table stays empty.
     """
-    bundled = df.withColumn("_bundle", F.pmod(F.xxhash64(group), F.lit(bundles)).cast("int"))
-    sums = bundled.groupBy("_bundle").agg(F.sum(size).alias("total")).collect()
-    placed = least_loaded({row["_bundle"]: row["total"] or 0 for row in sums}, shards)
-    frame = pd.DataFrame({"_b": pd.Series(list(placed.keys()), dtype="int32"),
+    total = df.agg(F.sum(size)).first()[0] or 0
+    groups = keep(df.groupBy(F.col(group).alias("_group")).agg(F.sum(size).alias("_size"))
+                  .filter(F.col("_size") * bundles > total))
+    large = groups.withColumn("_large", F.lit(bundles) + F.row_number().over(Window.orderBy(F.desc("_size"), "_group")))
+    bundle = F.coalesce("_large", F.pmod(F.xxhash64(group), F.lit(bundles)).cast("int"))
+    items = (df.join(F.broadcast(large), F.col(group).eqNullSafe(F.col("_group")), "left")
+             .withColumn("_item", bundle).drop("_group", "_size", "_large"))
+    sums = items.groupBy("_item").agg(F.sum(size).alias("total")).collect()
+    placed = least_loaded({row["_item"]: row["total"] or 0 for row in sums}, shards)
+    frame = pd.DataFrame({"_i": pd.Series(list(placed.keys()), dtype="int32"),
                           "shard": pd.Series(list(placed.values()), dtype="int32")})
-    table = df.sparkSession.createDataFrame(frame, "_b int, shard int")
-    # The table has at most `bundles` rows of two integers.
-    return (bundled.drop("shard").join(F.broadcast(table), F.col("_bundle") == F.col("_b"))
-            .drop("_bundle", "_b"))
+    table = df.sparkSession.createDataFrame(frame, "_i int, shard int")
+    # Both tables have at most 2 * `bundles` short rows.
+    return items.drop("shard").join(F.broadcast(table), F.col("_item") == F.col("_i")).drop("_item", "_i")
 
 
 def shard_documents(documents: DataFrame, shards: int = 40) -> DataFrame:

@@ -19,6 +19,15 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def beside(kept: DataFrame, rows: int = 1 << 20) -> DataFrame:
+    """A kept table to join with a much larger one: sent to every task only if it has few rows.
+
+    Then the larger table need not be shuffled. With more than ``rows`` rows
+    both sides are shuffled, as in any join.
+    """
+    return F.broadcast(kept) if kept.count() <= rows else kept
+
+
 def number_rows(df: DataFrame, groups: list[str], order: list[str], name: str,
                 rows_per_slice: int = 500_000) -> DataFrame:
     """Number the rows of each group from 0 without gaps, as column ``name``.

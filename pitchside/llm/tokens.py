@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +21,8 @@ from pitchside.llm.wordhash import SPACE, TextBlock
 # How the vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 1
+# The vocabulary's one added token, numbered after all others. It is found before text is split.
+ADDED_TOKEN = "<|endoftext|>"
 CACHED_TOKENS = 8_000_000
 
 # Bytes after white space that surely begin no further white space: not ASCII
@@ -39,7 +42,8 @@ class TokenTable:
     def __init__(self, vocabulary: str):
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks,
+                                          special_tokens={ADDED_TOKEN: len(ranks)})
         self.clear()
 
     def clear(self) -> None:
@@ -73,8 +77,8 @@ class TokenTable:
             known = self.keys[np.minimum(at, len(self.keys) - 1)] == keys
         new = np.flatnonzero(~known)
         if len(new):
-            raw, encode = data.tobytes(), self.encoding.encode_ordinary
-            ids = [encode(raw[a:b].decode("utf-8")) for a, b in
+            raw = data.tobytes()
+            ids = [self.encoding.encode(raw[a:b].decode("utf-8"), allowed_special="all") for a, b in
                    zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             self.keys = np.insert(self.keys, at[new], keys[new])
@@ -86,12 +90,18 @@ class TokenTable:
 
 
 def _cuts(block: TextBlock) -> np.ndarray:
-    """Where pieces begin: at each text, before the white space in front of a word, and after a non-space one."""
+    """Where pieces begin: at each text, before the white space in front of a word, and after a non-space one.
+
+    A text with the added token stays whole: white space before the token is not split as before a word.
+    """
     data = block.data
     last = np.flatnonzero(SPACE[data[:-1]] & _WORD_START[data[1:]]) if len(data) else np.zeros(0, np.int64)
     begins = np.zeros(len(data) + 1, bool)
     begins[last] = True
     begins[last[data[last] != 32] + 1] = True
+    for found in re.finditer(re.escape(ADDED_TOKEN.encode()), data.tobytes()):
+        text = np.searchsorted(block.bounds, found.start(), side="right") - 1
+        begins[block.bounds[text]:block.bounds[text + 1]] = False
     begins[block.bounds] = True
     return np.flatnonzero(begins[:-1])
 

@@ -21,7 +21,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In,
                                     InputPartition, WriterCommitMessage)
@@ -30,13 +30,16 @@ from pyspark.sql.types import StructType
 from pitchside.session import checkpoint_root
 
 VERSION = b"WARC/1.1"
+READABLE = (b"WARC/1.0", VERSION)
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILE_BYTES = 256 << 20
 SMALLEST_REVISIT = 100
 
 # Column and header field of each record, in the order they are written.
 FIELDS = {
-    "record_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI",
-    "payload_digest": "WARC-Payload-Digest", "refers_to": "WARC-Refers-To", "payload_bytes": "X-Payload-Length",
+    "record_type": "WARC-Type", "record_id": "WARC-Record-ID", "date": "WARC-Date", "target_uri": "WARC-Target-URI",
+    "payload_digest": "WARC-Payload-Digest", "refers_to": "WARC-Refers-To", "profile": "WARC-Profile",
+    "payload_bytes": "X-Payload-Length",
 }
 SCHEMA = ", ".join(f"{name} string" for name in FIELDS) + ", payload binary"
 BATCH_BYTES = 8 << 20
@@ -62,12 +65,8 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def _clean(value: str) -> str:
-    """A header value on one line: line ends and the escape sign itself are percent-encoded."""
-    return value.replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A")
-
-
-def _plain(value: str) -> str:
-    return value.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%")
+    """A header value on one line: line ends are percent-encoded, all else stays."""
+    return value.replace("\r", "%0D").replace("\n", "%0A")
 
 
 def record_bytes(fields: dict[str, str | None], payload: bytes) -> bytes:
@@ -93,7 +92,7 @@ def read_headers(stream: BinaryIO) -> tuple[dict[str, str | None], int] | None:
     line = stream.readline()
     if not line:
         return None
-    if line.strip() != VERSION:
+    if line.strip() not in READABLE:
         raise ValueError(f"not the start of a WARC record: {line[:40]!r}")
     record, size = dict.fromkeys([*FIELDS, "payload"]), 0
     while line := stream.readline().rstrip(b"\r\n"):
@@ -101,7 +100,7 @@ def read_headers(stream: BinaryIO) -> tuple[dict[str, str | None], int] | None:
         if name.lower() == "content-length":
             size = int(value)
         elif name.lower() in columns:
-            record[columns[name.lower()]] = _plain(value[1:])
+            record[columns[name.lower()]] = value.strip()
     return record, size
 
 
@@ -259,12 +258,17 @@ def page_records(pages: DataFrame) -> DataFrame:
              .filter("pages > 1").drop("pages"))
     pages = pages.join(first, F.col("payload_digest") == F.col("digest"), "left")
     again = F.col("digest").isNotNull() & ~F.struct("page_id", "target_uri").eqNullSafe(F.col("first"))
-    name = F.lit("urn:page:")
+
+    def name(page_id: str) -> Column:
+        return F.concat(F.lit("<urn:page:"), F.col(page_id).cast("string"), F.lit(">"))
+
     return pages.select(
         F.when(again, "revisit").otherwise("response").alias("record_type"),
-        F.concat(name, F.col("page_id").cast("string")).alias("record_id"), "target_uri",
+        name("page_id").alias("record_id"),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        "target_uri",
         F.concat(F.lit("sha256:"), "payload_digest").alias("payload_digest"),
-        F.when(again, F.concat(name, F.col("first.page_id").cast("string"))).alias("refers_to"),
+        F.when(again, name("first.page_id")).alias("refers_to"), F.when(again, SAME_PAYLOAD).alias("profile"),
         F.col("payload_bytes").cast("string").alias("payload_bytes"),
         F.when(~again, F.col("payload")).alias("payload"))
 
@@ -274,7 +278,8 @@ def archive_pages(pages: DataFrame, path: str | None = None) -> DataFrame:
 
     Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to,
     target_uri``. Sizes and digests of responses are taken from the payload as
-    read back, those of revisits from their headers. ``path`` defaults to a new
+    read back, those of revisits from their headers. Line ends within a url come
+    back percent-encoded. ``path`` defaults to a new
     folder under the shared checkpoint folder.
     """
     spark = pages.sparkSession
@@ -283,7 +288,7 @@ def archive_pages(pages: DataFrame, path: str | None = None) -> DataFrame:
     page_records(pages).write.format("warc").mode("append").save(path)
     records = spark.read.format("warc").load(path)
     response = F.col("record_type") == "response"
-    page = [F.regexp_extract(c, r"^urn:page:(.*)$", 1) for c in ("record_id", "refers_to")]
+    page = [F.regexp_extract(c, r"^<urn:page:(.*)>$", 1) for c in ("record_id", "refers_to")]
     id_type = pages.schema["page_id"].dataType
     return records.select(
         page[0].try_cast(id_type).alias("page_id"),

@@ -1,6 +1,6 @@
 """Words, lines and word windows of many texts at once, as 64-bit hashes in numpy.
 
-Texts arrive as Arrow columns. A block holds a few megabytes of them end to
+Texts arrive as Arrow columns. A block holds half a megabyte of them end to
 end, so one vectorised pass serves thousands of short texts and a long text
 costs no more per byte. Two different words share a hash with probability of
 about 2**-64.
@@ -16,7 +16,7 @@ from typing import AnyStr
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 # White space between words: tab, line feed, vertical tab, form feed, return, space.

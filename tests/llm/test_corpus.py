@@ -101,7 +101,6 @@ def test_texts_without_letters_are_rejected(spark):
 
 def test_token_ids_equal_the_tokenizer(odd_documents):
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     texts = [r.text or "" for r in odd_documents.collect() if len(r.text or "") < 40_000]
     texts += ["it's \r\n  two spaces \n", " lead", "a\n b\n\nc\t\td ", "tab\tend\t", "x  y", "1 2  3"]
     table = tokens.TokenTable(tokens.default_vocabulary())
@@ -141,6 +140,31 @@ def test_packing_plan_uses_the_histogram_exactly(seed):
     assert sum(times for times, _ in plan) <= 1.03 * greedy
 
 
+def test_budget_under_a_weight_of_zero_goes_to_other_branches(spark):
+    leaves = spark.createDataFrame([("a", "x", 100), ("a", "y", 100), ("b", "z", 1000)], "d string, s string, tokens long")
+    weights = {("a",): 1, ("b",): 1, ("a", "y"): 0}
+    shares = {r.s: r.share for r in mixing.leaf_budgets(leaves, ["d", "s"], weights, 400, 1.0, 1.0).collect()}
+    assert shares == pytest.approx({"x": 100, "z": 300})
+
+
+def test_large_groups_never_share_a_shard_by_chance(spark):
+    """With a single bundle, only groups that are scheduled one by one can be kept apart."""
+    sizes = [("a", 500), ("b", 400), ("c", 300)] + [(None, 100)] * 3
+    placed = sharding.balanced_shards(spark.createDataFrame(sizes, "g string, size long"), "g", "size", 4, bundles=8).collect()
+    assert len(placed) == 6
+    assert [len({r.g for r in placed if r.shard == shard}) for shard in range(4)] == [1, 1, 1, 1]
+
+
+def test_archives_of_other_tools_are_read_as_they_are():
+    # A made-up record as other tools write it: the older version, brackets, an address with escapes.
+    record = (b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Date: 2020-01-01T00:00:00Z\r\n"
+              b"WARC-Target-URI: http://a.example/x%2520y%0Az\r\nContent-Type: text/html\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n")
+    [found] = warc.read_records(io.BytesIO(record), {}, True)
+    assert (found["target_uri"], found["date"], found["payload"]) == ("http://a.example/x%2520y%0Az", "2020-01-01T00:00:00Z", b"abc")
+    again = warc.record_bytes({k: v for k, v in found.items() if k != "payload"}, b"abc")
+    assert next(warc.read_records(io.BytesIO(again), {}, True)) == found
+
+
 def test_budget_moves_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "z", 1000)], "d string, s string, tokens long")
     weights = {("a",): 0.5, ("b",): 0.5, ("a", "x"): 0.5, ("a", "y"): 0.5}
@@ -258,7 +282,8 @@ def test_archive_round_trip_and_pushdown(spark, tmp_path):
     assert sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in rows if r.page_id != 1) == [
         (2, 5, "response", None), (3, 203, "revisit", 1), (4, 5, "response", None), (5, 0, "response", None)]
     assert sorted(r.record_type for r in rows if r.page_id == 1) == ["response", "revisit"]
-    assert {r.target_uri for r in rows} == {p[1] for p in pages}
+    # Line ends in an address stay percent-encoded, as in any archive.
+    assert {r.target_uri for r in rows} == {"u%0D%0AWARC-Type: x", None, "v", "w", "z"}
     revisits = spark.read.format("warc").option("payload", "false").load(path).filter("record_type = 'revisit'")
     assert revisits.count() == 2
 
