@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.llm.store import keep
@@ -153,9 +153,10 @@ def similar_groups(items: DataFrame, texts_of: Texts, bags: Bags, least: float,
     fetched, once.
     """
     members = (items.select("node", F.posexplode("bands").alias("band", "value"))
-               .select("node", F.xxhash64("band", "value").alias("key")).repartition("key"))
-    several = members.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub <> last")
-    shared = keep(members.join(several.select("key", "hub"), "key").filter("node <> hub"))
+               .select("node", F.xxhash64("band", "value").alias("key")))
+    # In order of nodes, the first row of a key is its hub; one pass over the key, one shuffle.
+    so_far = Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shared = keep(members.withColumn("hub", F.first("node").over(so_far)).filter("node <> hub"))
     first = shared.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     texts = keep(texts_of(shared.select(F.explode(F.array("node", "hub")).alias("node")).distinct()))
     links = keep(check_pairs(first, texts, bags, least))
