@@ -1,192 +1,101 @@
-"""Exactly-once upkeep of tables derived from a ball feed read as a stream.
-
-The feed re-sends balls, corrects them later and delivers rows late. The
-store keeps the latest version of every ball key as Parquet, partitioned by a
-hash bucket of ``match_id``. Each micro-batch:
-
-1. reduces the batch to its latest version per ball key;
-2. reads only the store buckets the batch touches and merges them with the
-   batch (latest ``recorded_at`` wins), which yields the new contents of those
-   buckets and the signed changes: +1 for a winning new version, -1 for the
-   stored version it replaces;
-3. lets each derived view compute its new rows from those inputs;
-4. stages every output under the batch's epoch id, then writes a ready mark;
-5. publishes the staged outputs by overwriting only the touched partitions,
-   then records the epoch as committed.
-
-A batch that is replayed after a failure either finds its commit (and does
-nothing) or finds its ready mark (and publishes the staged files again, which
-gives the same result). Before the ready mark nothing has been published, so
-recomputing from the store is safe. The final tables therefore do not depend
-on batch boundaries, stops or restarts.
+"""Tables kept current from a ball feed read as a stream.
+
+The feed re-sends balls, corrects them later and delivers rows late. Each
+micro-batch writes one folder per table, named by its epoch:
+
+1. ``balls/epoch=N`` holds the latest version of every ball in the batch;
+2. every derived table gets what the batch changes in it. A ball version that
+   counts from now on has the sign +1, the earlier one it replaces -1.
+
+A batch reads folders of earlier epochs only and overwrites its own. So one
+that is replayed after a failure leaves the same files, and the tables do not
+depend on batch boundaries, stops or restarts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside.operators.deliveries import BALL_KEY, latest_balls
 
-STORE_COLUMNS = ["batter", "bowler", "runs", "wicket"]
-
-
-def bucket_of(*cols: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
+VERSION = ["recorded_at", "batter", "bowler", "runs", "wicket"]
+BALLS_SCHEMA = T.StructType(
+    [T.StructField("match_id", T.LongType()), T.StructField("innings", T.IntegerType()),
+     T.StructField("seq", T.IntegerType()), T.StructField("recorded_at", T.TimestampType()),
+     T.StructField("batter", T.StringType()), T.StructField("bowler", T.StringType()),
+     T.StructField("runs", T.IntegerType()), T.StructField("wicket", T.IntegerType())])
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
 
+@dataclass(frozen=True)
+class FeedTable:
+    """A table derived from the feed.
 
-def _mark(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (atomic on the file systems Spark writes to)."""
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
-@dataclass
-class Output:
-    """One derived table: its rows and whether it is partitioned by ``bucket``."""
-
-    rows: DataFrame
-    partitioned: bool
-
+    ``rows`` takes the signed ball versions of a batch and the rows that the
+    batch before it wrote, and returns the rows to write for this batch.
+    """
 
-View = Callable[[SparkSession, DataFrame, DataFrame, int], dict[str, Output]]
+    name: str
+    schema: T.StructType
+    rows: Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class BallFeedSync:
-    """Keeps the latest-ball store and derived views current, one micro-batch at a time.
-
-    ``root`` is a folder on shared storage; ``views`` compute derived tables
-    from ``(spark, merged, changes, epoch)`` where ``merged`` is the new
-    content of the touched store buckets and ``changes`` the signed versions.
-    """
+    """Keeps the balls and one derived table under ``root``, a folder on shared storage."""
 
-    def __init__(self, spark: SparkSession, root: str, views: list[View], buckets: int = 64,
-                 columns: list[str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, table: FeedTable):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.views = views
-        self.buckets = buckets
-        self.columns = columns or STORE_COLUMNS
-        self._kept: list[DataFrame] = []
-        self.store_schema = T.StructType(
-            [T.StructField("match_id", T.LongType()), T.StructField("innings", T.IntegerType()),
-             T.StructField("seq", T.IntegerType()), T.StructField("recorded_at", T.TimestampType()),
-             T.StructField("batter", T.StringType()), T.StructField("bowler", T.StringType()),
-             T.StructField("runs", T.IntegerType()), T.StructField("wicket", T.IntegerType()),
-             T.StructField("bucket", T.IntegerType())])
-
-    def table_path(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
-
-    def read_table(self, name: str, schema: T.StructType) -> DataFrame:
-        """A published table (empty with ``schema`` before the first publish)."""
-        path = self.table_path(name)
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
-
-    def _store(self, touched: list[int]) -> DataFrame:
-        return self.read_table("balls", self.store_schema).where(F.col("bucket").isin(touched))
-
-    def process(self, batch: DataFrame, epoch_id: int) -> None:
+        self.table = table
+
+    def read(self, name: str, schema: T.StructType) -> DataFrame:
+        """What all batches wrote for a table, with their ``epoch``; empty before the first."""
+        wide = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return self.spark.createDataFrame([], wide)
+        return self.spark.read.schema(wide).parquet(f"{self.root}/{name}")
+
+    def written(self) -> DataFrame:
+        """All rows of the derived table, with their ``epoch``."""
+        return self.read(self.table.name, self.table.schema)
+
+    def changes(self, epoch: int) -> DataFrame:
+        """Ball versions that count since this batch (``sign`` 1) and those they replace (-1).
+
+        Only balls of the batch's matches are looked up. Match ids grow over
+        time, so their range lets the scan skip most earlier files.
+        """
+        balls = self.read("balls", BALLS_SCHEMA)
+        new = balls.where(F.col("epoch") == epoch)
+        low, high = new.agg(F.min("match_id"), F.max("match_id")).first()
+        earlier = (balls.where((F.col("epoch") < epoch) & F.col("match_id").between(F.lit(low), F.lit(high)))
+                   .join(new.select("match_id").distinct(), "match_id", "left_semi"))
+        version, is_new = F.struct(*VERSION), F.col("epoch") == epoch
+        balls = (new.unionByName(earlier).groupBy(*BALL_KEY)
+                 .agg(F.max(F.when(is_new, version)).alias("now"), F.max(F.when(~is_new, version)).alias("before"))
+                 .where("now is not null and (before is null or now > before)"))
+        signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("ball")),
+                         F.struct(F.lit(-1).alias("sign"), F.col("before").alias("ball")))
+        return (balls.select(*BALL_KEY, F.inline(signed)).where("ball is not null")
+                .select(*BALL_KEY, "sign", "ball.*"))
+
+    def process(self, batch: DataFrame, epoch: int) -> None:
         """The ``foreachBatch`` function."""
-        stage = f"{self.root}/staging/epoch={epoch_id}"
-        if path_exists(self.spark, f"{self.root}/commits/{epoch_id}"):
-            return
-        if not path_exists(self.spark, f"{stage}/_READY"):
-            if not self._stage(batch, epoch_id, stage):
-                _mark(self.spark, f"{self.root}/commits/{epoch_id}")
-                return
-            _mark(self.spark, f"{stage}/_READY")
-        self._publish(stage)
-        _mark(self.spark, f"{self.root}/commits/{epoch_id}")
-
-    def _stage(self, batch: DataFrame, epoch_id: int, stage: str) -> bool:
-        spark = self.spark
-        latest = latest_balls(batch, self.columns).withColumn(
-            "bucket", bucket_of("match_id", buckets=self.buckets))
-        # Intermediate results live for this batch only; a lost block is
-        # recomputed from the batch's source files.
-        latest = self._keep(latest.select(*[f.name for f in self.store_schema.fields]))
-        touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
-        if not touched:
-            self._release()
-            return False
-        stored = self._store(touched)
-        versions = latest.withColumn("_new", F.lit(True)).unionByName(
-            stored.withColumn("_new", F.lit(False)))
-        value = F.struct("recorded_at", "_new", *self.columns, "bucket")
-        winners = versions.groupBy(*BALL_KEY).agg(F.max(value).alias("w"), F.min(
-            F.when(~F.col("_new"), F.struct("recorded_at", *self.columns))).alias("old"))
-        winners = self._keep(winners)
-        merged = winners.select(*BALL_KEY, *[F.col("w." + c).alias(c) for c in
-                                             ["recorded_at", *self.columns, "bucket"]])
-        changed = winners.where(F.col("w._new") & (F.col("old").isNull() |
-                                                   (F.col("old.recorded_at") < F.col("w.recorded_at"))))
-        plus = changed.select(*BALL_KEY, F.lit(1).alias("sign"),
-                              *[F.col("w." + c).alias(c) for c in self.columns])
-        minus = changed.where(F.col("old").isNotNull()).select(
-            *BALL_KEY, F.lit(-1).alias("sign"), *[F.col("old." + c).alias(c) for c in self.columns])
-        changes = plus.unionByName(minus)
-        outputs = {"balls": Output(merged, True)}
-        for view in self.views:
-            outputs.update(view(spark, merged, changes, epoch_id))
-        for name, out in outputs.items():
-            kind = "partitioned" if out.partitioned else "whole"
-            # One task per bucket, so each touched bucket is one file, not one per task.
-            rows = out.rows.repartition("bucket") if out.partitioned else out.rows.coalesce(1)
-            rows.write.mode("overwrite").parquet(f"{stage}/{kind}/{name}")
-        self._release()
-        return True
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist ``df`` for the rest of this batch."""
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept.append(kept)
-        return kept
-
-    def _release(self) -> None:
-        while self._kept:
-            self._kept.pop().unpersist()
-
-    def _publish(self, stage: str) -> None:
-        """Copy staged outputs into the tables: touched buckets only, or whole small tables."""
-        for kind in ("partitioned", "whole"):
-            folder = f"{stage}/{kind}"
-            if not path_exists(self.spark, folder):
-                continue
-            fs, p = _fs(self.spark, folder)
-            for status in fs.listStatus(p):
-                if not status.isDirectory():
-                    continue
-                name = status.getPath().getName()
-                staged = self.spark.read.parquet(f"{folder}/{name}")
-                writer = staged.write.mode("overwrite")
-                if kind == "partitioned":
-                    writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-                writer.parquet(self.table_path(name))
-
-    def run(self, source: DataFrame, checkpoint: str, trigger: dict | None = None):
-        """Start the stream; by default process everything available, then stop."""
-        trigger = trigger or {"availableNow": True}
+        latest = latest_balls(batch, VERSION).select(*BALLS_SCHEMA.names)
+        latest.write.mode("overwrite").parquet(f"{self.root}/balls/epoch={epoch}")
+        last = self.written().where(F.col("epoch") == epoch - 1).drop("epoch")
+        rows = self.table.rows(self.changes(epoch), last).select(*self.table.schema.names)
+        rows.write.mode("overwrite").parquet(f"{self.root}/{self.table.name}/epoch={epoch}")
+
+    def run(self, source: DataFrame, trigger: dict | None = None):
+        """Go on where the last run stopped; by default process everything available, then stop."""
         query = (source.writeStream.foreachBatch(self.process)
-                 .option("checkpointLocation", checkpoint)
-                 .trigger(**trigger).start())
+                 .option("checkpointLocation", f"{self.root}/checkpoint")
+                 .trigger(**(trigger or {"availableNow": True})).start())
         query.awaitTermination()
         return query

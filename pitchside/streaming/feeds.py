@@ -7,8 +7,6 @@ the available input, returns its final table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,22 +16,20 @@ from pitchside.operators.matchups import CELL_KEY, attach_clusters, cell_grid
 from pitchside.schemas import COUNTERS, DELIVERIES
 from pitchside.session import checkpoint_root, run_folder
 from pitchside.sources.tables import read_table
-from pitchside.streaming.ball_store import BallFeedSync, Output, bucket_of
+from pitchside.streaming.ball_store import BallFeedSync, FeedTable
 
 K = 8
 PAIR_KEY = ["batter", "bowler"]
 COUNTER_FIELDS = [T.StructField(c, T.LongType()) for c in COUNTERS]
 PAIR_COUNTS_SCHEMA = T.StructType(
-    [T.StructField("batter", T.StringType()), T.StructField("bowler", T.StringType()),
-     *COUNTER_FIELDS, T.StructField("bucket", T.IntegerType())])
+    [T.StructField("batter", T.StringType()), T.StructField("bowler", T.StringType()), *COUNTER_FIELDS])
 MATRIX_SCHEMA = T.StructType(
     [T.StructField("bat_cluster", T.IntegerType()), T.StructField("bowl_cluster", T.IntegerType()),
      *COUNTER_FIELDS])
 SCOREBOARD_SCHEMA = T.StructType(
     [T.StructField("match_id", T.LongType()), T.StructField("innings", T.IntegerType()),
      T.StructField("balls", T.LongType()), T.StructField("runs", T.LongType()),
-     T.StructField("wickets", T.LongType()), T.StructField("last_recorded_at", T.TimestampType()),
-     T.StructField("bucket", T.IntegerType())])
+     T.StructField("wickets", T.LongType()), T.StructField("last_recorded_at", T.TimestampType())])
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,81 +51,63 @@ def signed_counters(changes: DataFrame) -> list:
                     F.sum(s).cast("bigint").alias("balls")]
 
 
-def scoreboard_view(spark, merged: DataFrame, changes: DataFrame, epoch: int) -> dict:
-    """Per innings of the touched matches: balls, runs, wickets and latest arrival."""
-    rows = merged.groupBy("match_id", "innings", "bucket").agg(
-        F.count(F.lit(1)).alias("balls"), F.sum("runs").cast("bigint").alias("runs"),
-        F.sum("wicket").cast("bigint").alias("wickets"),
-        F.max("recorded_at").alias("last_recorded_at"))
-    return {"scoreboard": Output(rows.select(*[f.name for f in SCOREBOARD_SCHEMA.fields]), True)}
+def innings_changes(changes: DataFrame, last: DataFrame) -> DataFrame:
+    """What a batch adds to balls, runs and wickets of each innings, and its latest arrival."""
+    sign = F.col("sign")
+    return changes.groupBy("match_id", "innings").agg(
+        F.sum(sign).alias("balls"), F.sum(sign * F.col("runs")).alias("runs"),
+        F.sum(sign * F.col("wicket")).alias("wickets"), F.max("recorded_at").alias("last_recorded_at"))
 
 
-def pair_counts_view(sync: BallFeedSync, buckets: int = 64):
-    """Merge each batch's signed changes into the stored pair counters.
+def pair_changes(changes: DataFrame, last: DataFrame) -> DataFrame:
+    """What a batch adds to the counters of each pair; a corrected ball leaves its old ones."""
+    return changes.where(F.col("bowler").isNotNull()).groupBy(*PAIR_KEY).agg(*signed_counters(changes))
 
-    Only pair buckets the batch touches are read and rewritten. Pairs whose
-    balls all moved away keep a zero row in storage; readers drop them.
-    """
-    def view(spark, merged: DataFrame, changes: DataFrame, epoch: int) -> dict:
-        delta = (changes.where(F.col("bowler").isNotNull())
-                 .withColumn("bucket", bucket_of(*PAIR_KEY, buckets=buckets))
-                 .groupBy(*PAIR_KEY, "bucket").agg(*signed_counters(changes)))
-        delta = sync._keep(delta)
-        touched = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
-        old = sync.read_table("pair_counts", PAIR_COUNTS_SCHEMA).where(F.col("bucket").isin(touched))
-        new = (old.unionByName(delta).groupBy(*PAIR_KEY, "bucket")
-               .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS]))
-        return {"pair_counts": Output(new.select(*[f.name for f in PAIR_COUNTS_SCHEMA.fields]), True)}
-    return view
-
-
-def matrix_view(sync: BallFeedSync, labels: DataFrame, k: int = K):
-    """Add each batch's labelled signed changes to the k x k matrix (rewritten whole; k^2 rows)."""
-    def view(spark, merged: DataFrame, changes: DataFrame, epoch: int) -> dict:
+
+def summed(rows: DataFrame, keys: list[str], counters: list[str]) -> DataFrame:
+    """Counters added up per key."""
+    return rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in counters])
+
+
+def matrix_after(labels: DataFrame, k: int = K):
+    """The whole k x k matrix after a batch: the one before it plus the labelled changes."""
+    def rows(changes: DataFrame, last: DataFrame) -> DataFrame:
         labelled = attach_clusters(changes.where(F.col("bowler").isNotNull()), labels)
         delta = labelled.groupBy(*CELL_KEY).agg(*signed_counters(labelled))
-        old = sync.read_table("matrix", MATRIX_SCHEMA)
-        summed = old.unionByName(delta).groupBy(*CELL_KEY).agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
-        full = (cell_grid(spark, k).join(F.broadcast(summed), CELL_KEY, "left")
+        cells = summed(last.unionByName(delta.select(*last.columns)), CELL_KEY, COUNTERS)
+        return (cell_grid(changes.sparkSession, k).join(F.broadcast(cells), CELL_KEY, "left")
                 .select(F.col("bat_cluster").cast("int"), F.col("bowl_cluster").cast("int"),
-                        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTERS]))
-        return {"matrix": Output(full, False)}
-    return view
-
-
-def _run(spark: SparkSession, sync: BallFeedSync, source_path: str, root: str,
-         max_files_per_trigger: int | None, trigger: dict | None) -> None:
-    sync.run(feed_stream(spark, source_path, max_files_per_trigger), f"{root}/checkpoint", trigger)
+                        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTERS])
+                .coalesce(1))
+    return rows
 
 
 def run_scoreboard(spark: SparkSession, source_path: str, root: str,
                    max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
-    """Keep live runs, wickets and balls per innings; returns the scoreboard table."""
-    sync = BallFeedSync(spark, root, [scoreboard_view])
-    _run(spark, sync, source_path, root, max_files_per_trigger, trigger)
-    return sync.read_table("scoreboard", SCOREBOARD_SCHEMA).drop("bucket")
+    """Keep live runs, wickets and balls per innings; returns the scoreboard."""
+    sync = BallFeedSync(spark, root, FeedTable("scoreboard", SCOREBOARD_SCHEMA, innings_changes))
+    sync.run(feed_stream(spark, source_path, max_files_per_trigger), trigger)
+    return sync.written().groupBy("match_id", "innings").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("balls", "runs", "wickets")],
+        F.max("last_recorded_at").alias("last_recorded_at"))
 
 
 def run_pair_counts(spark: SparkSession, source_path: str, root: str,
                     max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
-    """Maintain batter-against-bowler counters; returns the counts table."""
-    sync = BallFeedSync(spark, root, [])
-    sync.views.append(pair_counts_view(sync, sync.buckets))
-    _run(spark, sync, source_path, root, max_files_per_trigger, trigger)
-    return (sync.read_table("pair_counts", PAIR_COUNTS_SCHEMA)
-            .where(F.col("balls") != 0).drop("bucket"))
+    """Maintain batter-against-bowler counters; returns the pairs with at least one ball."""
+    sync = BallFeedSync(spark, root, FeedTable("pair_counts", PAIR_COUNTS_SCHEMA, pair_changes))
+    sync.run(feed_stream(spark, source_path, max_files_per_trigger), trigger)
+    return summed(sync.written(), PAIR_KEY, COUNTERS).where(F.col("balls") != 0)
 
 
 def run_matrix(spark: SparkSession, source_path: str, labels: DataFrame, root: str,
                max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Keep the k x k cluster matrix current; ``labels`` is a fixed side input."""
     checkpoint_root(spark)
-    labels = labels.checkpoint()
-    sync = BallFeedSync(spark, root, [])
-    sync.views.append(matrix_view(sync, labels))
-    _run(spark, sync, source_path, root, max_files_per_trigger, trigger)
-    return sync.read_table("matrix", MATRIX_SCHEMA)
+    sync = BallFeedSync(spark, root, FeedTable("matrix", MATRIX_SCHEMA, matrix_after(labels.checkpoint())))
+    sync.run(feed_stream(spark, source_path, max_files_per_trigger), trigger)
+    latest = sync.written().agg(F.max("epoch")).first()[0]
+    return sync.written().where(F.col("epoch") == F.lit(latest)).drop("epoch")
 
 
 def _feed_path(data_dir: str) -> str:
@@ -138,25 +116,33 @@ def _feed_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/deliveries*.parquet"
 
 
-def _fresh_root(spark: SparkSession, name: str) -> str:
-    """State folder for one run started from the beginning of the feed.
+def _state_folder(spark: SparkSession, name: str, data_dir: str, *fixed: str) -> str:
+    """State folder of a job over one feed: a later call goes on where the last one stopped.
 
-    Resuming a stopped stream means calling ``run_*`` again with the same root.
+    New files continue the feed. If its first file or one of the ``fixed``
+    inputs was written anew, the job starts again from the beginning.
     """
-    return run_folder(spark, f"streams/{name}/{uuid.uuid4().hex}")
+    def written(path: str, which) -> str:
+        # Only the list of files is read, not what is in them.
+        files = spark.read.format("binaryFile").load(path)
+        return str(files.agg(F.unix_millis(which("modificationTime"))).first()[0])
+
+    since = "-".join([written(_feed_path(data_dir), F.min), *[written(path, F.max) for path in fixed]])
+    return run_folder(spark, f"streams/{name}/{since}", data_dir)
 
 
 def stream_innings_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live innings scoreboard from the feed read as a stream, run to the end of the input."""
-    return run_scoreboard(spark, _feed_path(data_dir), _fresh_root(spark, "scoreboard"))
+    return run_scoreboard(spark, _feed_path(data_dir), _state_folder(spark, "innings", data_dir))
 
 
 def stream_pair_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair counters merged batch by batch into a stored table, run to the end of the input."""
-    return run_pair_counts(spark, _feed_path(data_dir), _fresh_root(spark, "pair_counts"))
+    return run_pair_counts(spark, _feed_path(data_dir), _state_folder(spark, "pairs", data_dir))
 
 
 def stream_matchup_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 64-cell matrix kept current from the feed, with current labels as side input."""
     labels = current_labels(read_table(spark, data_dir, "assignment_log"), K)
-    return run_matrix(spark, _feed_path(data_dir), labels, _fresh_root(spark, "matrix"))
+    root = _state_folder(spark, "matrix", data_dir, f"{data_dir.rstrip('/')}/assignment_log.parquet")
+    return run_matrix(spark, _feed_path(data_dir), labels, root)

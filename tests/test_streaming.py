@@ -11,7 +11,7 @@ import pytest
 from pitchside.plans import scorecards
 from pitchside.plans.scorecards_sql import STREAM_INNINGS_SCOREBOARD_SQL as SCOREBOARD_SQL
 from pitchside.streaming import feeds
-from pitchside.streaming.ball_store import BallFeedSync, _mark
+from pitchside.streaming.ball_store import BallFeedSync, FeedTable
 from tests.compare import assert_same_rows, duckdb_frame
 
 
@@ -69,24 +69,47 @@ def test_pair_counts_survive_stop_and_restart(spark, request, tmp_path, which):
 
 
 def test_replayed_epoch_counts_once(spark, tmp_path, sf0001):
-    """A batch replayed after its outputs were staged (or published) changes nothing."""
+    """A batch replayed after it failed half-way, or after it ended, changes nothing."""
     feed = spark.read.parquet(os.path.join(sf0001, "deliveries.parquet"))
     first, second = feed.randomSplit([0.5, 0.5], seed=7)
-    sync = BallFeedSync(spark, str(tmp_path / "run"), [])
-    sync.views.append(feeds.pair_counts_view(sync, sync.buckets))
+    failures = [None, RuntimeError("stopped between the two tables")]
+
+    def rows(changes, last):
+        failure = failures.pop(0) if failures else None
+        if failure:
+            raise failure
+        return feeds.pair_changes(changes, last)
+
+    sync = BallFeedSync(spark, str(tmp_path / "run"), FeedTable("pair_counts", feeds.PAIR_COUNTS_SCHEMA, rows))
     sync.process(first, 0)
-    # Staged but not published: the failure happened between the two phases.
-    stage = f"{sync.root}/staging/epoch=1"
-    assert sync._stage(second, 1, stage)
-    _mark(spark, f"{stage}/_READY")
+    with pytest.raises(RuntimeError):
+        sync.process(second, 1)
     sync.process(second, 1)
     sync.process(second, 1)
-    sync.process(first, 0)
-    counts = (sync.read_table("pair_counts", feeds.PAIR_COUNTS_SCHEMA)
-              .where("balls != 0").drop("bucket"))
+    counts = feeds.summed(sync.written(), feeds.PAIR_KEY, feeds.COUNTERS).where("balls != 0")
     assert_same_rows(counts.toPandas(), scorecards.delivery_pair_counts(spark, sf0001).toPandas())
 
 
+def test_registered_job_goes_on_with_new_files_only(spark, tmp_path, sf0001):
+    """The second call reads what arrived since the first; a feed written anew starts again."""
+    staged, live = tmp_path / "all", tmp_path / "live"
+    staged.mkdir()
+    live.mkdir()
+    paths = _split_feed(sf0001, str(staged), 2)
+    os.link(paths[0], live / "deliveries-0.parquet")
+    feeds.stream_innings_scoreboard(spark, str(live))
+    os.link(paths[1], live / "deliveries-1.parquet")
+    board = feeds.stream_innings_scoreboard(spark, str(live))
+    assert_same_rows(board.toPandas(), duckdb_frame(SCOREBOARD_SQL, sf0001))
+    read = BallFeedSync(spark, feeds._state_folder(spark, "innings", str(live)),
+                        FeedTable("scoreboard", feeds.SCOREBOARD_SCHEMA, feeds.innings_changes)).written()
+    assert sorted(row["epoch"] for row in read.select("epoch").distinct().collect()) == [0, 1]
+    os.utime(live / "deliveries-0.parquet", (2_000_000, 2_000_000))
+    os.utime(live / "deliveries-1.parquet", (2_000_010, 2_000_010))
+    again = feeds.stream_innings_scoreboard(spark, str(live))
+    assert_same_rows(again.toPandas(), duckdb_frame(SCOREBOARD_SQL, sf0001))
+
+
 def test_matrix_equals_batch_matrix(spark, tmp_path, feed_dir, sf0001):
     from pitchside.operators.labels import current_labels
     from pitchside.sources.tables import read_table
