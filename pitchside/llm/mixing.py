@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.llm.store import keep
+from pitchside.llm.tokens import default_vocabulary, token_count
 
 Path = tuple[str | None, ...]
 
@@ -87,12 +88,12 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[Path, float
 
 def plan_mix(documents: DataFrame, levels: dict[str, Column], weights: dict[Path, float] | None = None,
              budget: float | None = None, epochs: float = 4.0, temperature: float = 0.7, seed: int = 7,
-             rows_per_bucket: int = 100_000) -> DataFrame:
+             rows_per_bucket: int = 100_000, vocabulary: str | None = None) -> DataFrame:
     """Decide how often each document is used; adds ``tokens``, ``copies`` and the level columns.
 
     ``levels`` names the tree's levels from the top and how to read them from
     a row. ``budget`` is the number of tokens wanted, by default all there
-    are. A token is taken as four bytes of text. A leaf with room for 2.3
+    are. Tokens are counted with ``vocabulary``, the one that packing uses. A leaf with room for 2.3
     epochs uses each document twice, and documents for another 0.3 epochs a
     third time: the first ones in an order drawn from the seed and the epoch,
     up to the document whose middle passes the mark.
@@ -105,7 +106,7 @@ def plan_mix(documents: DataFrame, levels: dict[str, Column], weights: dict[Path
     text = F.coalesce(F.col("text"), F.lit(""))
     marked = documents.withColumns({
         **dict(zip(names, levels.values(), strict=True)),
-        "tokens": F.ceil(F.octet_length(text) / 4).cast("long"), "mix_row": F.xxhash64("doc_id", text)})
+        "tokens": token_count(text, vocabulary or default_vocabulary()), "mix_row": F.xxhash64("doc_id", text)})
     narrow = keep(marked.select(*names, "tokens", "mix_row"))
     leaves = keep(narrow.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows")))
     totals = leaves.agg(F.sum("tokens"), F.sum("rows")).first()

@@ -15,8 +15,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from pitchside.llm.wordhash import SPACE, TextBlock
+from pitchside.llm.wordhash import SPACE, TextBlock, blocks
 
 # How the vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -110,3 +112,14 @@ def _cuts(block: TextBlock) -> np.ndarray:
 def token_table(vocabulary: str) -> TokenTable:
     """One table per worker process and vocabulary."""
     return TokenTable(vocabulary)
+
+
+def token_count(text: Column, vocabulary: str) -> Column:
+    """Number of tokens of each text, without an end token; 0 for a null text."""
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        table = token_table(vocabulary)
+        sizes = [np.diff(table.encode(texts.slice(start, stop - start))[1]) - 1 for start, stop in blocks(texts)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]), pa.int64())
+
+    return count(F.coalesce(text, F.lit("")))
