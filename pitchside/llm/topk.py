@@ -5,6 +5,8 @@ triangle inequality, the largest difference between a query's and a
 candidate's pivot distances is a lower bound of their own distance, and with
 the vector lengths an upper bound of their inner product. Candidates are
 evaluated in the order of that bound until it falls below the k-th best score.
+The same bound holds for whole blocks of vectors with similar distances, so
+blocks that cannot reach a query's floor are never sent to it.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.llm.store import keep
+from pitchside.llm.store import beside, keep
 
 SCALE = 256
 CHUNK = 512
@@ -79,6 +81,38 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
             yield query_ids[q], ids, scores
 
 
+def in_blocks(vectors: DataFrame, blocks: int, name: str) -> DataFrame:
+    """Deal vectors into about ``blocks`` blocks of similar size, neighbours together, numbered from 0 as ``name``.
+
+    Vectors are ordered by their nearest pivot and their distance to it. Ids
+    come last in that order, so equal vectors can be split as well.
+    """
+    parts = keep(vectors.repartitionByRange(blocks, "pivot", F.array_min("distances"), "vec_id")
+                 .withColumn("part", F.spark_partition_id()))
+    last = parts.agg(F.max("part")).first()[0] or 0
+    return parts.withColumn(name, F.floor(F.col("part") * min(blocks, last + 1) / (last + 1))).drop("part")
+
+
+def reachable_blocks(queries: DataFrame, rows: DataFrame, pivots: int) -> DataFrame:
+    """Pairs ``query_block, row_block`` in which some row may reach the floor of some query."""
+    def outline(df: DataFrame, block: str, side: str) -> DataFrame:
+        distance = [F.col("distances")[i] for i in range(pivots)]
+        return df.groupBy(block).agg(F.array(*map(F.min, distance)).alias(f"{side}_low"),
+                                     F.array(*map(F.max, distance)).alias(f"{side}_high"),
+                                     F.max("square").alias(f"{side}_square"), F.min("floor").alias(f"{side}_floor"))
+
+    row_outline = keep(outline(rows, "row_block", "row"))
+    every_block = F.sequence(F.lit(0).cast("long"), F.lit(row_outline.agg(F.max("row_block")).first()[0]).cast("long"))
+    pairs = (outline(queries, "query_block", "query").withColumn("row_block", F.explode(every_block))
+             .join(row_outline, "row_block"))
+    gaps = [F.greatest(F.col("row_low")[i] - F.col("query_high")[i], F.col("query_low")[i] - F.col("row_high")[i])
+            for i in range(pivots)]
+    apart = F.array_max(F.array(F.lit(0.0), *gaps))
+    squares = F.col("query_square") + F.col("row_square")
+    bound = (squares - apart * apart) / 2 + squares * 1e-9 + 1e-3
+    return keep(pairs.filter(bound >= F.col("query_floor")).select("query_block", "row_block"))
+
+
 def top_matches(vectors: DataFrame, k: int = 5, every: int = 50, pivots: int = 32, sample: int = 2048,
                 block: int = 8192) -> DataFrame:
     """The k rows with the largest inner product for each query, over all rows.
@@ -87,12 +121,13 @@ def top_matches(vectors: DataFrame, k: int = 5, every: int = 50, pivots: int = 3
     never finds its own id. Returns ``query_id, rank, vec_id, score``, ties to
     the smaller id. Null ids and vectors that are null or hold a null or
     non-finite component take no part. Shorter vectors count as padded with
-    zeros. Of several rows with one id, the one with the smallest components counts. With fewer than k candidates all are
-    returned.
+    zeros. Of several rows with one id, the one with the smallest components
+    counts. With fewer than k candidates all are returned.
 
-    Rows and queries are dealt into blocks of about ``block`` rows; each pair
-    of a query block and a row block is one task's work, so memory is bounded.
-    The pivots come from a bounded sample of the rows.
+    Pivot distances are stored with each row. Rows and queries are dealt into
+    blocks of about ``block`` neighbours, and only pairs of blocks whose bound
+    reaches a query's floor meet, one pair at a time, so memory is bounded. The
+    pivots and floors come from a bounded sample of the rows.
     """
     rows = keep(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), quantised(F.col("embedding")).alias("v"))
                 .filter("vec_id is not null and v is not null").groupBy("vec_id").agg(F.min("v").alias("v")))
@@ -112,34 +147,40 @@ def top_matches(vectors: DataFrame, k: int = 5, every: int = 50, pivots: int = 3
     picked = picked.sort_values("vec_id")
     known, known_ids = matrix(picked["v"]), picked["vec_id"].to_numpy()
     pivot_rows = choose_pivots(known, pivots)
-    row_blocks, query_blocks = total // block + 1, total // every // block + 1
+    schema = "vec_id long, v array<long>, distances array<double>, pivot int, square double, floor double"
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Distances to all pivots, and for queries the k-th best score within the sample."""
+        for batch in batches:
+            own, ids = matrix(batch["v"]), batch["vec_id"].to_numpy()
+            distances, floors = pivot_distances(own, pivot_rows), np.full(len(ids), -np.inf)
+            asking = np.flatnonzero(ids % every == 0)
+            if len(known) > k and len(asking):
+                scores = own[asking] @ known.T
+                scores[ids[asking][:, None] == known_ids] = -np.inf
+                least = np.partition(scores, -k, axis=1)[:, -k]
+                floors[asking] = least - 1e-12 * np.abs(least) - 1e-3
+            yield batch.assign(distances=list(distances), pivot=distances.argmin(1) if len(pivot_rows) else 0,
+                               square=(own ** 2).sum(1), floor=floors)
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(left) and len(right):
-            queries, candidates = matrix(left["v"]), matrix(right["v"])
-            ids = left["vec_id"].to_numpy()
-            # The k-th best score within the sample is a floor for every block.
-            floors = np.full(len(ids), -np.inf)
-            if len(known) > k:
-                scores = queries @ known.T
-                scores[ids[:, None] == known_ids] = -np.inf
-                floors = np.partition(scores, -k, axis=1)[:, -k] * (1 - 1e-12) - 1e-3
-            tables = pivot_distances(queries, pivot_rows), pivot_distances(candidates, pivot_rows)
-            for query, best, score in best_of_block(queries, ids, candidates, right["vec_id"].to_numpy(),
-                                                    tables, floors, k):
+            tables = np.stack(left["distances"]), np.stack(right["distances"])
+            for query, best, score in best_of_block(matrix(left["v"]), left["vec_id"].to_numpy(), matrix(right["v"]),
+                                                    right["vec_id"].to_numpy(), tables, left["floor"].to_numpy(), k):
                 found.append(pd.DataFrame({"query_id": query, "vec_id": best, "score": score}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
-    def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        """Each row in its own block, once for every block of the other side."""
-        return (df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long")))))
-
+    measured = keep(rows.mapInPandas(measure, schema))
+    candidates = in_blocks(measured, total // block + 1, "row_block")
+    queries = in_blocks(measured.filter(F.col("vec_id") % every == 0), total // every // block + 1, "query_block")
+    pairs = beside(reachable_blocks(queries, candidates, len(pivot_rows)))
     keys = ["query_block", "row_block"]
-    queries = dealt(rows.filter(F.col("vec_id") % every == 0), *keys[:1], query_blocks, keys[1], row_blocks)
-    candidates = dealt(rows, keys[1], row_blocks, keys[0], query_blocks)
-    best = (queries.groupBy(*keys).cogroup(candidates.groupBy(*keys))
+    columns = [*keys, "vec_id", "v", "distances", "floor"]
+    # Both sides come from one table; new names for the columns of one side tell them apart.
+    asking = queries.join(pairs, "query_block").select(columns).toDF(*columns)
+    best = (asking.groupBy(*keys).cogroup(candidates.join(pairs, "row_block").select(columns).groupBy(*keys))
             .applyInPandas(search, "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

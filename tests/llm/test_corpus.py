@@ -273,6 +273,33 @@ def test_top_matches_equal_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_top_matches_skip_blocks_out_of_reach(spark, monkeypatch):
+    """Three far groups of vectors, one of them equal copies: most block pairs never meet, no match is lost."""
+    draw = np.random.default_rng(5)
+    centres = np.array([[90.0, 0, 0, 0], [0, 90, 0, 0], [0, 0, 90, 0]])
+    vectors = (centres[np.arange(600) % 3] + draw.normal(size=(600, 4)) * (np.arange(600) % 3 > 0)[:, None]).round(3)
+    met = []
+    reachable = topk.reachable_blocks
+
+    def watched(queries, rows, pivots):
+        pairs = reachable(queries, rows, pivots)
+        met.append((pairs.count(), queries.select("query_block").distinct().count() * rows.select("row_block").distinct().count()))
+        return pairs
+
+    monkeypatch.setattr(topk, "reachable_blocks", watched)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {tuple(r) for r in topk.top_matches(table, every=10, block=10).collect()}
+    whole = np.floor(256 * vectors).astype(int)
+    expected = set()
+    for i in range(0, 600, 10):
+        scores = whole @ whole[i]
+        best = [j for j in np.lexsort((np.arange(600), -scores)) if j != i][:5]
+        expected |= {(i, r, int(j), int(scores[j])) for r, j in enumerate(best, 1)}
+    assert found == expected
+    pairs, possible = met[0]
+    assert pairs < possible / 2
+
+
 def test_archive_round_trip_and_pushdown(spark, tmp_path):
     same = "<p>" + "é" * 100
     pages = [(3, "u\r\nWARC-Type: x", same), (1, None, same), (2, "v", "short"), (4, "v", "short"), (5, "w", None), (1, "z", same)]
