@@ -32,7 +32,11 @@ def quantised(vector: Column) -> Column:
 
 
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """Rows of the sample far from each other, each the farthest from those before it."""
+    """Rows of the sample far from each other, each the farthest from those before it.
+
+    They are returned as a chain from one to the nearest left, so that pivots
+    with close numbers lie close together.
+    """
     chosen = [0] if len(sample) else []
     distance = np.full(len(sample), np.inf)
     while len(chosen) < min(count, len(sample)):
@@ -40,7 +44,11 @@ def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
         if distance.max() == 0:
             break
         chosen.append(int(distance.argmax()))
-    return sample[chosen]
+    chain = chosen[:1]
+    while len(chain) < len(chosen):
+        left = [row for row in chosen if row not in chain]
+        chain.append(left[int(((sample[left] - sample[chain[-1]]) ** 2).sum(1).argmin())])
+    return sample[chain]
 
 
 def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
