@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.session import checkpoint_root
-from pitchside.llm.store import keep
+from pitchside.llm.store import beside, keep
 from pitchside.llm.wordhash import SPACE, TextBlock, blocks, mix, windows
 
 ORDER = 4  # characters in the longest n-gram; each takes 16 of a long's 64 bits
@@ -96,16 +97,24 @@ def count_grams(documents: DataFrame, order: int = ORDER) -> DataFrame:
             .groupBy("gram").agg(F.sum("n").alias("n")))
 
 
+class ModelFile(NamedTuple):
+    """A file of sorted n-grams, with its first and last one."""
+
+    uri: str
+    first: int
+    last: int
+
+
 @dataclass
 class LanguageModel:
-    """Names of the files that hold the n-grams, sorted and without overlap.
+    """The files that hold the n-grams, sorted and without overlap.
 
     ``seen[k]`` holds n-grams of ``k`` characters and their log probability,
     ``backoff[k]`` their log weight as a context that lacks the next character.
     """
 
-    seen: dict[int, list[str]]
-    backoff: dict[int, list[str]]
+    seen: dict[int, list[ModelFile]]
+    backoff: dict[int, list[ModelFile]]
     unknown: float
 
     def log_probabilities(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
@@ -136,13 +145,16 @@ def _read_file(uri: str) -> tuple[np.ndarray, np.ndarray]:
     return table["gram"].to_numpy(), table["value"].to_numpy()
 
 
-def _look_up(files: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _look_up(files: list[ModelFile], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Value of each n-gram and whether it was found; only files that may hold one are read."""
     value, found = np.zeros(len(keys)), np.zeros(len(keys), bool)
     rank = np.argsort(keys.view(np.int64))
     wanted = keys.view(np.int64)[rank]
     for file in files:
-        grams, values = _read_file(file)
-        start, stop = np.searchsorted(wanted, grams[0]), np.searchsorted(wanted, grams[-1], side="right")
+        start, stop = np.searchsorted(wanted, file.first), np.searchsorted(wanted, file.last, side="right")
+        if start == stop:
+            continue
+        grams, values = _read_file(file.uri)
         at = np.searchsorted(grams, wanted[start:stop])
         value[rank[start:stop]], found[rank[start:stop]] = values[at], grams[at] == wanted[start:stop]
     return value, found
@@ -201,10 +213,11 @@ def load_model(estimates: DataFrame) -> LanguageModel:
     (estimates.withColumn("value", F.col("value").cast("float")).repartitionByRange(*keys).sortWithinPartitions(*keys)
      .write.partitionBy("is_context", "k").option("maxRecordsPerFile", FILE_ROWS).parquet(folder))
     stored = spark.read.schema("gram long, value float, is_context boolean, k int").parquet(folder)
-    files = stored.groupBy("is_context", "k", F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("n")).collect()
-    parts: dict[bool, dict[int, list[str]]] = {False: {}, True: {}}
+    files = (stored.groupBy("is_context", "k", F.col("_metadata.file_path").alias("file"))
+             .agg(F.count("*").alias("n"), F.min("gram").alias("first"), F.max("gram").alias("last")).collect())
+    parts: dict[bool, dict[int, list[ModelFile]]] = {False: {}, True: {}}
     for row in files:
-        parts[row.is_context].setdefault(row.k, []).append(row.file)
+        parts[row.is_context].setdefault(row.k, []).append(ModelFile(row.file, row.first, row.last))
     if not parts[False]:
         return LanguageModel({}, {}, 0.0)
     del parts[True][0]
@@ -261,7 +274,8 @@ def perplexity_rules(documents: DataFrame, width: float = 0.2, spread: float = 3
               .agg(F.percentile_approx("loss", 0.5, 10_000).alias("middle")))
     room = F.lit(width) + spread / F.sqrt(F.greatest(F.col("n_letters"), F.lit(1)))
     inside = F.coalesce(F.abs(F.col("loss") - F.col("middle")) <= room, F.lit(False))
-    return (measured.join(middle, "lang", "left")
+    # One language may hold most texts: a small table of medians goes to every task, so the texts stay where they are.
+    return (measured.join(beside(keep(middle)), "lang", "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & inside).alias("kept"), F.exp("loss").alias("perplexity"),
                     F.exp("middle").alias("language_median")))

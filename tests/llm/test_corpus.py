@@ -82,6 +82,11 @@ def test_model_in_many_files_equals_one_file(spark, monkeypatch):
     parts = perplexity.load_model(estimates)
     assert len(parts.seen[4]) > len(whole.seen[4])
     assert parts.log_probabilities(grams) == pytest.approx(whole.log_probabilities(grams))
+    opened = []
+    read = perplexity._read_file
+    monkeypatch.setattr(perplexity, "_read_file", lambda uri: opened.append(uri) or read(uri))
+    parts.log_probabilities(perplexity.character_grams(pa.array(["abca"]))[0])
+    assert len(opened) == 1
 
 
 def test_rules_on_odd_rows(odd_documents):
