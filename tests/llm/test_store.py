@@ -24,3 +24,12 @@ def test_lines_removed_do_not_depend_on_how_tables_are_joined(spark, monkeypatch
     expected = sorted(map(tuple, lines.dedupe_lines(docs).collect()))
     monkeypatch.setattr(store, "BROADCAST_ROWS", 0)
     assert sorted(map(tuple, lines.dedupe_lines(docs).collect())) == expected
+
+
+def test_kept_tables_leave_no_shuffle_behind(spark):
+    tracker = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    before = tracker.shuffleStatuses().size()
+    kept = store.keep(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count())
+    assert kept.count() == 7
+    # Counting adds one shuffle of its own.
+    assert tracker.shuffleStatuses().size() <= before + 1
