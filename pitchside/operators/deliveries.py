@@ -19,6 +19,8 @@ BALL_KEY = ["match_id", "innings", "seq"]
 INNINGS_KEY = ["match_id", "innings"]
 MAX_WICKETS = 10
 BALLS_PER_OVER = 6
+# Sorting this many balls takes a task about 150 MB.
+BALLS_PER_TASK = 500_000
 
 
 def innings_order():
@@ -36,6 +38,20 @@ def before_this_ball():
     return innings_order().rowsBetween(Window.unboundedPreceding, -1)
 
 
+def tasks_for(feed: DataFrame) -> int:
+    """How many tasks share the feed's balls; counting a table of files reads no column."""
+    return feed.count() // BALLS_PER_TASK + 1
+
+
+def spread(balls: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over ``tasks`` tasks if the session's partitions would get too large.
+
+    Otherwise the rows stay where they are and Spark shuffles them as needed.
+    """
+    usual = int(balls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return balls.repartition(tasks, *keys) if tasks > usual else balls
+
+
 def latest_balls(deliveries: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``(match_id, innings, seq)``: the version with the latest ``recorded_at``.
 
@@ -43,12 +59,14 @@ def latest_balls(deliveries: DataFrame, columns: list[str] | None = None) -> Dat
     of ``(recorded_at, columns...)`` is deterministic. ``columns`` limits the
     carried columns (all by default), so the shuffle moves only what the
     caller needs. The feed is partitioned by match first: windows and
-    aggregates per innings or match that follow need no further shuffle.
+    aggregates per innings or match that follow need no further shuffle. The
+    number of partitions grows with the feed, so that of a task does not.
     """
     if columns is None:
         columns = [c for c in deliveries.columns if c not in BALL_KEY and c != "recorded_at"]
     columns = [c for c in columns if c not in BALL_KEY and c != "recorded_at"]
-    latest = (deliveries.select(*BALL_KEY, "recorded_at", *columns).repartition("match_id").groupBy(*BALL_KEY)
+    feed = deliveries.select(*BALL_KEY, "recorded_at", *columns)
+    latest = (spread(feed.repartition("match_id"), tasks_for(deliveries), "match_id").groupBy(*BALL_KEY)
               .agg(F.max(F.struct("recorded_at", *columns)).alias("v")))
     return latest.select(*BALL_KEY, "v.recorded_at", *[F.col("v." + c).alias(c) for c in columns])
 
