@@ -2,34 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions import probability as P
 from pitchside.operators.cells import with_cell_arrays
+from pitchside.operators.deliveries import spread, tasks_for
 from pitchside.operators.matchups import CELL_KEY
 from pitchside.session import checkpoint_root
 
 HALF = 0.5
 
 
-def labelled_balls(balls: DataFrame, labels: DataFrame, parts: int = 16) -> DataFrame:
+def labelled_balls(balls: DataFrame, labels: DataFrame, feed: DataFrame) -> DataFrame:
     """Balls with a known bowler whose batter and bowler both have a current label.
 
-    A few players take part in a large share of all balls. Labels are repeated
-    ``parts`` times and balls dealt over the copies by their number in the
-    innings, so no task of the join holds one player's whole career.
+    ``feed`` is the table that the latest ``balls`` come from. A match has few
+    players, so their labels are gathered into one row per match, which joins
+    the balls where these lie. No ball is shuffled by player, and a long
+    career costs a task one row per match.
     """
-    copies = labels.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    known = balls.where(F.col("bowler").isNotNull()).withColumn("part", F.pmod("seq", F.lit(parts)))
-    for role, player, cluster in (("batting", "batter", "bat_cluster"), ("bowling", "bowler", "bowl_cluster")):
-        own = copies.where(F.col("role") == role).select(F.col("player").alias(player), "part",
-                                                         F.col("cluster_number").alias(cluster))
-        known = known.join(own, [player, "part"])
-    return known.drop("part")
+    tasks = tasks_for(feed)
+    roles = F.array(*[F.struct(F.lit(role).alias("role"), F.col(player).alias("player"))
+                      for role, player in (("batting", "batter"), ("bowling", "bowler"))])
+    players = feed.select("match_id", F.inline(roles)).distinct()
+    known = spread(players, tasks, "role", "player").join(labels, ["role", "player"])
 
+    def by_player(role: str) -> Column:
+        entry = F.when(F.col("role") == role, F.struct("player", "cluster_number"))
+        return F.map_from_entries(F.collect_list(entry))
 
-def sample_outcomes(balls: DataFrame, labels: DataFrame, cells: DataFrame, seed: int = 42) -> DataFrame:
+    of_match = (spread(known, tasks, "match_id").groupBy("match_id")
+                .agg(by_player("batting").alias("batters"), by_player("bowling").alias("bowlers")))
+    return (balls.where(F.col("bowler").isNotNull()).join(of_match, "match_id")
+            .withColumns({"bat_cluster": F.col("batters")[F.col("batter")], "bowl_cluster": F.col("bowlers")[F.col("bowler")]})
+            .where("bat_cluster is not null and bowl_cluster is not null").drop("batters", "bowlers"))
+
+
+def sample_outcomes(balls: DataFrame, labels: DataFrame, cells: DataFrame, feed: DataFrame, seed: int = 42) -> DataFrame:
     """A repeatable run outcome for every labelled ball from its cell's cumulative bounds.
 
     The uniform number comes from a hash of the seed and the ball key, so the
@@ -37,13 +47,13 @@ def sample_outcomes(balls: DataFrame, labels: DataFrame, cells: DataFrame, seed:
     most k x k rows and is broadcast.
     """
     cdf = with_cell_arrays(cells).select(*CELL_KEY, "cdf")
-    drawn = (labelled_balls(balls, labels).join(F.broadcast(cdf), CELL_KEY)
+    drawn = (labelled_balls(balls, labels, feed).join(F.broadcast(cdf), CELL_KEY)
              .withColumn("u", P.uniform_draw(seed, F.col("match_id"), F.col("innings"), F.col("seq"))))
     return drawn.select("match_id", "innings", "seq", "u",
                         P.pick_outcome(F.col("u"), F.col("cdf")).alias("outcome"))
 
 
-def survival_curve(balls: DataFrame, labels: DataFrame, cells: DataFrame) -> DataFrame:
+def survival_curve(balls: DataFrame, labels: DataFrame, cells: DataFrame, feed: DataFrame) -> DataFrame:
     """Running product of cell survival per batter over all their balls.
 
     Balls are ordered by ``(match_id, innings, seq)``. ``first_below`` marks
@@ -59,10 +69,10 @@ def survival_curve(balls: DataFrame, labels: DataFrame, cells: DataFrame) -> Dat
     """
     checkpoint_root(balls.sparkSession)
     s = P.survival(F.col("dismissals"), F.col("balls"))
-    per_ball = (labelled_balls(balls, labels)
+    per_ball = (labelled_balls(balls, labels, feed)
                 .join(F.broadcast(cells.select(*CELL_KEY, s.alias("s"))), CELL_KEY)
                 .select("batter", "match_id", "innings", "seq", "s"))
-    in_match = Window.partitionBy("batter", "match_id").orderBy("innings", "seq")
+    in_match = Window.partitionBy("match_id", "batter").orderBy("innings", "seq")
     whole_match = in_match.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = (per_ball
              .withColumn("local", F.product("s").over(

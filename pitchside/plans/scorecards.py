@@ -157,13 +157,15 @@ def match_scorecards(spark: SparkSession, data_dir: str, table: str | None = Non
 def sample_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable drawn outcome for every labelled ball of the feed (seed 42)."""
     return B.sample_outcomes(_balls(spark, data_dir, ["batter", "bowler"]),
-                             _labels(spark, data_dir), _cells(spark, data_dir), seed=42)
+                             _labels(spark, data_dir), _cells(spark, data_dir),
+                             read_table(spark, data_dir, "deliveries"), seed=42)
 
 
 def survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running survival product per batter over all their labelled balls."""
     return B.survival_curve(_balls(spark, data_dir, ["batter", "bowler"]),
-                            _labels(spark, data_dir), _cells(spark, data_dir))
+                            _labels(spark, data_dir), _cells(spark, data_dir),
+                            read_table(spark, data_dir, "deliveries"))
 
 
 def delivery_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The ball feed is dealt over more tasks as it grows."""
+"""The ball feed is dealt over more tasks as it grows, and no ball is shuffled by player."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
+from pitchside.operators import ball_outcomes as B
 from pitchside.operators import deliveries as D
 
 
@@ -23,3 +24,18 @@ def test_partitions_grow_with_the_feed(spark, feed, monkeypatch):
     latest = D.latest_balls(feed)
     assert latest.count() == 2000
     assert latest.rdd.getNumPartitions() == 2050 // 50 + 1
+
+
+@pytest.mark.parametrize("size", [50, 500_000])
+def test_labels_meet_balls_by_match(spark, feed, monkeypatch, size):
+    monkeypatch.setattr(D, "BALLS_PER_TASK", size)
+    labels = spark.createDataFrame(
+        [("batter 0", "batting", 3), ("batter 1", "batting", 4), ("batter 2", "bowling", 5),
+         ("bowler 1", "bowling", 6), ("bowler 2", "bowling", 7), ("bowler 2", "batting", 0)],
+        "player string, role string, cluster_number int")
+    found = B.labelled_balls(D.latest_balls(feed, ["batter", "bowler"]), labels, feed)
+    assert "hashpartitioning(batter" not in found._jdf.queryExecution().toString()
+    clusters = {"batter 0": 3, "batter 1": 4, "bowler 1": 6, "bowler 2": 7}
+    expected = sorted((i // 100, i % 100, clusters[f"batter {i % 3}"], clusters[f"bowler {i % 4}"])
+                      for i in range(2000) if i % 10 and i % 3 < 2 and i % 4 in (1, 2))
+    assert sorted((r.match_id, r.seq, r.bat_cluster, r.bowl_cluster) for r in found.collect()) == expected
