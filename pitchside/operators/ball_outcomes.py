@@ -80,10 +80,12 @@ def survival_curve(balls: DataFrame, labels: DataFrame, cells: DataFrame, feed:
              .withColumn("local_prev", F.coalesce(F.product("s").over(
                  in_match.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0)))
              .withColumn("total", F.product("s").over(whole_match)).drop("s").checkpoint())
+    tasks = tasks_for(feed)
+    local = spread(local, tasks, "batter", "match_id")
     match_totals = local.groupBy("batter", "match_id").agg(F.first("total").alias("total"))
     earlier_matches = Window.partitionBy("batter").orderBy("match_id").rowsBetween(
         Window.unboundedPreceding, -1)
-    before = match_totals.select(
+    before = spread(match_totals, tasks, "batter").select(
         "batter", "match_id",
         F.coalesce(F.product("total").over(earlier_matches), F.lit(1.0)).alias("before"))
     joined = local.join(before, ["batter", "match_id"])
