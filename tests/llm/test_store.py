@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from pitchside.llm import lines, store
@@ -26,10 +28,18 @@ def test_lines_removed_do_not_depend_on_how_tables_are_joined(spark, monkeypatch
     assert sorted(map(tuple, lines.dedupe_lines(docs).collect())) == expected
 
 
-def test_kept_tables_leave_no_shuffle_behind(spark):
-    tracker = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    before = tracker.shuffleStatuses().size()
+def test_kept_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[str]:
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffle_files()
     kept = store.keep(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count())
+    # Files are removed in the background.
+    for _ in range(50):
+        if not shuffle_files() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffle_files() - before
     assert kept.count() == 7
-    # Counting adds one shuffle of its own.
-    assert tracker.shuffleStatuses().size() <= before + 1
