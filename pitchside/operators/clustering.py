@@ -20,6 +20,8 @@ from pitchside.operators.features import FEATURES
 
 Centres = list[tuple[float, float, float]]
 TOLERANCE = 1e-9
+# Centres that move less than this have settled; one row in a cluster of millions still moves them more.
+SETTLED = 1e-6
 
 
 def squared_distance(centre, cols=FEATURES) -> Column:
@@ -50,7 +52,8 @@ def _farthest_point(labelled: DataFrame, centres: Centres) -> tuple[float, ...]
 def lloyd_refine(features: DataFrame, centres: Centres, k: int) -> Centres:
     """Lloyd steps until no row is nearer to another cluster's mean than to its own.
 
-    Each step is two aggregates over the (persisted) features. When fewer than
+    Each step is two aggregates over the (persisted) features, so it should
+    start from centres that have almost settled. When fewer than
     k labels are in use, the row farthest from its centre starts a new
     cluster, so k labels are used whenever there are k distinct rows.
 
@@ -60,13 +63,14 @@ def lloyd_refine(features: DataFrame, centres: Centres, k: int) -> Centres:
     halfway between two means could change sides forever. A few more steps let
     true ties settle.
     """
-    target = features.select(*FEATURES).distinct().limit(k).count()
-    centres, ties = list(centres)[:k], 0
+    centres, ties, target = list(centres)[:k], 0, None
     while True:
         labelled = features.withColumn("label", nearest_centre(centres))
         means = _means(labelled)
         new = [means[i][0] for i in sorted(means)]
-        if len(new) < target:
+        if len(new) < k and target is None:
+            target = features.select(*FEATURES).distinct().limit(k).count()
+        if len(new) < (target or 0):
             centres = new + [_farthest_point(labelled, centres)]
             continue
         if len(new) < len(centres):
@@ -82,10 +86,14 @@ def lloyd_refine(features: DataFrame, centres: Centres, k: int) -> Centres:
         centres = new
 
 
-def fit_kmeans(features: DataFrame, k: int = 8, seed: int = 1, max_iter: int = 100) -> Centres:
-    """Centres of a stable k-means partition of ``features`` (``f1, f2, f3``)."""
+def fit_kmeans(features: DataFrame, k: int = 8, seed: int = 1, max_iter: int = 10_000) -> Centres:
+    """Centres of a stable k-means partition of ``features`` (``f1, f2, f3``).
+
+    More rows take more steps to settle. Spark ML takes them all, since its
+    steps are far cheaper than those of ``lloyd_refine``, which confirms the end.
+    """
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(assembled)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=SETTLED, featuresCol="features").fit(assembled)
     start = [tuple(float(x) for x in c) for c in model.clusterCenters()]
     return lloyd_refine(features, start, k)
 

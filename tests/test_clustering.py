@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pitchside.operators import clustering as C
 from pitchside.plans import segmentation
@@ -99,3 +100,14 @@ def test_refine_splits_until_k_labels_are_used(spark):
     fitted = C.lloyd_refine(df, [(0.0, 0.0, 0.0)], 8)
     labels = C.assign(df, fitted).toPandas().set_index("player")["cluster_number"]
     assert_stable(pdf.set_index("player")[["f1", "f2", "f3"]], labels)
+
+
+def test_centres_have_settled_before_they_are_refined(spark, monkeypatch):
+    # Evenly spread rows take more than a hundred steps to settle; refining, which is slow, only confirms the end.
+    steps, means = [], C._means
+    monkeypatch.setattr(C, "_means", lambda *args: steps.append(1) or means(*args))
+    even = spark.range(30_000, numPartitions=2).select(
+        F.col("id").cast("double").alias("f1"), F.lit(0.0).alias("f2"), F.lit(0.0).alias("f3")).persist()
+    assert len(C.fit_kmeans(even)) == 8
+    even.unpersist()
+    assert len(steps) <= 3
