@@ -10,11 +10,14 @@ centres as literals, so it needs no join and no shuffle.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from pitchside.operators.features import FEATURES
 
@@ -22,6 +25,7 @@ Centres = list[tuple[float, float, float]]
 TOLERANCE = 1e-9
 # Centres that move less than this have settled; one row in a cluster of millions still moves them more.
 SETTLED = 1e-6
+FITS_AT_ONCE = 6
 
 
 def squared_distance(centre, cols=FEATURES) -> Column:
@@ -131,18 +135,24 @@ def scale_features(features: DataFrame) -> tuple[DataFrame, list[float]]:
 
 
 def sweep(features: DataFrame, ks, seed: int = 1, max_iter: int = 100) -> list[tuple[int, float, float]]:
-    """Cost and silhouette of a k-means fit for every k in ``ks``."""
+    """Cost and silhouette of a k-means fit for every k in ``ks``.
+
+    A fit is a long chain of short passes that leave most of a cluster idle,
+    so the fits run side by side.
+    """
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction",
                                     distanceMeasure="squaredEuclidean")
-    out = []
-    for k in ks:
+
+    def fit(k: int) -> tuple[int, float, float]:
         model = KMeans(k=k, seed=seed, maxIter=max_iter).fit(assembled)
         predictions = model.transform(assembled)
         used = predictions.select("prediction").distinct().count()
         silhouette = evaluator.evaluate(predictions) if used > 1 else None
-        out.append((k, float(model.summary.trainingCost), silhouette))
-    return out
+        return k, float(model.summary.trainingCost), silhouette
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        return list(pool.map(inheritable_thread_target(features.sparkSession)(fit), ks))
 
 
 def cluster_profiles(labelled: DataFrame) -> DataFrame:

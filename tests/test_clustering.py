@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -111,3 +113,10 @@ def test_centres_have_settled_before_they_are_refined(spark, monkeypatch):
     assert len(C.fit_kmeans(even)) == 8
     even.unpersist()
     assert len(steps) <= 3
+
+
+def test_sweep_fits_several_numbers_of_clusters_at_once(spark, monkeypatch):
+    together, fit = threading.Barrier(2, timeout=20), C.KMeans.fit
+    monkeypatch.setattr(C.KMeans, "fit", lambda self, rows: together.wait() * 0 or fit(self, rows))
+    rows = spark.createDataFrame([(float(i), 0.0, 0.0) for i in range(12)], "f1 double, f2 double, f3 double")
+    assert [k for k, _, _ in C.sweep(rows, [2, 3])] == [2, 3]
