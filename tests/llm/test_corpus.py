@@ -192,6 +192,19 @@ def test_source_mix_reads_each_text_once(spark, odd_documents, tmp_path):
     assert sorted(found.collect(), key=str) == sorted(planned.select(found.columns).collect(), key=str)
 
 
+def test_line_shingles_are_the_distinct_windows_of_each_text():
+    texts = ["abcdefgh" * 3, "short", None, "", "é漢字🙂" * 5, "abcdefghi"]
+    for width in (1, 3, 8):
+        hashes, owner = lines.character_shingles(pa.array(texts), width)
+        windows = [(text[i:i + width], n) for n, text in enumerate(texts) if text for i in range(len(text) - width + 1)]
+        assert owner.tolist() == [n for _, n in windows]
+        pairs = set(zip(hashes.tolist(), [window for window, _ in windows]))
+        assert len(pairs) == len(set(hashes.tolist())) == len({window for window, _ in windows})
+    hashes, weight, owner = lines.shingle_sets(pa.array(texts))
+    assert sorted(owner) == sorted(n for _, n in set(windows)) and set(weight) == {1}
+    assert len(set(zip(hashes.tolist(), owner.tolist()))) == len(owner)
+
+
 def test_shards_keep_equal_texts_together(odd_documents):
     rows = sharding.shard_documents(odd_documents, 3).toPandas()
     assert len(rows) == 10
