@@ -116,6 +116,26 @@ def test_token_ids_equal_the_tokenizer(odd_documents):
             assert ids[bounds[i]:bounds[i + 1]].tolist() == expected, text
 
 
+def test_token_table_forgets_only_what_does_not_recur(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_TOKENS", 400)
+    table = tokens.TokenTable(tokens.default_vocabulary())
+    plain, encoded = table.encoding, []
+
+    class Recorder:
+        def encode(self, text, **options):
+            encoded.append(text)
+            return plain.encode(text, **options)
+
+    table.encoding = Recorder()
+    for i in range(40):
+        # Made-up words, each found in one text only, around two that recur.
+        text = " ".join(f"often again x{i}y{k}z" for k in range(20))
+        ids, _ = table.encode(pa.array([text]))
+        assert ids.tolist() == [*plain.encode(text), tokens.END_OF_TEXT]
+        assert len(table.ids) < 1000
+    assert encoded.count(" often") == encoded.count(" again") == 1
+
+
 def test_packing_keeps_every_token_once(odd_documents):
     pieces = packing.pack_documents(odd_documents).toPandas()
     assert set(pieces.doc_id) == set(range(10))
