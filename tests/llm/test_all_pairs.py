@@ -11,10 +11,11 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from pitchside.llm import lines, mixing, neardup
+from pitchside.llm import lines, linking, mixing, neardup
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -69,6 +70,33 @@ def test_lines_that_stay(spark, seed):
     assert {r.doc_id: r.text for r in lines.dedupe_lines(table).collect()} == expected
 
 
+@pytest.mark.parametrize("bags", [lines.shingle_sets, neardup.word_bags])
+def test_bags_in_parts_equal_those_of_all_texts(monkeypatch, bags):
+    monkeypatch.setattr(linking, "PART_BYTES", 300)
+    texts = pa.array([*chains(random.Random(5), 20, 28, lambda text: text + " more"), "", "short", "word " * 200])
+
+    def as_set(found):
+        return sorted(zip(*(column.tolist() for column in found), strict=True))
+
+    assert as_set(linking.bags_in_parts(texts, bags)) == as_set(bags(texts))
+
+
+@pytest.mark.parametrize("few", [0, 8, 1000])
+def test_small_clusters_join_the_same_components(spark, monkeypatch, few):
+    monkeypatch.setattr(linking, "FEW", few)
+    rng = random.Random(few)
+    texts = chains(rng, 25, 28, lambda line: line[:50] + "Z" + line[52:-3])
+    texts = sorted(set(texts))
+    mark = components({i: Counter({t[k:k + 8] for k in range(len(t) - 7)}) for i, t in enumerate(texts)})
+    # One key for every ten texts: most candidates are not similar to the first text of their key.
+    items = spark.createDataFrame([(i, [i % 5, 7 + i // 10]) for i in range(len(texts))], "node long, bands array<long>")
+    table = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    found = linking.similar_groups(items, lambda wanted: table.join(wanted, "node"), lines.shingle_sets, 0.8)
+    groups = {r.node: r.component for r in found.collect()}
+    assert all(mark[i] == mark[c] for i, c in groups.items())
+    assert len(set(groups.values())) == sum(n > 1 for n in Counter(mark.values()).values())
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_classes_of_documents(spark, seed):
     rng = random.Random(seed)
