next_season_backtest: shuffle balls and encounters once

Symptom: the backtest of forecasts wrote and read far more shuffle data than its tables hold.
Evidence: its plan shuffled the ball feed twice, once for the training balls and once for the match results, and pooled the encounters of all seasons twice, once for the forecasts and once for the number of training balls.
Fix: both uses of the feed carry the same columns, and the number of training balls comes from the matrix rows that the forecasts use, so Spark reuses one shuffle for each pair of uses.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1345 -> 1009 s, shuffle 4.33 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.70 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 739 -> 768 MB; at 6 GB of input CPU 5479 -> 4374 s, shuffle 35.73 -> 23.70 GB, spill 0.16 -> 0.29 GB, read 7.36 -> 4.21 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 940 -> 873 MB; with hot keys, at 1 GB of input CPU 1230 -> 979 s, shuffle 4.20 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.72 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 739 -> 701 MB.

@@ -80,27 +80,33 @@ def with_cells(pairings: DataFrame, cells: DataFrame) -> DataFrame:
     return pairings.join(F.broadcast(summary), CELL_KEY, "left")
 
 
+def matrix_rows(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per batting cluster: its cell ``against`` each bowling cluster, with the balls behind the cell.
+
+    ``by`` names columns that the cells depend on besides the clusters, such as the season.
+    """
+    cell = F.struct("survival", "expected_runs", "balls")
+    return (cell_summary(cells, by=[*by, "balls"]).groupBy(*by, "bat_cluster")
+            .agg(F.map_from_entries(F.collect_list(F.struct("bowl_cluster", cell))).alias("against")))
+
+
 def slot_averages(labelled: DataFrame, cells: DataFrame, by: Sequence[str] = (), max_slot: int = 10) -> DataFrame:
     """Mean survival ``s`` and expected runs per ball ``m`` of each batting slot over the bowlers it meets.
 
     Unlabelled names drop out; a slot without any pairing has no row. Each slot
     meets one row of the matrix, its own cluster's, and the average over the
-    side's bowling entries is taken inside the row. ``by`` names columns that
-    the cells depend on besides the clusters, such as the season.
+    side's bowling entries is taken inside the row. ``by`` is that of ``matrix_rows``.
     """
     met = F.filter(F.transform("bowling", lambda entry: entry["cluster_number"]), lambda cluster: cluster.isNotNull())
     slots = (labelled.select("match_id", "innings", *by, met.alias("met"), F.inline("batting"))
              .where((F.col("place") <= max_slot) & (F.size("met") > 0))
              .withColumnRenamed("cluster_number", "bat_cluster"))
-    cell = F.struct("survival", "expected_runs")
-    matrix_rows = (cell_summary(cells, by=by).groupBy(*by, "bat_cluster")
-                   .agg(F.map_from_entries(F.collect_list(F.struct("bowl_cluster", cell))).alias("against")))
 
     def mean(value: str) -> Column:
         total = F.aggregate("met", F.lit(0.0), lambda sofar, cluster: sofar + F.element_at("against", cluster)[value])
         return total / F.size("met")
 
-    return (slots.join(F.broadcast(matrix_rows), [*by, "bat_cluster"])
+    return (slots.join(F.broadcast(matrix_rows(cells, by)), [*by, "bat_cluster"])
             .select("match_id", "innings", F.col("place").alias("slot"), mean("survival").alias("s"),
                     mean("expected_runs").alias("m")))
 

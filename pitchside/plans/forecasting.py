@@ -131,8 +131,11 @@ def next_season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = M.cells_before_seasons(pairs, labels, seasons, K)
     current, sides = _sides(spark, data_dir, labels)
     forecasts = FC.fixture_forecast(current, FC.side_forecast(FC.slot_averages(sides, cells, ["season"]), sides))
-    scores = FC.forecast_accuracy(forecasts, scorecards.scorecards(spark, data_dir), ["season"])
-    training = cells.groupBy("season").agg(F.sum("balls").alias("training_balls"))
+    results = scorecards.scorecards(spark, data_dir, scorecards.BALL_COLUMNS)
+    scores = FC.forecast_accuracy(forecasts, results, ["season"])
+    # From the rows that the forecasts use, so that Spark pools the encounters once for both.
+    training = (FC.matrix_rows(cells, ["season"]).select("season", F.inline(F.map_values("against")))
+                .groupBy("season").agg(F.sum("balls").alias("training_balls")))
     count = [F.coalesce(c, F.lit(0)).alias(c) for c in ("matches", "correct")]
     return (current.select("season").distinct().join(training, "season").join(scores, "season", "left")
             .select("season", "training_balls", *count, "accuracy"))

@@ -5,6 +5,8 @@ Every job reads the raw feed and first keeps the latest version of each ball.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,10 +135,13 @@ def strike_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("match_id", "innings", "seq", "side", "slot", "sheet_batter")
 
 
-def scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One result row per played match with teams, totals, top scorers and winner."""
-    summary = D.match_summary(
-        D.chase_cutoff(_match_balls(spark, data_dir, ["batter", "runs", "wicket"])))
+def scorecards(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("batter", "runs", "wicket")) -> DataFrame:
+    """One result row per played match with teams, totals, top scorers and winner.
+
+    ``columns`` of the feed are carried along. A job that also uses the balls
+    itself passes the columns it takes: Spark then shuffles the feed once for both.
+    """
+    summary = D.match_summary(D.chase_cutoff(_match_balls(spark, data_dir, columns)))
     fixtures = _fixtures(spark, data_dir).select(
         "match_id", F.col("first").alias("batting_first"), F.col("second").alias("batting_second"))
     joined = summary.join(fixtures, "match_id", "left")

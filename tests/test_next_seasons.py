@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import subprocess
 import sys
 
@@ -71,6 +72,28 @@ def test_later_balls_never_change_earlier_forecasts(spark, league, tmp_path):
     assert_same_rows(before, after)
 
 
+def test_backtest_shuffles_balls_and_encounters_once(spark, league):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan is final before it runs
+    try:
+        plan = forecasting.next_season_backtest(spark, league)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(re.findall(r"FileScan parquet \[[^]]*\bseq#", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(season#\d+, batter#\d+, bowler#\d+", plan)) == 1
+
+
+def test_backtest_passes_over_odd_and_repeated_rows(spark, league, tmp_path):
+    """Rows made up for the test: balls without match, batter or bowler, a match without season; every row comes twice."""
+    odd = {"deliveries": [(None, 1, 1, "AAA Bat0", None, "BBB Bowl0", 6, 0, None, None, T0), (1, 1, 61, None, None, "BBB Bowl0", 0, 0, None, None, T0),
+                          (1, 1, 62, "AAA Bat0", None, None, 0, 0, None, None, T0), (7, 1, 1, "AAA Bat0", None, "BBB Bowl0", 6, 0, None, None, T0)],
+           "fixtures": [(7, None, T0, None, "AAA", "BBB", 1), (None, 2022, T0, None, "AAA", "BBB", 1)],
+           "assignment_log": [(None, "batting", 1, T0), ("AAA Bat0", None, 1, T0)], "lineup_sheets": [(99, 7, "AAA", T0, None)], "pair_history": []}
+    for name, rows in odd.items():
+        table = spark.read.parquet(f"{league}/{name}.parquet").union(spark.createDataFrame(rows, TABLES[name]))
+        table.union(table).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same_rows(*(forecasting.next_season_backtest(spark, folder).toPandas() for folder in (league, str(tmp_path))))
+
+
 def test_calibration_is_the_line_through_the_margins(spark):
     # Season 1: actual = 10 + 2 * forecast exactly. Season 2 has equal forecasts.
     rows = [(1, 0.0, 10), (1, 5.0, 20), (1, -10.0, -10), (2, 3.0, 1), (2, 3.0, 9)]
