ingest_deliveries: write the clean feed once

Symptom: the ingest of the ball feed read its own output back and wrote it again, so it handled every ball about twice.
Evidence: the checked balls were saved, read in full for the quarantine, then read, shuffled and written once more as the bucketed table.
Fix: the checked balls are dealt by match so that each task holds balls of one bucket, and are written in buckets, with clean and quarantined balls in folders of their own; the clean table lies over its folder.
Effect: at 1 GB of input CPU 972 -> 832 s, shuffle 4.87 -> 2.42 GB, spill 0.00 -> 2.12 GB, read 4.23 -> 1.96 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 336 -> 839 MB; at 6 GB of input CPU 4290 -> 3448 s, shuffle 29.25 -> 14.56 GB, spill 25.65 -> 12.70 GB, read 26.80 -> 12.00 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 1040 -> 940 MB; with hot keys, at 1 GB of input CPU 700 -> 836 s, shuffle 4.96 -> 2.47 GB, spill 0.00 -> 2.14 GB, read 4.32 -> 2.00 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 839 MB.

@@ -52,7 +52,7 @@ def spread(balls: DataFrame, tasks: int, *keys: str) -> DataFrame:
     return balls.repartition(tasks, *keys) if tasks > usual else balls
 
 
-def latest_balls(deliveries: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def latest_balls(deliveries: DataFrame, columns: list[str] | None = None, tasks: int | None = None) -> DataFrame:
     """One row per ``(match_id, innings, seq)``: the version with the latest ``recorded_at``.
 
     Rows equal in key and ``recorded_at`` are copies, so taking the maximum
@@ -60,14 +60,16 @@ def latest_balls(deliveries: DataFrame, columns: list[str] | None = None) -> Dat
     carried columns (all by default), so the shuffle moves only what the
     caller needs. The feed is partitioned by match first: windows and
     aggregates per innings or match that follow need no further shuffle. The
-    number of partitions grows with the feed, so that of a task does not.
+    number of partitions grows with the feed, so that of a task does not;
+    ``tasks`` sets it instead.
     """
     if columns is None:
         columns = [c for c in deliveries.columns if c not in BALL_KEY and c != "recorded_at"]
     columns = [c for c in columns if c not in BALL_KEY and c != "recorded_at"]
     feed = deliveries.select(*BALL_KEY, "recorded_at", *columns)
-    latest = (spread(feed.repartition("match_id"), tasks_for(deliveries), "match_id").groupBy(*BALL_KEY)
-              .agg(F.max(F.struct("recorded_at", *columns)).alias("v")))
+    by_match = (feed.repartition(tasks, "match_id") if tasks
+                else spread(feed.repartition("match_id"), tasks_for(deliveries), "match_id"))
+    latest = by_match.groupBy(*BALL_KEY).agg(F.max(F.struct("recorded_at", *columns)).alias("v"))
     return latest.select(*BALL_KEY, "v.recorded_at", *[F.col("v." + c).alias(c) for c in columns])
 
 

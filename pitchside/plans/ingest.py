@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchside import sinks
 from pitchside.functions.text import normalise_names, team_code
-from pitchside.operators.deliveries import latest_balls
+from pitchside.operators.deliveries import latest_balls, tasks_for
 from pitchside.operators.features import TOLERANCE, rate_checks
 from pitchside.session import run_folder
 from pitchside.sources.tables import read_table
@@ -29,28 +29,34 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return reason
 
 
-def _write_split(spark: SparkSession, checked: DataFrame, folder: str, distinct: bool = False,
-                 table: str | None = None, buckets: int = 64, sort_by: Sequence[str] = ()) -> DataFrame:
-    """Write clean rows and quarantined rows (with reason); return the clean ones.
+def _write_split(spark: SparkSession, checked: DataFrame, folder: str) -> DataFrame:
+    """Write clean rows, each once, and quarantined rows (with reason); return the clean ones.
 
     The checked rows are written once, with their reason, and split from
-    there, so the input is read and shuffled once and nothing is cached. With
-    ``table``, the clean rows are saved as that catalog table, bucketed by the
-    first column of ``sort_by`` and sorted within each bucket: later jobs that
-    group or window by that key read it without a shuffle. Every run writes to
-    a new folder, so earlier results stay readable.
+    there, so the input is read and shuffled once and nothing is cached. Every
+    run writes to a new folder, so earlier results stay readable.
     """
     checked = sinks.snapshot(spark, checked, f"{folder}/checked")
     sinks.save_version(spark, checked.where(F.col("reason").isNotNull()), f"{folder}/quarantine")
-    clean = checked.where(F.col("reason").isNull()).drop("reason")
-    if distinct:
-        clean = clean.distinct()
-    if not table:
-        return sinks.snapshot(spark, clean, f"{folder}/clean")
-    # As many tasks as buckets, so each task writes one bucket's file.
-    (clean.repartition(buckets, sort_by[0]).write.mode("overwrite").format("parquet")
-     .option("path", f"{folder}/clean/{uuid.uuid4().hex}").bucketBy(buckets, sort_by[0]).sortBy(*sort_by).saveAsTable(table))
-    return spark.table(table)
+    return sinks.snapshot(spark, checked.where(F.col("reason").isNull()).drop("reason").distinct(), f"{folder}/clean")
+
+
+def _write_split_table(spark: SparkSession, checked: DataFrame, folder: str, table: str, count: int,
+                       sort_by: Sequence[str]) -> DataFrame:
+    """Write checked rows, copy the quarantined ones (with reason), and make the clean ones table ``table``.
+
+    Clean and quarantined rows are written to folders of their own, in
+    ``count`` buckets by the first column of ``sort_by``, and the table lies
+    over the clean ones: no clean row is read, shuffled or written again.
+    Later jobs that group or window by that column read the table without a
+    shuffle. Every run writes to a new folder, so earlier results stay readable.
+    """
+    folder = sinks.absolute_path(spark, folder)
+    version, buckets = uuid.uuid4().hex, sinks.Buckets(count, sort_by, split_by="clean")
+    schema = checked.drop("reason").schema
+    checked = sinks.snapshot(spark, checked.withColumn("clean", F.col("reason").isNull()), f"{folder}/checked", version, buckets)
+    sinks.save_version(spark, checked.where("not clean").drop("clean"), f"{folder}/quarantine")
+    return sinks.table_over_buckets(spark, table, f"{folder}/checked/{version}/clean=true", schema, buckets)
 
 
 def deliveries_checks() -> list[tuple[Column, str]]:
@@ -77,10 +83,13 @@ def ingest_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None =
     megabytes.
     """
     raw = read_table(spark, data_dir, "deliveries")
-    kept = latest_balls(raw).select(*raw.columns)
+    # A multiple of the buckets, so that each task has balls of one bucket and these need no second shuffle.
+    # A task sorts its balls twice at a time, for the latest versions and for the bucket: it gets half as many.
+    tasks = buckets * (2 * tasks_for(raw) // buckets + 1)
+    kept = latest_balls(raw, tasks=tasks).select(*raw.columns)
     checked = kept.withColumn("reason", _first_failure(deliveries_checks()))
-    return _write_split(spark, checked, out_dir or run_folder(spark, "ingest/deliveries", data_dir),
-                        table=table, buckets=buckets, sort_by=["match_id", "innings", "seq"])
+    return _write_split_table(spark, checked, out_dir or run_folder(spark, "ingest/deliveries", data_dir),
+                              table, buckets, ["match_id", "innings", "seq"])
 
 
 def _career_checks(role: str) -> list[tuple[Column, str]]:
@@ -99,7 +108,7 @@ def _ingest_careers(spark: SparkSession, data_dir: str, role: str,
     raw = read_table(spark, data_dir, table)
     normalised = normalise_names(raw, "player").withColumn("team", team_code(F.col("team")))
     checked = normalised.withColumn("reason", _first_failure(_career_checks(role)))
-    return _write_split(spark, checked, out_dir or run_folder(spark, f"ingest/{table}", data_dir), distinct=True)
+    return _write_split(spark, checked, out_dir or run_folder(spark, f"ingest/{table}", data_dir))
 
 
 def ingest_batting_careers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

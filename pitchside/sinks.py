@@ -8,6 +8,8 @@ returned, and no reader sees half a result.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +22,44 @@ from pitchside.session import run_folder
 EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def save_version(spark: SparkSession, df: DataFrame, folder: str, fmt: str = "parquet", **options: str) -> str:
+class Buckets(NamedTuple):
+    """Rows dealt over ``count`` buckets by the first column of ``sort_by`` and sorted by all of them.
+
+    ``split_by`` names a column whose values get a subfolder each, with buckets of its own.
+    """
+
+    count: int
+    sort_by: Sequence[str]
+    split_by: str
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` in full: tables start a relative one from the warehouse, other writers from the working folder."""
+    context = spark.sparkContext
+    found = context._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
+def _write_buckets(spark: SparkSession, df: DataFrame, path: str, buckets: Buckets) -> None:
+    """Spark writes buckets only as a table: this one is dropped at once, and its files stay."""
+    table = f"buckets_{uuid.uuid4().hex}"
+    (df.write.format("parquet").option("path", path).partitionBy(buckets.split_by)
+     .bucketBy(buckets.count, buckets.sort_by[0]).sortBy(*buckets.sort_by).saveAsTable(table))
+    spark.sql(f"DROP TABLE {table}")
+
+
+def save_version(spark: SparkSession, df: DataFrame, folder: str, fmt: str = "parquet", version: str | None = None,
+                 buckets: Buckets | None = None, **options: str) -> str:
     """Write ``df`` to a new subfolder of ``folder`` and record it as the current version; returns its path.
 
     Nothing is overwritten, so results of earlier runs stay readable. The
     record is one small file, added only when the version is complete.
     """
-    path = f"{folder}/{uuid.uuid4().hex}"
-    df.write.format(fmt).options(**options).save(path)
+    path = f"{folder}/{version or uuid.uuid4().hex}"
+    if buckets:
+        _write_buckets(spark, df, path, buckets)
+    else:
+        df.write.format(fmt).options(**options).save(path)
     record = spark.createDataFrame([(path,)], "path string").select("path", F.current_timestamp().alias("saved_at"))
     record.coalesce(1).write.mode("append").parquet(f"{folder}/versions")
     return path
@@ -78,12 +110,29 @@ def read_label_csv(spark: SparkSession, path: str) -> DataFrame:
                                         parts[1].cast("int").alias("cluster_number"))
 
 
-def snapshot(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+def snapshot(spark: SparkSession, df: DataFrame, folder: str, version: str | None = None,
+             buckets: Buckets | None = None) -> DataFrame:
     """Save ``df`` as the current version under ``folder`` and read it back.
 
     The read-back also cuts the lineage: later stages start from the files.
     """
-    return spark.read.schema(df.schema).parquet(save_version(spark, df, folder))
+    return spark.read.schema(df.schema).parquet(save_version(spark, df, folder, version=version, buckets=buckets))
+
+
+def table_over_buckets(spark: SparkSession, name: str, path: str, schema: StructType, buckets: Buckets) -> DataFrame:
+    """Make the bucket files at ``path`` the content of table ``name``; the files of other versions stay."""
+    if spark.catalog.tableExists(name):
+        _refuse_managed(spark, name)
+        spark.sql(f"DROP TABLE {name}")
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({buckets.sort_by[0]}) "
+              f"SORTED BY ({', '.join(buckets.sort_by)}) INTO {buckets.count} BUCKETS LOCATION '{path}'")
+    return spark.table(name)
+
+
+def _refuse_managed(spark: SparkSession, name: str) -> None:
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is a managed table; replacing it would delete its data")
 
 
 def point_table_at(spark: SparkSession, name: str, path: str, schema: StructType, fmt: str = "parquet",
@@ -95,8 +144,7 @@ def point_table_at(spark: SparkSession, name: str, path: str, schema: StructType
     neither way touches the files of other versions.
     """
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is a managed table; replacing it would delete its data")
+        _refuse_managed(spark, name)
         if [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in schema]:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             spark.catalog.refreshTable(name)

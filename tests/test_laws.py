@@ -13,7 +13,7 @@ from pitchside.functions.packing import pack_matrix, unpack_matrix
 from pitchside.operators import labels as L
 from pitchside.operators import matchups as M
 from pitchside.plans import ingest, matrix, scorecards, storage
-from pitchside.schemas import BATTING_CAREERS, COUNTERS
+from pitchside.schemas import BATTING_CAREERS, COUNTERS, TABLES
 from pitchside.session import run_folder
 from pitchside.sources import lineups as S
 from pitchside.sources.tables import read_positional, read_stats_csv, read_table
@@ -174,6 +174,25 @@ def test_clean_feed_is_bucketed_for_shuffle_free_scorecards(spark, sf001, tmp_pa
     assert "Exchange" not in numbered._jdf.queryExecution().executedPlan().toString()
 
 
+def test_clean_feed_is_written_once(spark, tmp_path):
+    """Rows made up for the test: two versions and a copy of a ball, nulls, and balls that break each rule."""
+    at = [dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2)]
+    ball = lambda match, innings, seq, runs=1, wicket=0, bowler="b", when=0: (match, innings, seq, "a", None, bowler, runs, wicket, None, None, at[when])
+    good = [ball(1, 1, 1, when=1), ball(1, 1, 2), ball(2, 2, 1, 0, 1), ball(None, 1, 1), ball(3, 1, 1, 7)]
+    bad = [ball(1, 3, 1), ball(1, None, 1), ball(1, 1, 0), ball(1, 2, 1, 8), ball(2, 1, 1, 0, 2), ball(2, 1, 2, 1, 1), ball(2, 1, 3, bowler=None, when=1)]
+    older = [ball(1, 1, 1, 5), ball(2, 1, 3)]
+    out = str(tmp_path / "out")
+    for name, rows in {"feed": [*good, *bad, *older, *good], "none": []}.items():
+        spark.createDataFrame(rows, TABLES["deliveries"]).write.parquet(f"{tmp_path}/{name}/deliveries.parquet")
+    clean = ingest.ingest_deliveries(spark, str(tmp_path / "feed"), out, table="law_once", buckets=3)
+    assert all("/out/checked/" in file for file in clean.inputFiles())
+    assert sorted(map(repr, clean.collect())) == sorted(map(repr, spark.createDataFrame(good, TABLES["deliveries"]).collect()))
+    quarantined = ingest.quarantine(spark, "", "deliveries", out)
+    assert quarantined.columns == [*clean.columns, "reason"] and quarantined.count() == len(bad)
+    again = ingest.ingest_deliveries(spark, str(tmp_path / "none"), out, table="law_once", buckets=4)
+    assert (again.count(), ingest.quarantine(spark, "", "deliveries", out).count(), clean.count()) == (0, 0, len(good))
+
+
 def test_feed_jobs_shuffle_the_feed_once(spark, sf001):
     from pitchside.plans import scorecards
     for job in (scorecards.number_deliveries, scorecards.chase_cutoff, scorecards.innings_totals,
