@@ -9,7 +9,6 @@ from pitchside.functions import probability as P
 from pitchside.operators.cells import with_cell_arrays
 from pitchside.operators.deliveries import spread, tasks_for
 from pitchside.operators.matchups import CELL_KEY
-from pitchside.session import checkpoint_root
 
 HALF = 0.5
 
@@ -64,24 +63,23 @@ def survival_curve(balls: DataFrame, labels: DataFrame, cells: DataFrame, feed:
     products within each (batter, match), then a running product of whole
     match products per batter (one row per match, far fewer rows), joined
     back. No task holds more than one batter-match of balls, plus one row per
-    match for the second level. Both levels need the first products, so these
-    are saved once and the balls are read once.
+    match for the second level. Balls are dealt by batter and match before any
+    product is taken: both levels and the join then use the same shuffle, and
+    it moves a ball's survival, which has few values and packs well.
     """
-    checkpoint_root(balls.sparkSession)
     s = P.survival(F.col("dismissals"), F.col("balls"))
     per_ball = (labelled_balls(balls, labels, feed)
                 .join(F.broadcast(cells.select(*CELL_KEY, s.alias("s"))), CELL_KEY)
                 .select("batter", "match_id", "innings", "seq", "s"))
-    in_match = Window.partitionBy("match_id", "batter").orderBy("innings", "seq")
+    tasks = tasks_for(feed)
+    in_match = Window.partitionBy("batter", "match_id").orderBy("innings", "seq")
     whole_match = in_match.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = (per_ball
+    local = (spread(per_ball.repartition("batter", "match_id"), tasks, "batter", "match_id")
              .withColumn("local", F.product("s").over(
                  in_match.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
              .withColumn("local_prev", F.coalesce(F.product("s").over(
                  in_match.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0)))
-             .withColumn("total", F.product("s").over(whole_match)).drop("s").checkpoint())
-    tasks = tasks_for(feed)
-    local = spread(local, tasks, "batter", "match_id")
+             .withColumn("total", F.product("s").over(whole_match)))
     match_totals = local.groupBy("batter", "match_id").agg(F.first("total").alias("total"))
     earlier_matches = Window.partitionBy("batter").orderBy("match_id").rowsBetween(
         Window.unboundedPreceding, -1)
